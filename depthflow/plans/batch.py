@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from depthflow.operators import aggregates as agg
-from depthflow.operators import alerts, book, records
+from depthflow.functions.columns import symbol_from_key
+from depthflow.operators import alerts, book, quality, records, sequences
 from depthflow.sources.feeds import merge_feeds, read_feed
 from depthflow.sources.topic import read_table
 
@@ -153,3 +154,44 @@ def merged_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.frames_to_records(read_table(spark, data_dir, "feed_frames"))
+
+
+# -- data quality and sequences ------------------------------------------------
+
+def _distinct_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    recs = records.distinct_records(topic_log(spark, data_dir))
+    return book.decode(recs, keep=("topic",))
+
+
+def record_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.record_verdicts(_distinct_raw(spark, data_dir))
+
+
+def verdict_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.verdict_counts(record_verdicts(spark, data_dir))
+
+
+def frame_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.frame_verdicts(read_table(spark, data_dir, "feed_frames"))
+
+
+def bad_level_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.bad_level_entries(distinct_snapshots(spark, data_dir))
+
+
+def capture_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    recs = records.distinct_records(topic_log(spark, data_dir))
+    return quality.capture_latency(recs.withColumn("symbol", symbol_from_key("key")))
+
+
+def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    recs = records.distinct_records(topic_log(spark, data_dir))
+    return sequences.late_records(recs.withColumn("symbol", symbol_from_key("key")))
+
+
+def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.feed_gaps(read_table(spark, data_dir, "feed_frames"))
+
+
+def large_order_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.large_order_episodes(distinct_snapshots(spark, data_dir))
