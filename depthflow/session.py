@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,11 +35,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Stream checkpoints, stores written by the jobs and lineage cuts all go
     below it, so they live on storage every executor and a restarted
-    driver can reach.
+    driver can reach.  Only a local-mode session without the setting gets
+    a folder of its own.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        # A single-machine session has no shared storage to name; use a
+        # fresh folder of its own.  A cluster session must set the option.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="depthflow-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at a shared folder "

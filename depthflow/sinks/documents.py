@@ -8,12 +8,14 @@ so a retried batch never shows twice.
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.errors import AnalysisException
 
 MONGO_FORMAT = "mongodb"
 
@@ -81,34 +83,60 @@ def read_documents(spark: SparkSession, store: DocumentStore) -> DataFrame:
     return spark.read.parquet(store.path)
 
 
-# -- upserts -------------------------------------------------------------------
+# -- versioned folders ---------------------------------------------------------
+
+def _log_path(root: str) -> str:
+    return f"{root}/versions"
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest fully written version under ``root``, from its log."""
+    try:
+        log = spark.read.parquet(_log_path(root))
+    except AnalysisException:
+        return None
+    row = log.agg(F.max("version").alias("v")).first()
+    return f"{root}/data/{row.v}" if row and row.v else None
+
+
+def write_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as a new version of the folder ``root`` and make it current.
+
+    Versions are immutable and listed in a small log that is appended only
+    after a version's files are all written, so readers see either the old
+    or the new content, never a mix, and a re-run replaces the content
+    without deleting anything.  Expiring old versions is left to the
+    folder's owner.
+    """
+    spark = df.sparkSession
+    stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{root}/data/{stamp}")
+    (spark.createDataFrame([(stamp,)], "version string")
+     .write.mode("append").parquet(_log_path(root)))
+    return f"{root}/data/{stamp}"
 
-def _generations(spark: SparkSession, root: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(path)]
-    done = [n for n in names if n.startswith("gen=")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{n}/_SUCCESS"))]
-    return sorted(done)
 
+def read_version(spark: SparkSession, root: str, schema=None) -> DataFrame:
+    """The current version of a versioned folder."""
+    current = current_version(spark, root)
+    if current is None:
+        raise ValueError(f"nothing written under {root}")
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(current)
 
-def current_generation(spark: SparkSession, root: str) -> str | None:
-    gens = _generations(spark, root)
-    return f"{root}/{gens[-1]}" if gens else None
 
+# -- upserts -------------------------------------------------------------------
 
 def upsert_documents(df: DataFrame, store: DocumentStore, key: str = "_id") -> None:
     """Insert or replace documents by ``key``; each key is stored once.
 
     In MongoDB this is a replace-with-upsert on the id.  A folder store
-    keeps immutable generations: a new one is the current documents whose
-    key is not in ``df``, plus ``df`` with one row per key, and it becomes
-    current only once fully written, so a failed run leaves the store as
-    it was and a re-run gives the same content.
+    writes a new version (see ``write_version``): the current documents
+    whose key is not in ``df``, plus ``df`` with one row per key.  A failed
+    run leaves the store as it was and a re-run gives the same content.
     """
     batch = df.dropDuplicates([key])
     if store.is_database:
@@ -117,23 +145,19 @@ def upsert_documents(df: DataFrame, store: DocumentStore, key: str = "_id") -> N
          .option("upsertDocument", "true").save())
         return
     spark = df.sparkSession
-    current = current_generation(spark, store.path)
+    current = current_version(spark, store.path)
     merged = batch
     if current is not None:
         kept = spark.read.parquet(current).join(batch.select(key), key, "left_anti")
         merged = kept.unionByName(batch)
-    stamp = f"gen={len(_generations(spark, store.path)):08d}-{uuid.uuid4().hex[:8]}"
-    merged.write.mode("errorifexists").parquet(f"{store.path}/{stamp}")
+    write_version(merged, store.path)
 
 
 def read_upserted(spark: SparkSession, store: DocumentStore) -> DataFrame:
     """The current documents of an upserted store."""
     if store.is_database:
         return read_documents(spark, store)
-    current = current_generation(spark, store.path)
-    if current is None:
-        raise ValueError(f"no documents stored under {store.path}")
-    return spark.read.parquet(current)
+    return read_version(spark, store.path)
 
 
 def upsert_stream(df: DataFrame, store: DocumentStore, checkpoint: str, key: str = "_id",

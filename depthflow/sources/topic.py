@@ -110,5 +110,13 @@ def spool_capture(records: DataFrame, path: str, records_per_file: int) -> str:
     return path
 
 
-__all__ = ["read_topic", "read_capture", "read_table", "spool_capture", "spread",
+def spool_frames(frames: DataFrame, path: str, records_per_file: int) -> str:
+    """Lay captured frames out in capture order, at most ``records_per_file`` per file."""
+    (frames.repartitionByRange("frame_id").sortWithinPartitions("frame_id")
+     .write.mode("errorifexists").option("maxRecordsPerFile", str(records_per_file))
+     .parquet(path))
+    return path
+
+
+__all__ = ["read_topic", "read_capture", "read_table", "spool_capture", "spool_frames", "spread",
            "TOPIC_RECORD"]
