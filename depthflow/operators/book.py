@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depthflow.functions.columns import element, symbol_from_key, to_float32
-from depthflow.schemas import SNAPSHOT
+from depthflow.schemas import RECORD_KEY, SNAPSHOT
 
 
 def decode(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -79,12 +79,23 @@ def levels(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return book_levels(level_pairs(snapshots(decode(records, keep), keep), keep), keep)
 
 
-def top_of_book(snaps: DataFrame) -> DataFrame:
+def drop_copies(df: DataFrame, enabled: bool = True) -> DataFrame:
+    """One row per topic position when the input may hold capture copies.
+
+    Copies at one (topic, partition, offset) are identical, so operators
+    compute their small per-record result first and drop copies after:
+    the shuffle then carries a few columns instead of whole payloads.
+    """
+    return df.dropDuplicates(list(RECORD_KEY)) if enabled else df
+
+
+def top_of_book(snaps: DataFrame, copies: bool = False) -> DataFrame:
     """Level 0 of every snapshot as best bid and ask, with spread and mid price.
 
     Level 0 is the first entry as sent.  A record yields a row when both
     sides are present and at least one is non-empty, exactly when it has a
-    level-0 row; no explode is needed for that.
+    level-0 row; no explode is needed for that.  ``copies`` drops capture
+    copies after the per-record work.
     """
     has_level0 = (F.col("bids").isNotNull() & F.col("asks").isNotNull()
                   & (F.greatest(F.size("bids"), F.size("asks")) > 0))
@@ -95,13 +106,14 @@ def top_of_book(snaps: DataFrame) -> DataFrame:
         to_float32(element(bid0, 1)).alias("best_bid_qty"),
         to_float32(element(ask0, 0)).alias("best_ask"),
         to_float32(element(ask0, 1)).alias("best_ask_qty"))
+    tob = drop_copies(tob, copies)
     bid, ask = F.col("best_bid").cast("double"), F.col("best_ask").cast("double")
     return tob.select("*", (ask - bid).alias("spread"), ((ask + bid) / 2).alias("mid"))
 
 
-def levels_per_snapshot(snaps: DataFrame) -> DataFrame:
+def levels_per_snapshot(snaps: DataFrame, copies: bool = False) -> DataFrame:
     """Entries per side and level rows yielded, for snapshots with both sides."""
-    return snaps.where(F.col("bids").isNotNull() & F.col("asks").isNotNull()).select(
+    return drop_copies(snaps.where(F.col("bids").isNotNull() & F.col("asks").isNotNull()).select(
         "topic", "partition", "offset", "symbol", "timestamp", "lastUpdateId",
         F.size("bids").alias("n_bids"), F.size("asks").alias("n_asks"),
-        F.greatest(F.size("bids"), F.size("asks")).alias("n_levels"))
+        F.greatest(F.size("bids"), F.size("asks")).alias("n_levels")), copies)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depthflow.functions.columns import is_json_object, to_float32, utc_hour
+from depthflow.operators.book import drop_copies
 from depthflow.schemas import SNAPSHOT, SNAPSHOT_TEXT
 
 SNAPSHOT_FIELDS = ("lastUpdateId", "bids", "asks")
@@ -39,10 +40,13 @@ def snapshot_verdict(text: Column) -> Column:
             .otherwise(F.lit("ok")))
 
 
-def record_verdicts(raw: DataFrame) -> DataFrame:
-    """Verdict per decoded record (value text, topic position, symbol, time)."""
-    return raw.select("topic", "partition", "offset", "symbol", "timestamp",
-                      snapshot_verdict(F.col("value")).alias("verdict"))
+def record_verdicts(raw: DataFrame, copies: bool = False) -> DataFrame:
+    """Verdict per decoded record (value text, topic position, symbol, time).
+
+    ``copies`` drops capture copies after judging, shuffling only verdicts.
+    """
+    return drop_copies(raw.select("topic", "partition", "offset", "symbol", "timestamp",
+                                  snapshot_verdict(F.col("value")).alias("verdict")), copies)
 
 
 def frame_verdict() -> Column:
@@ -87,20 +91,21 @@ def _bad_entries(side: str, arr: str) -> Column:
     return F.filter(tagged, lambda s: s["reason"].isNotNull())
 
 
-def bad_level_entries(snaps: DataFrame) -> DataFrame:
+def bad_level_entries(snaps: DataFrame, copies: bool = False) -> DataFrame:
     """One row per side entry that cannot yield a clean price and quantity.
 
     Entries are judged inside the row with higher-order functions and only
     the bad ones are exploded, so deep clean books cost no extra rows.
+    Clean records are dropped before ``copies`` removes capture copies.
     """
     both = snaps.where(F.col("bids").isNotNull() & F.col("asks").isNotNull())
     bad = both.select("topic", "partition", "offset",
                       F.concat(_bad_entries("bid", "bids"), _bad_entries("ask", "asks"))
-                      .alias("_bad"))
-    return bad.select("topic", "partition", "offset", F.inline("_bad"))
+                      .alias("_bad")).where(F.size("_bad") > 0)
+    return drop_copies(bad, copies).select("topic", "partition", "offset", F.inline("_bad"))
 
 
-def capture_latency(records: DataFrame) -> DataFrame:
+def capture_latency(records: DataFrame, copies: bool = False) -> DataFrame:
     """Record time minus the capture time carried in the ``received_at`` header.
 
     The first header with key ``received_at`` whose value is all ASCII
@@ -109,8 +114,9 @@ def capture_latency(records: DataFrame) -> DataFrame:
     valid = F.filter("headers", lambda h: (h["key"] == "received_at")
                      & h["value"].cast("string").rlike("^[0-9]+$"))
     millis = F.get(valid, F.lit(0))["value"].cast("string").try_cast("bigint")
-    out = records.select("topic", "partition", "offset", "symbol", "timestamp",
-                         millis.alias("_ms")).where(F.col("_ms").isNotNull())
+    out = drop_copies(records.select("topic", "partition", "offset", "symbol", "timestamp",
+                                     millis.alias("_ms")).where(F.col("_ms").isNotNull()),
+                      copies)
     return out.select("topic", "partition", "offset", "symbol", "timestamp",
                       F.timestamp_millis("_ms").alias("captured_at"),
                       (F.unix_millis("timestamp") - F.col("_ms")).alias("latency_ms"))

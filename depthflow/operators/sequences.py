@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from depthflow.functions.columns import seconds_between, to_float32, utc_hour
 from depthflow.operators.alerts import LARGE_ORDER_THRESHOLD
+from depthflow.operators.book import drop_copies
 
 OFFSET_BLOCK = 1 << 20
 
@@ -58,7 +59,7 @@ def feed_gaps(frames: DataFrame, max_gap_seconds: float = 60.0,
 
 
 def late_records(records: DataFrame, delay_seconds: float = 60.0,
-                 block: int = OFFSET_BLOCK) -> DataFrame:
+                 block: int = OFFSET_BLOCK, copies: bool = False) -> DataFrame:
     """Records more than ``delay_seconds`` behind what their partition already delivered.
 
     ``max_seen`` is the greatest timestamp at lower offsets of the same
@@ -66,8 +67,8 @@ def late_records(records: DataFrame, delay_seconds: float = 60.0,
     the record's offset block and the maximum over all earlier blocks,
     which come from one summary row per block.
     """
-    r = records.select("topic", "partition", "offset", "symbol", "timestamp",
-                       F.floor(F.col("offset") / block).alias("_blk"))
+    r = drop_copies(records.select("topic", "partition", "offset", "symbol", "timestamp"), copies)
+    r = r.withColumn("_blk", F.floor(F.col("offset") / block))
     block_max = r.groupBy("topic", "partition", "_blk").agg(F.max("timestamp").alias("_bmax"))
     earlier = Window.partitionBy("topic", "partition").orderBy("_blk").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -99,13 +100,15 @@ def sequence_numbers(rows: DataFrame, key: Sequence[str], order: Sequence[str],
         Window.unboundedPreceding, -1)
     shift = counts.select(*key, "_bucket",
                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_shift"))
+    shift = shift.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(key)],
+                         F.col("_bucket").alias("_sb"), "_shift")
     inside = Window.partitionBy(*key, "_bucket").orderBy(*order)
-    numbered = (b.withColumn("_rn", F.row_number().over(inside))
-                .join(shift, [*key, "_bucket"], "left"))
-    # Null keys never match in a join; carry them through with a zero shift.
-    numbered = numbered.withColumn("_shift", F.coalesce("_shift", F.lit(0)))
-    return numbered.withColumn(name, F.col("_shift") + F.col("_rn")).drop(
-        "_bucket", "_rn", "_shift")
+    ranked = b.withColumn("_rn", F.row_number().over(inside))
+    # Keys are matched null-safely, so a null key is numbered like any other.
+    same = [ranked[k].eqNullSafe(shift[f"_key{i}"]) for i, k in enumerate(key)]
+    numbered = ranked.join(shift, [*same, ranked["_bucket"] == shift["_sb"]], "left")
+    return (numbered.withColumn(name, F.col("_shift") + F.col("_rn"))
+            .drop("_bucket", "_rn", "_sb", "_shift", *[f"_key{i}" for i in range(len(key))]))
 
 
 def _large_entries(arr: str, side: str, threshold: float) -> Column:
@@ -118,11 +121,12 @@ def _large_entries(arr: str, side: str, threshold: float) -> Column:
 
 
 def large_order_episodes(snaps: DataFrame, threshold: float = LARGE_ORDER_THRESHOLD,
-                         chunk: int = 4096) -> DataFrame:
+                         chunk: int = 4096, copies: bool = False) -> DataFrame:
     """Resting large orders: runs of consecutive snapshots with a large entry
     at the same side and 32-bit price.
 
-    Input: snapshots of distinct records (with ``topic``).  A symbol's
+    Input: snapshots with ``topic``; ``copies`` drops capture copies once
+    each record is reduced to its large entries.  A symbol's
     snapshots are its records that yield level rows, numbered in order of
     (timestamp, partition, offset).  Large entries are picked out inside
     each row with higher-order functions, so clean levels are never
@@ -133,9 +137,10 @@ def large_order_episodes(snaps: DataFrame, threshold: float = LARGE_ORDER_THRESH
     yields = (F.col("bids").isNotNull() & F.col("asks").isNotNull()
               & (F.greatest(F.size("bids"), F.size("asks")) > 0))
     s = snaps.where(F.col("symbol").isNotNull() & yields).select(
-        "symbol", "timestamp", "partition", "offset",
+        "topic", "symbol", "timestamp", "partition", "offset",
         F.concat(_large_entries("bids", "bid", threshold),
                  _large_entries("asks", "ask", threshold)).alias("_large"))
+    s = drop_copies(s, copies).drop("topic")
     s = sequence_numbers(s, ["symbol"], ["timestamp", "partition", "offset"],
                          utc_hour("timestamp"), "_idx")
     pos = F.struct("timestamp", "partition", "offset")

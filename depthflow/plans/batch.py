@@ -31,6 +31,16 @@ def distinct_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return book.snapshots(book.decode(recs, keep=("topic",)), keep=("topic",))
 
 
+def keyed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots of every record, capture copies included, with ``topic``.
+
+    Operators given these drop copies themselves once each record is
+    reduced to its small result.
+    """
+    return book.snapshots(book.decode(topic_log(spark, data_dir), keep=("topic",)),
+                          keep=("topic",))
+
+
 # -- parse path --------------------------------------------------------------
 
 def topic_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,11 +139,11 @@ def approx_distinct_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- per-snapshot views ------------------------------------------------------
 
 def top_of_book(spark: SparkSession, data_dir: str) -> DataFrame:
-    return book.top_of_book(distinct_snapshots(spark, data_dir))
+    return book.top_of_book(keyed_snapshots(spark, data_dir), copies=True)
 
 
 def levels_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return book.levels_per_snapshot(distinct_snapshots(spark, data_dir))
+    return book.levels_per_snapshot(keyed_snapshots(spark, data_dir), copies=True)
 
 
 # -- feeds -------------------------------------------------------------------
@@ -158,13 +168,9 @@ def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- data quality and sequences ------------------------------------------------
 
-def _distinct_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = records.distinct_records(topic_log(spark, data_dir))
-    return book.decode(recs, keep=("topic",))
-
-
 def record_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.record_verdicts(_distinct_raw(spark, data_dir))
+    raw = book.decode(topic_log(spark, data_dir), keep=("topic",))
+    return quality.record_verdicts(raw, copies=True)
 
 
 def verdict_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,17 +182,17 @@ def frame_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bad_level_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.bad_level_entries(distinct_snapshots(spark, data_dir))
+    return quality.bad_level_entries(keyed_snapshots(spark, data_dir), copies=True)
 
 
 def capture_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = records.distinct_records(topic_log(spark, data_dir))
-    return quality.capture_latency(recs.withColumn("symbol", symbol_from_key("key")))
+    recs = topic_log(spark, data_dir).withColumn("symbol", symbol_from_key("key"))
+    return quality.capture_latency(recs, copies=True)
 
 
 def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = records.distinct_records(topic_log(spark, data_dir))
-    return sequences.late_records(recs.withColumn("symbol", symbol_from_key("key")))
+    recs = topic_log(spark, data_dir).withColumn("symbol", symbol_from_key("key"))
+    return sequences.late_records(recs, copies=True)
 
 
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,4 +200,4 @@ def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def large_order_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sequences.large_order_episodes(distinct_snapshots(spark, data_dir))
+    return sequences.large_order_episodes(keyed_snapshots(spark, data_dir), copies=True)

@@ -97,3 +97,11 @@ def test_episodes_independent_of_chunking(spark, data_root):
     b = sequences.large_order_episodes(snaps)
     assert a.count() == b.count() > 0
     assert a.exceptAll(b).count() == 0
+
+
+def test_sequence_numbers_span_buckets_and_null_keys(spark):
+    rows = [(k, t) for k in ("a", None) for t in range(10)]
+    df = spark.createDataFrame(rows, "k string, t int")
+    out = sequences.sequence_numbers(df, ["k"], ["t"], F.floor(F.col("t") / 3), "n")
+    got = sorted((r.k or "", r.t, r.n) for r in out.collect())
+    assert got == sorted((k or "", t, t + 1) for k, t in rows)
