@@ -150,6 +150,40 @@ def distinct_updates(levels: DataFrame, size: str = ONE_MINUTE,
     return out.select(*flat_window(), *by, "n_rows", "updates")
 
 
-__all__ = ["LARGE_ORDER_THRESHOLD", "alert_counts", "combine", "combined_sum", "depth_by_level",
+def depth_imbalance(levels: DataFrame, top_levels: int = 10, size: str = ONE_MINUTE,
+                    by: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Order-book imbalance near the touch per window and keys.
+
+    Over the first ``top_levels`` book positions, bid and ask depth are the
+    sums of non-null quantities (null when all are null) and
+    imbalance = (bid - ask) / (bid + ask), a missing side counting as 0;
+    null when both are 0 or missing.
+    """
+    near = levels.where(F.col("level") < top_levels)
+    out = near.groupBy(time_window(size), *by).agg(
+        F.sum(_double("bids_q")).alias("bid_depth"), F.sum(_double("asks_q")).alias("ask_depth"))
+    b, a = F.coalesce("bid_depth", F.lit(0.0)), F.coalesce("ask_depth", F.lit(0.0))
+    return out.select(*flat_window(), *by, "bid_depth", "ask_depth",
+                      F.try_divide(b - a, b + a).alias("imbalance"))
+
+
+def spread_profile(tops: DataFrame, size: str = ONE_MINUTE,
+                   by: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Liquidity at the touch per window and keys, from ``top_of_book`` rows.
+
+    snapshots counts the records; avg_spread, max_spread and avg_mid skip
+    nulls; close_mid is the mid of the last record in (timestamp,
+    partition, offset) order.
+    """
+    order = F.struct("timestamp", "partition", "offset")
+    out = tops.groupBy(time_window(size), *by).agg(
+        F.count(F.lit(1)).alias("snapshots"), F.avg("spread").alias("avg_spread"),
+        F.max("spread").alias("max_spread"), F.avg("mid").alias("avg_mid"),
+        F.max_by("mid", order).alias("close_mid"))
+    return out.select(*flat_window(), *by, "snapshots", "avg_spread", "max_spread", "avg_mid",
+                      "close_mid")
+
+
+__all__ = ["depth_imbalance", "spread_profile", "LARGE_ORDER_THRESHOLD", "alert_counts", "combine", "combined_sum", "depth_by_level",
            "depth_totals", "distinct_updates", "quantity_percentiles", "side_quantities",
            "time_window", "vwap", "windowed_combined"]

@@ -201,3 +201,13 @@ def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def large_order_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.large_order_episodes(keyed_snapshots(spark, data_dir), copies=True)
+
+
+# -- liquidity ---------------------------------------------------------------------
+
+def depth_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return agg.depth_imbalance(level_rows(spark, data_dir))
+
+
+def spread_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return agg.spread_profile(top_of_book(spark, data_dir))

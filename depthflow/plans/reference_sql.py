@@ -401,7 +401,29 @@ SELECT symbol, side, price, arg_min(part, idx) AS first_partition,
 FROM runs GROUP BY symbol, side, price, g
 """)
 
+DEPTH_IMBALANCE = _with(f"""
+, near AS (
+  SELECT m, symbol, SUM(CAST(bids_q AS DOUBLE)) AS bid_depth, SUM(CAST(asks_q AS DOUBLE)) AS ask_depth
+  FROM minute WHERE level < 10 GROUP BY m, symbol
+)
+SELECT {_window('m', 1)}, symbol, bid_depth, ask_depth,
+       (coalesce(bid_depth, 0) - coalesce(ask_depth, 0))
+       / NULLIF(coalesce(bid_depth, 0) + coalesce(ask_depth, 0), 0) AS imbalance
+FROM near
+""")
+
+SPREAD_PROFILE = f"""
+WITH tops AS ({TOP_OF_BOOK}),
+t AS (SELECT *, floor(epoch_us("timestamp") / 60000000)::BIGINT AS m FROM tops)
+SELECT {_window('m', 1)}, symbol, COUNT(*) AS snapshots, AVG(spread) AS avg_spread,
+       MAX(spread) AS max_spread, AVG(mid) AS avg_mid,
+       arg_max_null(mid, ("timestamp", "partition", "offset")) AS close_mid
+FROM t GROUP BY m, symbol
+"""
+
 REFERENCE_SQL = {
+    "depth_imbalance": DEPTH_IMBALANCE,
+    "spread_profile": SPREAD_PROFILE,
     "decode_records": DECODE_RECORDS,
     "book_levels": BOOK_LEVELS,
     "large_levels": LARGE_LEVELS,

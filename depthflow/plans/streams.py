@@ -194,10 +194,13 @@ def throttled_depth(spark: SparkSession, data_dir: str,
     return _flat(read_documents(spark, store))
 
 
-def late_row_drops(spark: SparkSession, data_dir: str,
-                   per_batch: int = THROTTLE_RECORDS // 5) -> DataFrame:
+def late_row_drops(spark: SparkSession, data_dir: str, per_batch: int = 50) -> DataFrame:
     """Rows the throttled windowed-depth stream dropped as late, per closed window.
 
+    Small micro-batches keep each batch to a few minutes of event time, as
+    on a live feed, so records that arrive minutes late meet a watermark
+    that has already passed their window.
+
     The stream counts the rows it aggregated per window; the batch
     recomputation counts every row.  Over the windows the stream closed
     (ending at or before its final watermark), the difference is what the
