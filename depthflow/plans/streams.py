@@ -194,43 +194,52 @@ def throttled_depth(spark: SparkSession, data_dir: str,
     return _flat(read_documents(spark, store))
 
 
-def late_row_drops(spark: SparkSession, data_dir: str, per_batch: int = 50) -> DataFrame:
-    """Rows the throttled windowed-depth stream dropped as late, per closed window.
-
-    Small micro-batches keep each batch to a few minutes of event time, as
-    on a live feed, so records that arrive minutes late meet a watermark
-    that has already passed their window.
-
-    The stream counts the rows it aggregated per window; the batch
-    recomputation counts every row.  Over the windows the stream closed
-    (ending at or before its final watermark), the difference is what the
-    watermark dropped: rows, bid and ask quantity.
+def late_row_drops(spark: SparkSession, data_dir: str,
+                   per_batch: int = THROTTLE_RECORDS) -> DataFrame:
+    """Records whose level rows the throttled windowed-depth stream dropped as late.
+
+    The capture is replayed as in ``throttled_depth``, ``per_batch``
+    records per micro-batch with every topic partition consumed at the same
+    relative pace, so partitions that run ahead in event time move the
+    watermark past rows of the others.  Alongside its totals, the stream keeps per window
+    the position of every record copy it counted (its level-0 row), state
+    that the watermark bounds like the totals.  Over the windows the stream
+    closed, a record copy in the batch recomputation that the stream did
+    not count was dropped.  One row per dropped record: its window, how
+    many copies were dropped, and per copy its level rows and quantities;
+    ``window_dropped`` counts the dropped level rows of the whole window.
     """
     root = work_dir(spark, "late-rows")
     spool = _spool(spark, data_dir, root, per_batch)
     levels = book.levels(_spool_stream(spark, spool)).withWatermark("timestamp", "1 minute")
-    counted = (levels.groupBy(agg.time_window()).agg(
-        F.count(F.lit(1)).alias("rows_counted"), *agg.depth_sums()))
+    first = F.when(F.col("level") == 0, F.struct("partition", "offset"))
+    counted = levels.groupBy(agg.time_window()).agg(
+        *agg.depth_sums(), F.collect_list(first).alias("records"))
     store = DocumentStore(path=f"{root}/window")
     query = jobs.run_aggregate(counted, store, f"{root}/checkpoint")
     _run(query)
-    final_watermark = query.lastProgress["eventTime"].get("watermark")
-    full = (batch.level_rows(spark, data_dir).groupBy(agg.time_window())
-            .agg(F.count(F.lit(1)).alias("rows_total"),
-                 F.sum(F.col("bids_q").cast("double")).alias("bids_total"),
-                 F.sum(F.col("asks_q").cast("double")).alias("asks_total")))
-    closed = full.where(F.col("window.end") <= F.to_timestamp(F.lit(final_watermark)))
-    streamed = read_documents(spark, store)
-    joined = closed.join(streamed, "window", "left")
-    dropped = joined.select(
-        *flat_window(), "rows_total",
-        F.coalesce("rows_counted", F.lit(0)).alias("rows_counted"),
-        (F.col("rows_total") - F.coalesce("rows_counted", F.lit(0))).alias("rows_dropped"),
-        (F.coalesce("bids_total", F.lit(0.0)) - F.coalesce("sum_bids_q", F.lit(0.0)))
-        .alias("bids_q_dropped"),
-        (F.coalesce("asks_total", F.lit(0.0)) - F.coalesce("sum_asks_q", F.lit(0.0)))
-        .alias("asks_q_dropped"))
-    return dropped.where(F.col("rows_dropped") > 0)
+    final_watermark = F.to_timestamp(F.lit(query.lastProgress["eventTime"].get("watermark")))
+    streamed = (read_documents(spark, store).select("window", F.inline("records"))
+                .groupBy("window", "partition", "offset").agg(F.count(F.lit(1)).alias("streamed")))
+    per_copy = (batch.level_rows(spark, data_dir).withColumn("window", agg.time_window())
+                .groupBy("window", "partition", "offset", "symbol", "timestamp")
+                .agg(F.count(F.when(F.col("level") == 0, 1)).alias("copies"),
+                     F.count(F.lit(1)).alias("_rows"),
+                     F.sum(F.col("bids_q").cast("double")).alias("_bids"),
+                     F.sum(F.col("asks_q").cast("double")).alias("_asks")))
+    closed = per_copy.where(F.col("window.end") <= final_watermark)
+    dropped = (closed.join(streamed, ["window", "partition", "offset"], "left")
+               .withColumn("dropped_copies", F.col("copies") - F.coalesce("streamed", F.lit(0)))
+               .where(F.col("dropped_copies") > 0)
+               .select(*flat_window(), "partition", "offset", "symbol", "timestamp",
+                       "dropped_copies",
+                       (F.col("_rows") / F.col("copies")).cast("long").alias("level_rows"),
+                       (F.col("_bids") / F.col("copies")).alias("bids_q"),
+                       (F.col("_asks") / F.col("copies")).alias("asks_q")))
+    per_window = dropped.groupBy("window_start").agg(
+        F.sum(F.col("level_rows") * F.col("dropped_copies")).alias("window_dropped"))
+    return dropped.join(per_window, "window_start")
+
 
 
 # -- stores ----------------------------------------------------------------------

@@ -87,35 +87,38 @@ def read_table(spark: SparkSession, folder: str, name: str, stream: bool = False
                         min_partitions=1 if name != "topic_log" else None)
 
 
+def _write_in_order(ordered: DataFrame, path: str, records_per_file: int) -> str:
+    # The file source replays files in modification-time order, so the files
+    # are written one after another by a single writer, after a distributed sort.
+    (ordered.coalesce(1).write.mode("errorifexists")
+     .option("maxRecordsPerFile", str(records_per_file)).parquet(path))
+    return path
+
+
 def spool_capture(records: DataFrame, path: str, records_per_file: int) -> str:
     """Lay captured records out as files of at most ``records_per_file`` rows.
 
     Streaming over the spool with ``maxFilesPerTrigger=1`` replays the
     capture under an intake limit of that many records per micro-batch,
     the file-source counterpart of ``maxOffsetsPerTrigger``.  Records are
-    spread in arrival order: each topic partition is consumed at the same
-    relative pace, as the topic source does under a cap.
+    replayed in arrival order: each topic partition is consumed at the
+    same relative pace, as the topic source does under a cap.  The spool is
+    a tool for bounded replays; a live or very large topic is replayed
+    from the topic itself with ``read_topic(max_per_trigger=...)``.
     """
     bounds = records.groupBy("topic", "partition").agg(
         F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
     pace = ((F.col("offset") - F.col("_lo")) / (F.col("_hi") - F.col("_lo") + F.lit(1)))
     ordered = (records.join(bounds, ["topic", "partition"])
                .withColumn("_pace", pace)
-               .repartitionByRange("_pace", "partition", "offset")
-               .sortWithinPartitions("_pace", "partition", "offset")
+               .orderBy("_pace", "partition", "offset")
                .drop("_lo", "_hi", "_pace"))
-    (ordered.write.mode("errorifexists")
-     .option("maxRecordsPerFile", str(records_per_file))
-     .parquet(path))
-    return path
+    return _write_in_order(ordered, path, records_per_file)
 
 
 def spool_frames(frames: DataFrame, path: str, records_per_file: int) -> str:
     """Lay captured frames out in capture order, at most ``records_per_file`` per file."""
-    (frames.repartitionByRange("frame_id").sortWithinPartitions("frame_id")
-     .write.mode("errorifexists").option("maxRecordsPerFile", str(records_per_file))
-     .parquet(path))
-    return path
+    return _write_in_order(frames.orderBy("frame_id"), path, records_per_file)
 
 
 __all__ = ["read_topic", "read_capture", "read_table", "spool_capture", "spool_frames", "spread",

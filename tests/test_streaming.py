@@ -1,9 +1,11 @@
 """Streaming semantics: watermark, late rows, restarts, several outputs."""
 
+import math
 import os
 import tempfile
 
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -88,3 +90,24 @@ def test_alert_and_depth_jobs_run_side_by_side(spark, data_root):
     jobs.await_all(queries)
     assert read_documents(spark, alert_store).count() > 0
     assert read_documents(spark, window_store).where(F.col("window").isNotNull()).count() > 0
+
+
+def test_throttled_totals_plus_late_drops_equal_batch_totals(spark, data_root):
+    from depthflow.plans import batch, streams
+
+    folder = f"{data_root}/sf0.01"
+    streamed = {r.window_start: r.sum_bids_q or 0.0
+                for r in streams.throttled_depth(spark, folder, per_batch=200).collect()}
+    dropped = {}
+    for r in streams.late_row_drops(spark, folder, per_batch=200).collect():
+        dropped[r.window_start] = dropped.get(r.window_start, 0.0) + \
+            (r.bids_q or 0.0) * r.dropped_copies
+    full = {r.window_start: r.sum_bids_q or 0.0
+            for r in batch.tumbling_depth(spark, folder).collect()}
+    assert dropped, "a capped replay of this capture drops some rows as late"
+    for start in set(streamed) | set(dropped):
+        total = streamed.get(start, 0.0) + dropped.get(start, 0.0)
+        if math.isnan(full[start]):
+            assert math.isnan(total)
+        else:
+            assert total == pytest.approx(full[start], rel=1e-9, abs=1e-6)
