@@ -35,10 +35,14 @@ def snapshots(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     Field names match with case.  A field that is absent, null or of
     another type is null; text that does not parse nulls all three fields.
-    The JSON is parsed once, in its own projection.
+
+    The JSON is parsed exactly once per record: the parsed struct comes out
+    of a one-element generator, and the optimizer cannot push a later
+    filter on its fields below a generator, where it would re-parse the
+    text once per reference.
     """
     parsed = raw.select("timestamp", "symbol", "partition", "offset", *keep,
-                        F.from_json("value", SNAPSHOT).alias("_snap"))
+                        F.explode(F.array(F.from_json("value", SNAPSHOT))).alias("_snap"))
     return parsed.select("timestamp", "symbol", "partition", "offset", *keep,
                          F.col("_snap.lastUpdateId").alias("lastUpdateId"),
                          F.col("_snap.bids").alias("bids"),

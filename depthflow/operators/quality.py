@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depthflow.functions.columns import is_json_object, to_float32, utc_hour
+from depthflow.functions.columns import to_float32, utc_hour
 from depthflow.operators.book import drop_copies
 from depthflow.schemas import SNAPSHOT, SNAPSHOT_TEXT
 
@@ -18,57 +18,60 @@ def _side_is_array(typed: Column, raw: Column) -> Column:
     return typed.isNotNull() | F.coalesce(F.ltrim(raw).startswith("["), F.lit(False))
 
 
-def snapshot_verdict(text: Column) -> Column:
-    """First failing check of a message as a book snapshot, or ``ok``.
-
-    null_value, not_json (not exactly one complete JSON object),
-    not_snapshot (none of the three fields, names matched with case),
-    missing_side (bids or asks absent, null or not an array), bad_update_id
-    (absent, null or not a JSON integer; a quoted id fails).
-    """
-    typed = F.from_json(text, SNAPSHOT)
-    raw = F.from_json(text, SNAPSHOT_TEXT)
-    keys = F.json_object_keys(text)
-    has_field = F.arrays_overlap(keys, F.array(*[F.lit(k) for k in SNAPSHOT_FIELDS]))
-    sides = (_side_is_array(typed["bids"], raw["bids"])
-             & _side_is_array(typed["asks"], raw["asks"]))
-    return (F.when(text.isNull(), F.lit("null_value"))
-            .when(~is_json_object(text), F.lit("not_json"))
-            .when(~F.coalesce(has_field, F.lit(False)), F.lit("not_snapshot"))
-            .when(~sides, F.lit("missing_side"))
-            .when(typed["lastUpdateId"].isNull(), F.lit("bad_update_id"))
-            .otherwise(F.lit("ok")))
-
-
 def record_verdicts(raw: DataFrame, copies: bool = False) -> DataFrame:
     """Verdict per decoded record (value text, topic position, symbol, time).
 
     ``copies`` drops capture copies after judging, shuffling only verdicts.
     """
-    return drop_copies(raw.select("topic", "partition", "offset", "symbol", "timestamp",
-                                  snapshot_verdict(F.col("value")).alias("verdict")), copies)
+    judged = with_verdict(raw, "value").select("topic", "partition", "offset", "symbol",
+                                               "timestamp", "verdict")
+    return drop_copies(judged, copies)
 
 
-def frame_verdict() -> Column:
-    """Verdict of a captured frame before it is relayed or parsed.
+def with_verdict(df: DataFrame, text: str) -> DataFrame:
+    """Add ``verdict`` for the message in column ``text``, parsing it once.
 
-    not_text, null_payload (null or empty), not_json; ticker frames are
-    ``ok`` once they are JSON objects; depth frames then take the snapshot
-    checks.
+    The parses the checks need are made in one projection; the verdict is
+    derived from their results in the next.
     """
-    payload = F.col("payload")
-    snap = snapshot_verdict(payload)
-    return (F.when(F.coalesce(F.col("opcode") != "text", F.lit(True)), F.lit("not_text"))
-            .when(payload.isNull() | (payload == ""), F.lit("null_payload"))
-            .when(~is_json_object(payload), F.lit("not_json"))
-            .when(F.col("channel") == "ticker", F.lit("ok"))
-            .when(F.col("channel") == "depth", snap)
+    t = F.col(text)
+    parsed = df.select("*",
+                       F.from_json(t, SNAPSHOT).alias("_typed"),
+                       F.from_json(t, SNAPSHOT_TEXT).alias("_raw"),
+                       F.json_object_keys(t).alias("_keys"),
+                       F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))).alias("_wrapped"))
+    return parsed.withColumn("verdict", _verdict_of(t)).drop("_typed", "_raw", "_keys", "_wrapped")
+
+
+def _verdict_of(t: Column) -> Column:
+    typed, raw = F.col("_typed"), F.col("_raw")
+    is_object = F.coalesce(F.col("_keys").isNotNull() & (F.col("_wrapped") == 1), F.lit(False))
+    has_field = F.arrays_overlap("_keys", F.array(*[F.lit(k) for k in SNAPSHOT_FIELDS]))
+    sides = (_side_is_array(typed["bids"], raw["bids"])
+             & _side_is_array(typed["asks"], raw["asks"]))
+    return (F.when(t.isNull(), F.lit("null_value"))
+            .when(~is_object, F.lit("not_json"))
+            .when(~F.coalesce(has_field, F.lit(False)), F.lit("not_snapshot"))
+            .when(~sides, F.lit("missing_side"))
+            .when(typed["lastUpdateId"].isNull(), F.lit("bad_update_id"))
             .otherwise(F.lit("ok")))
 
 
 def frame_verdicts(frames: DataFrame) -> DataFrame:
-    return frames.select("frame_id", "feed", "symbol", "channel", "received_at",
-                         frame_verdict().alias("verdict"))
+    return with_frame_verdict(frames).select("frame_id", "feed", "symbol", "channel",
+                                             "received_at", "verdict")
+
+
+def with_frame_verdict(frames: DataFrame) -> DataFrame:
+    """Add ``verdict`` to captured frames, parsing each payload once."""
+    judged = with_verdict(frames, "payload").withColumnRenamed("verdict", "_snap_verdict")
+    payload = F.col("payload")
+    verdict = (F.when(F.coalesce(F.col("opcode") != "text", F.lit(True)), F.lit("not_text"))
+               .when(payload.isNull() | (payload == ""), F.lit("null_payload"))
+               .when(F.col("_snap_verdict") == "not_json", F.lit("not_json"))
+               .when(F.col("channel") == "depth", F.col("_snap_verdict"))
+               .otherwise(F.lit("ok")))
+    return judged.withColumn("verdict", verdict).drop("_snap_verdict")
 
 
 def verdict_counts(verdicts: DataFrame) -> DataFrame:

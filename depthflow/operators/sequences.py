@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from depthflow.functions.columns import seconds_between, to_float32, utc_hour
 from depthflow.operators.alerts import LARGE_ORDER_THRESHOLD
 from depthflow.operators.book import drop_copies
+from depthflow.session import cut_lineage
 
 OFFSET_BLOCK = 1 << 20
 
@@ -140,7 +141,7 @@ def large_order_episodes(snaps: DataFrame, threshold: float = LARGE_ORDER_THRESH
         "topic", "symbol", "timestamp", "partition", "offset",
         F.concat(_large_entries("bids", "bid", threshold),
                  _large_entries("asks", "ask", threshold)).alias("_large"))
-    s = drop_copies(s, copies).drop("topic")
+    s = cut_lineage(drop_copies(s, copies).drop("topic"))
     s = sequence_numbers(s, ["symbol"], ["timestamp", "partition", "offset"],
                          utc_hour("timestamp"), "_idx")
     pos = F.struct("timestamp", "partition", "offset")

@@ -357,7 +357,7 @@ def record_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate distinct topic records, route them, and read the verdicts back."""
     recs = records.distinct_records(batch.topic_log(spark, data_dir))
     raw = book.decode(recs, keep=("topic", "key", "headers", "timestampType"))
-    judged = raw.withColumn("verdict", quality.snapshot_verdict(F.col("value")))
+    judged = quality.with_verdict(raw, "value")
     out = f"{work_dir(spark, 'record-verdicts')}/records"
     route_verdicts(judged, out)
     return read_version(spark, out).select("topic", "partition", "offset", "symbol",
@@ -367,7 +367,7 @@ def record_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def frame_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate captured frames, route them, and read the verdicts back."""
     frames = read_table(spark, data_dir, "feed_frames")
-    judged = frames.withColumn("verdict", quality.frame_verdict())
+    judged = quality.with_frame_verdict(frames)
     out = f"{work_dir(spark, 'frame-verdicts')}/frames"
     route_verdicts(judged, out)
     return read_version(spark, out).select("frame_id", "feed", "symbol", "channel",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time, adaptive execution so
 # shuffles are sized at run time and skewed partitions are split.
@@ -55,3 +55,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder below the checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint root and continue from the written copy.
+
+    Used where one derived table feeds several branches of a plan: the
+    upstream scan and parse run once, and a lost executor costs a re-read
+    of the copy instead of a recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -38,3 +38,13 @@ def test_tumbling_depth_has_one_exchange_and_partial_aggregation(spark, data_roo
     assert "hashpartitioning(window" in text
     assert "partial_sum" in text
     assert "ReadSchema: struct<value:binary,timestamp:timestamp>" in text
+
+
+def test_filters_on_snapshot_fields_do_not_reparse(spark, data_root):
+    from depthflow.operators import quality
+
+    snaps = book.snapshots(book.decode(capture(spark, data_root), keep=("topic",)),
+                           keep=("topic",))
+    for df in (book.top_of_book(snaps, copies=True), quality.bad_level_entries(snaps),
+               book.levels_per_snapshot(snaps)):
+        assert plan(df).count("from_json(") == 1
