@@ -421,7 +421,41 @@ SELECT {_window('m', 1)}, symbol, COUNT(*) AS snapshots, AVG(spread) AS avg_spre
 FROM t GROUP BY m, symbol
 """
 
+TOPIC_SCAN = "SELECT * FROM topic_log"
+
+DISTINCT_TOPIC_RECORDS = """
+SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_log
+"""
+
+TOPIC_RECORDS = """
+SELECT frame_id, encode(symbol) AS key, encode(payload) AS value,
+       [{'key': 'received_at', 'value': encode(CAST(epoch_us(received_at) // 1000 AS VARCHAR))}] AS headers
+FROM feed_frames WHERE opcode = 'text' AND payload IS NOT NULL
+"""
+
+FEED_RELAY = f"SELECT key, value, headers FROM ({TOPIC_RECORDS})"
+
+WINDOW_SINK_ROUNDTRIP = _with(f"""
+SELECT {{'start': to_timestamp(m * 60), 'end': to_timestamp(m * 60 + 60)}} AS window,
+       SUM(CAST(bids_q AS DOUBLE)) AS sum_bids_q, SUM(CAST(asks_q AS DOUBLE)) AS sum_asks_q
+FROM minute GROUP BY m
+""")
+
+CAPTURE_ARCHIVE = r"""
+SELECT decode(value) AS value, "timestamp",
+       NULLIF(upper(regexp_replace(decode(key), '^\s+|\s+$', '', 'g')), '') AS symbol,
+       "partition", "offset", to_timestamp(floor(epoch("timestamp") / 3600) * 3600) AS hour
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_log)
+"""
+
 REFERENCE_SQL = {
+    "topic_scan": TOPIC_SCAN,
+    "distinct_topic_records": DISTINCT_TOPIC_RECORDS,
+    "topic_records": TOPIC_RECORDS,
+    "feed_relay": FEED_RELAY,
+    "relay_restart": FEED_RELAY,
+    "window_sink_roundtrip": WINDOW_SINK_ROUNDTRIP,
+    "capture_archive": CAPTURE_ARCHIVE,
     "depth_imbalance": DEPTH_IMBALANCE,
     "spread_profile": SPREAD_PROFILE,
     "decode_records": DECODE_RECORDS,

@@ -54,7 +54,8 @@ def spread(df: DataFrame, min_partitions: int | None) -> DataFrame:
 
 
 def default_parallelism(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
+    # Twice the task slots: deep books make parse work uneven between records.
+    return 2 * spark.sparkContext.defaultParallelism
 
 
 def read_capture(spark: SparkSession, path: str, stream: bool = False,
@@ -112,7 +113,7 @@ def spool_capture(records: DataFrame, path: str, records_per_file: int) -> str:
     ordered = (records.join(bounds, ["topic", "partition"])
                .withColumn("_pace", pace)
                .orderBy("_pace", "partition", "offset")
-               .drop("_lo", "_hi", "_pace"))
+               .select(*records.columns))
     return _write_in_order(ordered, path, records_per_file)
 
 

@@ -33,12 +33,12 @@ def _norm(value, digits: int):
         return int(value.timestamp() * 1_000_000)
     if isinstance(value, (bytes, bytearray, memoryview)):
         return bytes(value).hex()
+    if hasattr(value, "asDict"):
+        return _norm(value.asDict(recursive=True), digits)
     if isinstance(value, dict):
         return tuple(sorted((k, _norm(v, digits)) for k, v in value.items()))
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v, digits) for v in value)
-    if hasattr(value, "asDict"):
-        return _norm(value.asDict(recursive=True), digits)
     return value
 
 
@@ -48,7 +48,7 @@ def normalised(rows, digits: int) -> list[tuple]:
 
 
 def spark_rows(df):
-    return [tuple(r) for r in df.collect()]
+    return [tuple(r[i] for i in range(len(r))) for r in df.collect()]
 
 
 def duck_rows(con, sql: str):

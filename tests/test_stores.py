@@ -70,3 +70,19 @@ def test_topic_source_asks_for_the_kafka_format(spark):
     # The Kafka connector is not installed here; the reader must name it.
     with pytest.raises(AnalysisException, match="(?i)kafka"):
         read_topic(spark, "broker.example:9092", "book-depth")
+
+
+def test_spool_caps_records_per_file_and_keeps_every_record(spark, data_root):
+    import pyarrow.parquet as pq
+
+    from depthflow.sources.topic import spool_capture
+
+    recs = spark.read.parquet(f"{data_root}/sf0.001/topic_log.parquet")
+    path = os.path.join(tempfile.mkdtemp(prefix="spool-"), "spool")
+    spool_capture(recs, path, 40)
+    sizes = [pq.ParquetFile(os.path.join(path, f)).metadata.num_rows
+             for f in os.listdir(path) if f.endswith(".parquet")]
+    assert max(sizes) <= 40
+    assert len(sizes) >= -(-recs.count() // 40)
+    assert spark.read.parquet(path).exceptAll(recs).count() == 0
+    assert sum(sizes) == recs.count()
