@@ -1,4 +1,4 @@
-"""Streaming jobs and store round trips run over a data folder.
+"""Streaming jobs run over a data folder.
 
 Each function runs a bounded job on the captured tables of ``data_dir``:
 the capture is read as a stream (from its earliest record, every file
@@ -14,14 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depthflow.functions.columns import flat_window, utc_date, utc_hour
+from depthflow.functions.columns import flat_window
 from depthflow.operators import aggregates as agg
-from depthflow.operators import alerts, book, quality, records
+from depthflow.operators import alerts, book, records
 from depthflow.plans import batch
 from depthflow.session import work_dir
 from depthflow.sinks.documents import (
-    DocumentStore, TopicSink, read_documents, read_upserted, read_version,
-    upsert_documents, upsert_stream, write_documents, write_version,
+    DocumentStore, TopicSink, read_documents, read_upserted, upsert_documents, upsert_stream,
+    write_documents,
 )
 from depthflow.sources.feeds import configured_symbols, read_feed
 from depthflow.sources.topic import read_table, spool_capture, spool_frames
@@ -139,7 +139,7 @@ def _spool(spark: SparkSession, data_dir: str, root: str, per_file: int) -> str:
     return spool_capture(batch.topic_log(spark, data_dir), f"{root}/spool", per_file)
 
 
-def _spool_stream(spark: SparkSession, path: str) -> DataFrame:
+def spool_stream(spark: SparkSession, path: str) -> DataFrame:
     schema = spark.read.parquet(path).schema
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
             .parquet(path))
@@ -157,7 +157,7 @@ def _restart(spark: SparkSession, make_stream, root: str, at_batch: int = 1) ->
 def alerts_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "alerts-restart")
     spool = _spool(spark, data_dir, root, THROTTLE_RECORDS)
-    return _restart(spark, lambda: alerts.large_orders(book.levels(_spool_stream(spark, spool))),
+    return _restart(spark, lambda: alerts.large_orders(book.levels(spool_stream(spark, spool))),
                     root)
 
 
@@ -172,7 +172,7 @@ def relay_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "relay-restart")
     spool = spool_frames(read_table(spark, data_dir, "feed_frames"), f"{root}/spool",
                          THROTTLE_RECORDS // 10)
-    return _restart(spark, lambda: records.frames_to_records(_spool_stream(spark, spool))
+    return _restart(spark, lambda: records.frames_to_records(spool_stream(spark, spool))
                     .select("key", "value", "headers"), root)
 
 
@@ -181,7 +181,7 @@ def throttled_alerts(spark: SparkSession, data_dir: str,
     root = work_dir(spark, "throttled-alerts")
     spool = _spool(spark, data_dir, root, per_batch)
     store = DocumentStore(path=f"{root}/bigvolume")
-    _run(jobs.run_alerts(_spool_stream(spark, spool), store, f"{root}/checkpoint"))
+    _run(jobs.run_alerts(spool_stream(spark, spool), store, f"{root}/checkpoint"))
     return read_documents(spark, store)
 
 
@@ -190,7 +190,7 @@ def throttled_depth(spark: SparkSession, data_dir: str,
     root = work_dir(spark, "throttled-depth")
     spool = _spool(spark, data_dir, root, per_batch)
     store = DocumentStore(path=f"{root}/window")
-    _run(jobs.run_depth(_spool_stream(spark, spool), store, f"{root}/checkpoint"))
+    _run(jobs.run_depth(spool_stream(spark, spool), store, f"{root}/checkpoint"))
     return _flat(read_documents(spark, store))
 
 
@@ -211,7 +211,7 @@ def late_row_drops(spark: SparkSession, data_dir: str,
     """
     root = work_dir(spark, "late-rows")
     spool = _spool(spark, data_dir, root, per_batch)
-    levels = book.levels(_spool_stream(spark, spool)).withWatermark("timestamp", "1 minute")
+    levels = book.levels(spool_stream(spark, spool)).withWatermark("timestamp", "1 minute")
     first = F.when(F.col("level") == 0, F.struct("partition", "offset"))
     counted = levels.groupBy(agg.time_window()).agg(
         *agg.depth_sums(), F.collect_list(first).alias("records"))
@@ -242,88 +242,6 @@ def late_row_drops(spark: SparkSession, data_dir: str,
 
 
 
-# -- stores ----------------------------------------------------------------------
-
-def alert_sink_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = DocumentStore(path=f"{work_dir(spark, 'alert-sink')}/bigvolume")
-    write_documents(batch.large_orders(spark, data_dir), store)
-    return read_documents(spark, store)
-
-
-def window_sink_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = DocumentStore(path=f"{work_dir(spark, 'window-sink')}/window")
-    totals = agg.depth_totals(batch.level_rows(spark, data_dir), nested=True)
-    write_documents(totals, store)
-    return read_documents(spark, store)
-
-
-def alert_backfill_job(records_df: DataFrame, out: str) -> str:
-    """Alerts with symbol over a whole capture, as a new version partitioned by symbol."""
-    return write_version(alerts.symbol_alerts(book.levels(records_df)), out, ("symbol",))
-
-
-def depth_backfill_job(records_df: DataFrame, out: str) -> str:
-    """One-minute depth per symbol over a whole capture, partitioned by window date."""
-    totals = agg.depth_totals(book.levels(records_df), by=["symbol"])
-    return write_version(totals.withColumn("window_date", utc_date("window_start")),
-                         out, ("window_date",))
-
-
-def capture_archive_job(records_df: DataFrame, out: str) -> str:
-    """Distinct raw messages partitioned by symbol and UTC hour, for pruned scans."""
-    raw = book.decode(records.distinct_records(records_df))
-    return write_version(raw.withColumn("hour", utc_hour("timestamp")), out, ("symbol", "hour"))
-
-
-def alert_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = f"{work_dir(spark, 'alert-backfill')}/alerts"
-    for _ in range(2):   # a re-run replaces the content
-        alert_backfill_job(batch.topic_log(spark, data_dir), out)
-    cols = ["symbol", "timestamp", "lastUpdateId", "level", "status", "bids_p", "asks_p",
-            "bids_q", "asks_q", "partition", "offset"]
-    return read_version(spark, out).select(*cols)
-
-
-def depth_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = f"{work_dir(spark, 'depth-backfill')}/depth"
-    for _ in range(2):
-        depth_backfill_job(batch.topic_log(spark, data_dir), out)
-    return read_version(spark, out).select("window_start", "window_end", "symbol",
-                                           "sum_bids_q", "sum_asks_q")
-
-
-ARCHIVE_SCHEMA = ("value STRING, timestamp TIMESTAMP, partition INT, offset BIGINT, "
-                  "symbol STRING, hour TIMESTAMP")
-
-
-def capture_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = f"{work_dir(spark, 'capture-archive')}/archive"
-    for _ in range(2):
-        capture_archive_job(batch.topic_log(spark, data_dir), out)
-    return read_version(spark, out, ARCHIVE_SCHEMA).select(
-        "value", "timestamp", "symbol", "partition", "offset", "hour")
-
-
-def alert_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts upserted by id: a stream stopped and restarted, then a full re-run."""
-    root = work_dir(spark, "alert-upsert")
-    store = DocumentStore(path=f"{root}/bigvolume")
-    spool = _spool(spark, data_dir, root, THROTTLE_RECORDS * 10)
-
-    def ids(stream: DataFrame) -> DataFrame:
-        return alerts.with_alert_ids(alerts.symbol_alerts(book.levels(stream)))
-
-    def upsert(df: DataFrame, _batch_id: int) -> None:
-        upsert_documents(df, store)
-
-    for at_batch in (1, None):
-        query = start_batches(ids(_spool_stream(spark, spool)), stop_before(upsert, at_batch),
-                              f"{root}/checkpoint")
-        await_planned(query)
-    upsert_documents(batch.alert_ids(spark, data_dir), store)
-    return read_upserted(spark, store)
-
-
 def window_id():
     """Window document id: the window start as epoch microseconds."""
     return F.unix_micros("window_start").cast("string")
@@ -340,35 +258,3 @@ def window_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     recomputed = batch.tumbling_depth(spark, data_dir)
     upsert_documents(recomputed.select(window_id().alias("_id"), "*"), store)
     return read_upserted(spark, store)
-
-
-
-
-# -- validation with quarantine --------------------------------------------------
-
-def route_verdicts(judged: DataFrame, out: str) -> str:
-    """Write judged rows to ``out`` in two lanes: ``lane=ok`` goes onward,
-    ``lane=quarantine`` holds every other row with its verdict."""
-    lane = F.when(F.col("verdict") == "ok", F.lit("ok")).otherwise(F.lit("quarantine"))
-    return write_version(judged.withColumn("lane", lane), out, ("lane",))
-
-
-def record_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate distinct topic records, route them, and read the verdicts back."""
-    recs = records.distinct_records(batch.topic_log(spark, data_dir))
-    raw = book.decode(recs, keep=("topic", "key", "headers", "timestampType"))
-    judged = quality.with_verdict(raw, "value")
-    out = f"{work_dir(spark, 'record-verdicts')}/records"
-    route_verdicts(judged, out)
-    return read_version(spark, out).select("topic", "partition", "offset", "symbol",
-                                           "timestamp", "verdict")
-
-
-def frame_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate captured frames, route them, and read the verdicts back."""
-    frames = read_table(spark, data_dir, "feed_frames")
-    judged = quality.with_frame_verdict(frames)
-    out = f"{work_dir(spark, 'frame-verdicts')}/frames"
-    route_verdicts(judged, out)
-    return read_version(spark, out).select("frame_id", "feed", "symbol", "channel",
-                                           "received_at", "verdict")

@@ -2,14 +2,17 @@
 
 import pytest
 
-from depthflow.plans import batch, streams
+from depthflow.plans import batch, stores, streams
 from depthflow.plans.reference_sql import REFERENCE_SQL
 
 from tests.compare import diff, duck_connection
 
 
 def query(name):
-    return getattr(streams, name, None) or getattr(batch, name)
+    for module in (stores, streams, batch):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
 
 
 @pytest.fixture(scope="module", params=["odd", "sf0.01"])

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.errors import AnalysisException
 
-from depthflow.plans import batch, streams
+from depthflow.plans import batch, stores, streams
 from depthflow.sinks.documents import (
     DocumentStore, read_upserted, read_version, upsert_documents, write_version,
 )
@@ -50,8 +50,8 @@ def test_window_upsert_equals_batch_totals(spark, data_root):
 
 def test_backfill_and_archive_rerun_add_no_copies(spark, data_root):
     folder = f"{data_root}/odd"
-    assert streams.alert_backfill(spark, folder).count() == batch.symbol_alerts(spark, folder).count()
-    archive = streams.capture_archive(spark, folder)
+    assert stores.alert_backfill(spark, folder).count() == batch.symbol_alerts(spark, folder).count()
+    archive = stores.capture_archive(spark, folder)
     assert archive.count() == batch.distinct_topic_records(spark, folder).count()
     assert archive.where("symbol is null").count() > 0
 
