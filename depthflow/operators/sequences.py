@@ -132,8 +132,8 @@ def large_order_episodes(snaps: DataFrame, threshold: float = LARGE_ORDER_THRESH
     (timestamp, partition, offset).  Large entries are picked out inside
     each row with higher-order functions, so clean levels are never
     exploded.  Runs are found per (symbol, side, price) first inside
-    chunks of ``chunk`` snapshot numbers, then the chunk-local runs that
-    touch are joined in a short ordered pass over one row per local run.
+    chunks of ``chunk`` snapshot numbers; runs at a chunk boundary are then
+    joined across chunks in a short ordered pass.
     """
     yields = (F.col("bids").isNotNull() & F.col("asks").isNotNull()
               & (F.greatest(F.size("bids"), F.size("asks")) > 0))
@@ -157,14 +157,24 @@ def large_order_episodes(snaps: DataFrame, threshold: float = LARGE_ORDER_THRESH
                   F.count(F.lit(1)).alias("_n"), F.max("qty").alias("_mq"),
                   F.min_by("_pos", "_idx").alias("_first"),
                   F.max_by("_pos", "_idx").alias("_last")))
+    # A run that touches neither end of its chunk is a whole episode.  Only
+    # runs at a chunk boundary can join runs of other chunks; there are at
+    # most two per chunk and price, so the ordered pass over them is short.
+    first_idx = F.col("_chunk") * chunk
+    at_edge = (F.col("_lo") == first_idx) | (F.col("_hi") == first_idx + (chunk - 1))
+    inner = local.where(~at_edge).select(*keys, "_n", "_mq", "_first", "_last")
     ordered = Window.partitionBy(*keys).orderBy("_lo")
     starts = F.coalesce(F.lag("_hi").over(ordered) + 1 != F.col("_lo"), F.lit(True))
     running = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    tagged = (local.withColumn("_start", starts.cast("int"))
-              .withColumn("_episode", F.sum("_start").over(running)))
-    episodes = tagged.groupBy(*keys, "_episode").agg(
-        F.sum("_n").alias("snapshots"), F.max("_mq").alias("max_qty"),
-        F.min_by("_first", "_lo").alias("_first"), F.max_by("_last", "_hi").alias("_last"))
+    edges = (local.where(at_edge)
+             .withColumn("_start", starts.cast("int"))
+             .withColumn("_episode", F.sum("_start").over(running))
+             .groupBy(*keys, "_episode").agg(
+                 F.sum("_n").alias("_n"), F.max("_mq").alias("_mq"),
+                 F.min_by("_first", "_lo").alias("_first"), F.max_by("_last", "_hi").alias("_last"))
+             .drop("_episode"))
+    episodes = (inner.unionByName(edges)
+                .withColumnRenamed("_n", "snapshots").withColumnRenamed("_mq", "max_qty"))
     return episodes.select(
         "symbol", "side", "price",
         F.col("_first.partition").alias("first_partition"),

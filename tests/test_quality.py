@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from depthflow.functions.columns import symbol_from_key
@@ -91,9 +93,10 @@ def test_late_records_independent_of_block_size(spark, data_root):
     assert a == b and len(a) > 0
 
 
-def test_episodes_independent_of_chunking(spark, data_root):
+@pytest.mark.parametrize("chunk", [1, 2, 3])
+def test_episodes_independent_of_chunking(spark, data_root, chunk):
     snaps = batch.distinct_snapshots(spark, f"{data_root}/odd")
-    a = sequences.large_order_episodes(snaps, chunk=3)
+    a = sequences.large_order_episodes(snaps, chunk=chunk)
     b = sequences.large_order_episodes(snaps)
     assert a.count() == b.count() > 0
     assert a.exceptAll(b).count() == 0
