@@ -54,20 +54,6 @@ def epoch_millis_text(ts: Column | str) -> Column:
     return F.unix_millis(col_of(ts)).cast("string")
 
 
-def is_json_object(text: Column | str) -> Column:
-    """True when the text is exactly one complete JSON object.
-
-    ``json_object_keys`` accepts only an object and fails on text cut off
-    inside it; wrapping the text in brackets and asking for a one-element
-    array rejects anything that follows the object.  White space around
-    tokens is allowed by both.
-    """
-    t = col_of(text)
-    keys_ok = F.json_object_keys(t).isNotNull()
-    single = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
-    return F.coalesce(keys_ok & single, F.lit(False))
-
-
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """Difference of two timestamps in seconds, microseconds kept, as double."""
     return (F.unix_micros(col_of(later)) - F.unix_micros(col_of(earlier))) / F.lit(1_000_000.0)

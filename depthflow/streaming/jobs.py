@@ -9,7 +9,6 @@ once, when the watermark passes its end.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -96,24 +95,3 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
         q.awaitTermination()
         if q.exception() is not None:
             raise RuntimeError(f"stream {q.id} failed: {q.exception()}")
-
-
-def stop_after_commits(query: StreamingQuery, batches: int = 1,
-                       timeout_seconds: float = 600.0) -> int:
-    """Stop a query once ``batches`` micro-batches have committed.
-
-    Progress is reported after a batch's commit, so counting progress
-    events with input is counting committed batches.  Returns the count
-    seen when the query was stopped.
-    """
-    deadline = time.monotonic() + timeout_seconds
-    committed = 0
-    while time.monotonic() < deadline:
-        committed = sum(1 for p in query.recentProgress if p.get("numInputRows", 0) > 0)
-        if committed >= batches or not query.isActive:
-            break
-        query.awaitTermination(0.05)
-    query.stop()
-    if query.exception() is not None:
-        raise RuntimeError(f"stream {query.id} failed: {query.exception()}")
-    return committed
