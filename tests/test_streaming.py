@@ -111,3 +111,44 @@ def test_throttled_totals_plus_late_drops_equal_batch_totals(spark, data_root):
             assert math.isnan(total)
         else:
             assert total == pytest.approx(full[start], rel=1e-9, abs=1e-6)
+
+
+def test_intake_cap_bounds_every_micro_batch(spark, data_root):
+    from depthflow.plans.streams import spool_stream
+    from depthflow.sources.topic import spool_capture
+
+    recs = spark.read.parquet(f"{data_root}/sf0.001/topic_log.parquet")
+    root = tempfile.mkdtemp(prefix="cap-")
+    spool = spool_capture(recs, os.path.join(root, "spool"), 40)
+    store = DocumentStore(path=os.path.join(root, "bigvolume"))
+    query = jobs.run_alerts(spool_stream(spark, spool), store, os.path.join(root, "ck"))
+    jobs.await_all([query])
+    sizes = [p["numInputRows"] for p in query.recentProgress if p["numInputRows"] > 0]
+    n = recs.count()
+    assert max(sizes) <= 40 and sum(sizes) == n
+    assert len(sizes) >= -(-n // 40)
+    from depthflow.operators import alerts as alert_ops, book as book_ops
+    want = alert_ops.large_orders(book_ops.levels(recs))
+    got = read_documents(spark, store)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_feed_ingest_stream_survives_a_restart(spark, data_root):
+    from depthflow.plans import batch
+    from depthflow.plans.streams import spool_stream
+    from depthflow.sources.feeds import configured_symbols, read_feed
+    from depthflow.sources.topic import spool_frames
+
+    folder = f"{data_root}/sf0.001"
+    frames = spark.read.parquet(f"{folder}/feed_frames.parquet")
+    symbols = configured_symbols(spark.read.parquet(f"{folder}/feeds.parquet"), "depth")
+    root = tempfile.mkdtemp(prefix="ingest-")
+    spool = spool_frames(frames, os.path.join(root, "spool"), 10)
+    store, ck = BatchFolder(os.path.join(root, "store")), os.path.join(root, "ck")
+    for sink in (stop_before(store, 2), store):
+        await_planned(start_batches(read_feed(spool_stream(spark, spool), "depth", symbols),
+                                    sink, ck))
+    got = store.read(spark)
+    want = batch.feed_ingest(spark, folder)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
