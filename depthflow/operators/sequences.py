@@ -59,33 +59,71 @@ def feed_gaps(frames: DataFrame, max_gap_seconds: float = 60.0,
                     seconds_between("gap_end", "gap_start").alias("gap_seconds")))
 
 
+def prior_max(rows: DataFrame, key: Sequence[str], order: Sequence[str], bucket: Column,
+              value: str, name: str) -> DataFrame:
+    """Add ``name``: the greatest ``value`` among earlier rows of the same key.
+
+    Earlier means before in ``order``; ``bucket`` must be monotone in it.
+    The result is the larger of the running maximum inside the row's bucket
+    and the maximum over the key's earlier buckets, which come from one
+    summary row per bucket, so no task holds a whole key.  Null for the
+    first row of a key.
+    """
+    b = rows.withColumn("_bucket", bucket)
+    summary = b.groupBy(*key, "_bucket").agg(F.max(value).alias("_bmax"))
+    earlier = Window.partitionBy(*key).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    before = summary.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(key)],
+                            F.col("_bucket").alias("_sb"),
+                            F.max("_bmax").over(earlier).alias("_before"))
+    inside = Window.partitionBy(*key, "_bucket").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, -1)
+    ranked = b.withColumn("_inside", F.max(value).over(inside))
+    same = [ranked[k].eqNullSafe(before[f"_key{i}"]) for i, k in enumerate(key)]
+    joined = ranked.join(before, [*same, ranked["_bucket"] == before["_sb"]], "left")
+    return (joined.withColumn(name, F.greatest("_inside", "_before"))
+            .drop("_bucket", "_sb", "_inside", "_before", *[f"_key{i}" for i in range(len(key))]))
+
+
 def late_records(records: DataFrame, delay_seconds: float = 60.0,
                  block: int = OFFSET_BLOCK, copies: bool = False) -> DataFrame:
     """Records more than ``delay_seconds`` behind what their partition already delivered.
 
     ``max_seen`` is the greatest timestamp at lower offsets of the same
-    (topic, partition).  It is the larger of the running maximum inside
-    the record's offset block and the maximum over all earlier blocks,
-    which come from one summary row per block.
+    (topic, partition), computed per block of ``block`` offsets plus one
+    summary row per block (see ``prior_max``).
     """
     r = drop_copies(records.select("topic", "partition", "offset", "symbol", "timestamp"), copies)
-    r = r.withColumn("_blk", F.floor(F.col("offset") / block))
-    block_max = r.groupBy("topic", "partition", "_blk").agg(F.max("timestamp").alias("_bmax"))
-    earlier = Window.partitionBy("topic", "partition").orderBy("_blk").rowsBetween(
-        Window.unboundedPreceding, -1)
-    before = block_max.select("topic", "partition", "_blk",
-                              F.max("_bmax").over(earlier).alias("_before"))
-    inside = Window.partitionBy("topic", "partition", "_blk").orderBy("offset").rowsBetween(
-        Window.unboundedPreceding, -1)
-    seen = (r.withColumn("_inside", F.max("timestamp").over(inside))
-            .join(before, ["topic", "partition", "_blk"])
-            .withColumn("max_seen", F.greatest("_inside", "_before")))
+    seen = prior_max(r, ["topic", "partition"], ["offset"], F.floor(F.col("offset") / block),
+                     "timestamp", "max_seen")
     delay_us = int(round(delay_seconds * 1_000_000))
     late = seen.where(F.unix_micros("timestamp") < F.unix_micros("max_seen") - F.lit(delay_us))
     return late.select("topic", "partition", "offset", "symbol", "timestamp", "max_seen",
                        seconds_between("max_seen", "timestamp").alias("lateness_seconds"))
 
 
+def update_id_regressions(snaps: DataFrame, copies: bool = False,
+                          bucket_seconds: int = 3600) -> DataFrame:
+    """Snapshots whose update id is below one an earlier snapshot of the pair carried.
+
+    Input: snapshots with ``topic``.  A pair's snapshots are its records
+    with a non-null symbol and update id, ordered by (timestamp, partition,
+    offset).  ``max_seen_id`` is the greatest update id among earlier
+    snapshots of the pair; a snapshot regresses when its id is lower, as
+    when a relay resends an old book after a reconnect.  ``behind`` is the
+    difference.
+    """
+    s = drop_copies(snaps.where(F.col("symbol").isNotNull() & F.col("lastUpdateId").isNotNull())
+                    .select("topic", "partition", "offset", "symbol", "timestamp",
+                            "lastUpdateId"), copies)
+    bucket = F.floor(F.unix_seconds("timestamp") / bucket_seconds)
+    seen = prior_max(s, ["symbol"], ["timestamp", "partition", "offset"], bucket,
+                     "lastUpdateId", "max_seen_id")
+    return (seen.where(F.col("lastUpdateId") < F.col("max_seen_id"))
+            .select("topic", "partition", "offset", "symbol", "timestamp", "lastUpdateId",
+                    "max_seen_id", (F.col("max_seen_id") - F.col("lastUpdateId")).alias("behind")))
+
+
 def sequence_numbers(rows: DataFrame, key: Sequence[str], order: Sequence[str],
                      bucket: Column, name: str = "seq") -> DataFrame:
     """Number rows 1, 2, ... per ``key`` in ``order``, without sorting a key in one task.

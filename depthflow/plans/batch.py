@@ -211,3 +211,7 @@ def depth_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spread_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.spread_profile(top_of_book(spark, data_dir))
+
+
+def update_id_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.update_id_regressions(keyed_snapshots(spark, data_dir), copies=True)

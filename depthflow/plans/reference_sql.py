@@ -448,7 +448,23 @@ SELECT decode(value) AS value, "timestamp",
 FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_log)
 """
 
+UPDATE_ID_REGRESSIONS = _with("""
+, d AS (
+  SELECT DISTINCT ON (topic, part, off) topic, part, off, symbol, ts, uid FROM typed
+  WHERE symbol IS NOT NULL AND uid IS NOT NULL
+),
+s AS (
+  SELECT d.*, max(uid) OVER (PARTITION BY symbol ORDER BY ts, part, off
+              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_seen_id
+  FROM d
+)
+SELECT topic, part AS "partition", off AS "offset", symbol, ts AS "timestamp",
+       uid AS "lastUpdateId", max_seen_id, max_seen_id - uid AS behind
+FROM s WHERE uid < max_seen_id
+""")
+
 REFERENCE_SQL = {
+    "update_id_regressions": UPDATE_ID_REGRESSIONS,
     "topic_scan": TOPIC_SCAN,
     "distinct_topic_records": DISTINCT_TOPIC_RECORDS,
     "topic_records": TOPIC_RECORDS,

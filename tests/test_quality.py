@@ -108,3 +108,11 @@ def test_sequence_numbers_span_buckets_and_null_keys(spark):
     out = sequences.sequence_numbers(df, ["k"], ["t"], F.floor(F.col("t") / 3), "n")
     got = sorted((r.k or "", r.t, r.n) for r in out.collect())
     assert got == sorted((k or "", t, t + 1) for k, t in rows)
+
+
+def test_update_id_regressions_independent_of_bucket_size(spark, data_root):
+    snaps = batch.keyed_snapshots(spark, f"{data_root}/odd")
+    a = sorted(map(tuple, sequences.update_id_regressions(snaps, copies=True,
+                                                          bucket_seconds=60).collect()))
+    b = sorted(map(tuple, sequences.update_id_regressions(snaps, copies=True).collect()))
+    assert a == b and len(a) > 0
