@@ -241,7 +241,6 @@ def late_row_drops(spark: SparkSession, data_dir: str,
     return dropped.join(per_window, "window_start")
 
 
-
 def window_id():
     """Window document id: the window start as epoch microseconds."""
     return F.unix_micros("window_start").cast("string")
