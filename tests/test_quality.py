@@ -63,6 +63,7 @@ def test_frame_verdicts_check_transport_first(spark):
 
 def test_capture_latency_uses_first_numeric_header(spark):
     recs = topic_records(spark, [(10, "{}"), (11, "{}"), (12, "{}")])
+    # Made up for the test: relay headers with a bad value, none, and a wrongly cased key.
     headers = {0: [("relay", b"r1"), ("received_at", b"x1"), ("received_at", b"9000")],
                1: None, 2: [("Received_at", b"1")]}
     schema = "array<struct<key:string,value:binary>>"

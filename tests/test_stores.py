@@ -57,6 +57,7 @@ def test_backfill_and_archive_rerun_add_no_copies(spark, data_root):
 
 
 def test_mongo_store_options():
+    # Made up for the test: an address that points nowhere.
     store = DocumentStore(uri="mongodb://store.example:27017", database="book",
                           collection="bigvolume")
     assert store.format == "mongodb"
