@@ -21,7 +21,7 @@ from depthflow.sinks.documents import (
     DocumentStore, read_documents, read_upserted, read_version, upsert_documents,
     write_documents, write_version,
 )
-from depthflow.sources.topic import read_table, spool_capture
+from depthflow.sources.topic import read_archive, read_table, spool_capture
 from depthflow.streaming.batches import await_planned, start_batches, stop_before
 
 
@@ -73,16 +73,11 @@ def depth_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
                                            "sum_bids_q", "sum_asks_q")
 
 
-ARCHIVE_SCHEMA = ("value STRING, timestamp TIMESTAMP, partition INT, offset BIGINT, "
-                  "symbol STRING, hour TIMESTAMP")
-
-
 def capture_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     out = f"{work_dir(spark, 'capture-archive')}/archive"
     for _ in range(2):
         capture_archive_job(batch.topic_log(spark, data_dir), out)
-    return read_version(spark, out, ARCHIVE_SCHEMA).select(
-        "value", "timestamp", "symbol", "partition", "offset", "hour")
+    return read_archive(spark, out)
 
 
 def alert_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depthflow.schemas import TOPIC_RECORD
+from depthflow.sinks.documents import read_version
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "earliest",
@@ -122,5 +123,30 @@ def spool_frames(frames: DataFrame, path: str, records_per_file: int) -> str:
     return _write_in_order(frames.orderBy("frame_id"), path, records_per_file)
 
 
-__all__ = ["read_topic", "read_capture", "read_table", "spool_capture", "spool_frames", "spread",
-           "TOPIC_RECORD"]
+ARCHIVE_SCHEMA = ("value STRING, timestamp TIMESTAMP, partition INT, offset BIGINT, "
+                  "symbol STRING, hour TIMESTAMP")
+
+
+def read_archive(spark: SparkSession, path: str, symbols=None, start=None, end=None) -> DataFrame:
+    """Raw messages from the current version of a capture archive.
+
+    The archive is partitioned by ``symbol`` and UTC ``hour``; ``symbols``
+    and the ``[start, end)`` time range become partition filters, so only
+    the matching folders are listed and read.  ``start`` and ``end`` are
+    datetimes or timestamp strings.
+    """
+    df = read_version(spark, path, ARCHIVE_SCHEMA)
+    if symbols is not None:
+        df = df.where(F.col("symbol").isin(list(symbols)))
+    if start is not None:
+        start_ts = F.lit(start).cast("timestamp")
+        df = df.where((F.col("hour") >= F.date_trunc("hour", start_ts))
+                      & (F.col("timestamp") >= start_ts))
+    if end is not None:
+        end_ts = F.lit(end).cast("timestamp")
+        df = df.where((F.col("hour") < end_ts) & (F.col("timestamp") < end_ts))
+    return df.select("value", "timestamp", "symbol", "partition", "offset", "hour")
+
+
+__all__ = ["read_archive", "read_topic", "read_capture", "read_table", "spool_capture",
+           "spool_frames", "spread", "ARCHIVE_SCHEMA", "TOPIC_RECORD"]

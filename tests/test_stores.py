@@ -87,3 +87,26 @@ def test_spool_caps_records_per_file_and_keeps_every_record(spark, data_root):
     assert len(sizes) >= -(-recs.count() // 40)
     assert spark.read.parquet(path).exceptAll(recs).count() == 0
     assert sum(sizes) == recs.count()
+
+
+def test_archive_scans_prune_by_symbol_and_hour(spark, data_root):
+    import io
+    from contextlib import redirect_stdout
+
+    from depthflow.sources.topic import read_archive
+
+    folder = f"{data_root}/sf0.01"
+    out = os.path.join(tempfile.mkdtemp(prefix="arch-"), "archive")
+    stores.capture_archive_job(batch.topic_log(spark, folder), out)
+    sel = read_archive(spark, out, symbols=["KELPUSDQ"], start="2025-02-03 09:30:00",
+                       end="2025-02-03 10:00:00")
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        sel.explain(mode="formatted")
+    partition_filters = [ln for ln in buf.getvalue().splitlines() if "PartitionFilters" in ln]
+    assert partition_filters and "symbol" in partition_filters[0] and "hour" in partition_filters[0]
+    decoded = batch.decode_records(spark, folder)
+    want = (decoded.where("symbol = 'KELPUSDQ' AND timestamp >= '2025-02-03 09:30:00' "
+                          "AND timestamp < '2025-02-03 10:00:00'")
+            .dropDuplicates(["partition", "offset"]))
+    assert sel.count() == want.count() > 0
