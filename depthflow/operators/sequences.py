@@ -220,3 +220,31 @@ def large_order_episodes(snaps: DataFrame, threshold: float = LARGE_ORDER_THRESH
         F.col("_first.timestamp").alias("first_seen"),
         F.col("_last.timestamp").alias("last_seen"),
         "snapshots", "max_qty")
+
+
+# Upper bounds, in seconds, of the episode-duration buckets: a single
+# snapshot, under 10 s, under 1 min, under 5 min, and longer.
+SURVIVAL_BUCKETS = (0.0, 10.0, 60.0, 300.0)
+
+
+def survival_profile(episodes: DataFrame, bounds: Sequence[float] = SURVIVAL_BUCKETS) -> DataFrame:
+    """How long large resting orders last, per symbol, side and duration bucket.
+
+    An episode's duration is last_seen - first_seen in seconds.  The bucket
+    is the index of the first bound the duration does not exceed (one past
+    the last bound when it exceeds them all); ``max_seconds`` is that bound,
+    null for the open-ended bucket.  Per bucket: episodes, the snapshots
+    they span, and the largest quantity seen.
+    """
+    duration = seconds_between("last_seen", "first_seen")
+    bucket = F.lit(len(bounds))
+    for i in reversed(range(len(bounds))):
+        bucket = F.when(duration <= F.lit(bounds[i]), F.lit(i)).otherwise(bucket)
+    upper = F.element_at(F.array(*[F.lit(float(b)) for b in bounds]), F.col("bucket") + 1)
+    out = (episodes.withColumn("bucket", bucket)
+           .groupBy("symbol", "side", "bucket")
+           .agg(F.count(F.lit(1)).alias("episodes"), F.sum("snapshots").alias("snapshots"),
+                F.max("max_qty").alias("max_qty")))
+    return out.select("symbol", "side", "bucket",
+                      F.when(F.col("bucket") < len(bounds), upper).alias("max_seconds"),
+                      "episodes", "snapshots", "max_qty")

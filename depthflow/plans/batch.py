@@ -215,3 +215,7 @@ def spread_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_id_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.update_id_regressions(keyed_snapshots(spark, data_dir), copies=True)
+
+
+def resting_order_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.survival_profile(large_order_episodes(spark, data_dir))

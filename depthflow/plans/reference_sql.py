@@ -463,7 +463,21 @@ SELECT topic, part AS "partition", off AS "offset", symbol, ts AS "timestamp",
 FROM s WHERE uid < max_seen_id
 """)
 
+RESTING_ORDER_SURVIVAL = f"""
+WITH e AS ({LARGE_ORDER_EPISODES}),
+d AS (SELECT *, (epoch_us(last_seen) - epoch_us(first_seen)) / 1000000.0 AS secs FROM e),
+b AS (
+  SELECT *, CASE WHEN secs <= 0 THEN 0 WHEN secs <= 10 THEN 1 WHEN secs <= 60 THEN 2
+                 WHEN secs <= 300 THEN 3 ELSE 4 END AS bucket
+  FROM d
+)
+SELECT symbol, side, bucket, [0.0, 10.0, 60.0, 300.0][bucket + 1] AS max_seconds,
+       COUNT(*) AS episodes, SUM(snapshots) AS snapshots, MAX(max_qty) AS max_qty
+FROM b GROUP BY symbol, side, bucket
+"""
+
 REFERENCE_SQL = {
+    "resting_order_survival": RESTING_ORDER_SURVIVAL,
     "update_id_regressions": UPDATE_ID_REGRESSIONS,
     "topic_scan": TOPIC_SCAN,
     "distinct_topic_records": DISTINCT_TOPIC_RECORDS,

@@ -117,3 +117,14 @@ def test_update_id_regressions_independent_of_bucket_size(spark, data_root):
                                                           bucket_seconds=60).collect()))
     b = sorted(map(tuple, sequences.update_id_regressions(snaps, copies=True).collect()))
     assert a == b and len(a) > 0
+
+
+def test_survival_buckets_include_their_upper_bound(spark):
+    # Made up for the test: episodes lasting 0, 10, 10.5, 300 and 301 seconds.
+    rows = [("A", "bid", 1.0, 0, 0, at(0), at(t), 2, 200000.0) for t in (0, 10, 10.5, 300, 301)]
+    episodes = spark.createDataFrame(rows, "symbol string, side string, price float, "
+                                     "first_partition int, first_offset long, first_seen timestamp, "
+                                     "last_seen timestamp, snapshots long, max_qty float")
+    got = sorted((r.bucket, r.max_seconds, r.episodes)
+                 for r in sequences.survival_profile(episodes).collect())
+    assert got == [(0, 0.0, 1), (1, 10.0, 1), (2, 60.0, 1), (3, 300.0, 1), (4, None, 1)]
