@@ -241,19 +241,15 @@ def late_row_drops(spark: SparkSession, data_dir: str,
     return dropped.join(per_window, "window_start")
 
 
-def window_id():
-    """Window document id: the window start as epoch microseconds."""
-    return F.unix_micros("window_start").cast("string")
-
-
 def window_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream closed windows into the store by id, then upsert the batch recomputation."""
     root = work_dir(spark, "window-upsert")
     store = DocumentStore(path=f"{root}/window")
     closed = jobs.depth_stream(_topic_stream(spark, data_dir))
     closed = closed.select(*flat_window(), "sum_bids_q", "sum_asks_q")
-    closed = closed.select(window_id().alias("_id"), "*")
+    closed = closed.select(jobs.window_doc_id(start="window_start").alias("_id"), "*")
     _run(upsert_stream(closed, store, f"{root}/checkpoint"))
     recomputed = batch.tumbling_depth(spark, data_dir)
-    upsert_documents(recomputed.select(window_id().alias("_id"), "*"), store)
+    upsert_documents(recomputed.select(jobs.window_doc_id(start="window_start").alias("_id"), "*"),
+                     store)
     return read_upserted(spark, store)

@@ -17,21 +17,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from depthflow.operators import aggregates as agg
 from depthflow.operators import alerts, book, records
-from depthflow.sinks.documents import DocumentStore, TopicSink, write_documents, write_topic
+from depthflow.sinks.documents import (
+    DocumentStore, TopicSink, upsert_stream, write_documents, write_topic,
+)
 
 
 def run_alerts(source: DataFrame, store: DocumentStore, checkpoint: str,
                threshold: float = alerts.LARGE_ORDER_THRESHOLD,
-               trigger: dict | None = None, with_symbol: bool = False) -> StreamingQuery:
+               trigger: dict | None = None, with_symbol: bool = False,
+               upsert: bool = False) -> StreamingQuery:
     """Large-order alerts from topic records, appended to the alert store.
 
     Records that do not parse, other message types and snapshots with a
-    missing side yield no level rows and never stop the job.
+    missing side yield no level rows and never stop the job.  With
+    ``upsert`` each alert carries a deterministic ``_id`` (symbol, time,
+    update id, level) and is upserted by it, so replays, retried batches
+    and capture copies leave one document per alert.
     """
     levels = book.levels(source)
+    if upsert:
+        ided = alerts.with_alert_ids(alerts.symbol_alerts(levels, threshold))
+        return upsert_stream(ided, store, checkpoint, "_id", trigger)
     out = (alerts.symbol_alerts(levels, threshold) if with_symbol
            else alerts.large_orders(levels, threshold))
-    return write_documents(out, store, checkpoint, trigger, query_name=None)
+    return write_documents(out, store, checkpoint, trigger)
 
 
 def depth_stream(source: DataFrame, size: str = agg.ONE_MINUTE, slide: str | None = None,
@@ -43,13 +52,28 @@ def depth_stream(source: DataFrame, size: str = agg.ONE_MINUTE, slide: str | Non
 def run_depth(source: DataFrame, store: DocumentStore, checkpoint: str,
               size: str = agg.ONE_MINUTE, watermark: str = "1 minute",
               slide: str | None = None, by: Sequence[str] = (),
-              trigger: dict | None = None) -> StreamingQuery:
+              trigger: dict | None = None, upsert: bool = False) -> StreamingQuery:
     """Depth totals per window, written to the window store when each window closes.
 
-    Documents keep the nested ``window`` struct of start and end.
+    Documents keep the nested ``window`` struct of start and end.  With
+    ``upsert`` each document carries an ``_id`` made of the window start
+    (epoch microseconds) and the group keys, and is upserted by it, so a
+    later batch recomputation can replace it in place.
     """
-    return write_documents(depth_stream(source, size, slide, by, watermark), store,
-                           checkpoint, trigger)
+    totals = depth_stream(source, size, slide, by, watermark)
+    if upsert:
+        return upsert_stream(totals.select(window_doc_id(by).alias("_id"), "*"), store,
+                             checkpoint, "_id", trigger)
+    return write_documents(totals, store, checkpoint, trigger)
+
+
+def window_doc_id(by: Sequence[str] = (), start: str = "window.start"):
+    """Document id of a window total: the window start as epoch microseconds,
+    followed by the group keys as JSON when there are any."""
+    ident = F.unix_micros(F.col(start)).cast("string")
+    if not by:
+        return ident
+    return F.concat_ws("|", ident, F.to_json(F.struct(*by)))
 
 
 def run_aggregate(aggregate: DataFrame, store: DocumentStore, checkpoint: str,

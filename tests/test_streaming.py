@@ -152,3 +152,18 @@ def test_feed_ingest_stream_survives_a_restart(spark, data_root):
     want = batch.feed_ingest(spark, folder)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_upserting_alert_stream_keeps_one_document_per_alert(spark, data_root):
+    from depthflow.operators import alerts as alert_ops, book as book_ops
+    from depthflow.sinks.documents import read_upserted
+
+    data = f"{data_root}/sf0.001/topic_log.parquet"
+    root = tempfile.mkdtemp(prefix="ups-stream-")
+    store = DocumentStore(path=os.path.join(root, "bigvolume"))
+    for run in range(2):   # a replay on a fresh checkpoint sends every alert again
+        jobs.await_all([jobs.run_alerts(read_capture(spark, data, stream=True), store,
+                                        os.path.join(root, f"ck{run}"), upsert=True)])
+    stored = read_upserted(spark, store)
+    ids = alert_ops.with_alert_ids(alert_ops.symbol_alerts(book_ops.levels(spark.read.parquet(data))))
+    assert stored.count() == ids.select("_id").distinct().count() > 0
