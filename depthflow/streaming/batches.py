@@ -1,8 +1,9 @@
 """A per-batch folder store, and stopping a stream at a batch boundary.
 
-``BatchFolder`` writes every micro-batch of a query into its own
-sub-folder, replacing it if the batch is run again, so the store commits
-per batch and a replayed batch never shows twice.  It can also end the
+``BatchFolder`` writes every attempt at a micro-batch into a folder of its
+own and then commits it by appending one row to a small log; readers take
+the latest committed attempt of each batch.  The store thus commits per
+batch, a replayed batch never shows twice, and nothing is ever deleted.  It can also end the
 query just before a given batch is written: that batch is already logged
 in the checkpoint but not committed, so a restart on the same checkpoint
 runs it again.  This is how the restart jobs stop "after a committed
@@ -12,8 +13,12 @@ which a stateful query writes the windows its watermark has closed.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 STOP_MARK = "planned stop before batch"
@@ -36,16 +41,23 @@ def stop_before(write, batch: int | None):
 
 
 class BatchFolder:
-    """Folder store with one sub-folder per micro-batch id."""
+    """Folder store with one committed folder per micro-batch id."""
 
     def __init__(self, path: str):
         self.path = path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        attempt = f"{batch_id:012d}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        batch.write.mode("errorifexists").parquet(f"{self.path}/data/{attempt}")
+        (batch.sparkSession.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string")
+         .write.mode("append").parquet(f"{self.path}/commits"))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).drop("batch")
+        """Rows of the latest committed attempt of every batch."""
+        commits = spark.read.parquet(f"{self.path}/commits")
+        latest = commits.groupBy("batch_id").agg(F.max("attempt").alias("attempt")).collect()
+        # One path per micro-batch: the list grows with the number of batches, not rows.
+        return spark.read.parquet(*[f"{self.path}/data/{r.attempt}" for r in latest])
 
 
 def start_batches(df: DataFrame, sink, checkpoint: str, trigger: dict | None = None,
