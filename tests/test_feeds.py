@@ -39,3 +39,17 @@ def test_relay_stream_and_restart_write_every_text_frame(spark, data_root):
     for got in (streams.feed_relay(spark, folder), streams.relay_restart(spark, folder)):
         assert got.count() == want.count()
         assert got.exceptAll(want).count() == 0
+
+
+def test_large_catalogues_select_by_semi_join(spark, data_root, monkeypatch):
+    from depthflow.sources import feeds as feed_source
+
+    folder = f"{data_root}/sf0.01"
+    frames = spark.read.parquet(f"{folder}/feed_frames.parquet")
+    catalogue = spark.read.parquet(f"{folder}/feeds.parquet")
+    literal = feed_source.read_feed(frames, "depth", feeds=catalogue)
+    monkeypatch.setattr(feed_source, "MAX_LITERAL_SYMBOLS", 1)
+    assert feed_source.configured_symbols(catalogue, "depth") is None
+    joined = feed_source.read_feed(frames, "depth", feeds=catalogue)
+    assert joined.count() == literal.count() > 0
+    assert joined.exceptAll(literal).count() == 0
