@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,11 +32,17 @@ def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "e
     return reader.load()
 
 
-def _split_path(path: str) -> tuple[str, str | None]:
-    """A folder to scan and, for a single file, a name filter within it."""
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        folder, name = path.rsplit("/", 1)
-        return folder, name
+def _split_path(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """A folder to scan and, for a single file, a name filter within it.
+
+    The file source streams folders only.  Whether ``path`` is one file or
+    a dataset folder is read from Spark's own listing, so it works on any
+    file system.
+    """
+    files = spark.read.parquet(path).inputFiles()
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+        return path.rstrip("/").rsplit("/", 1)[0], name
     return path, None
 
 
@@ -71,7 +75,7 @@ def read_capture(spark: SparkSession, path: str, stream: bool = False,
         df = spark.read.parquet(path)
         return spread(df, min_partitions if min_partitions is not None
                       else default_parallelism(spark))
-    folder, name = _split_path(path)
+    folder, name = _split_path(spark, path)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).format("parquet")
     if name:

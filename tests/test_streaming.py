@@ -167,3 +167,14 @@ def test_upserting_alert_stream_keeps_one_document_per_alert(spark, data_root):
     stored = read_upserted(spark, store)
     ids = alert_ops.with_alert_ids(alert_ops.symbol_alerts(book_ops.levels(spark.read.parquet(data))))
     assert stored.count() == ids.select("_id").distinct().count() > 0
+
+
+def test_stream_reads_a_dataset_folder_named_like_a_file(spark, data_root):
+    recs = spark.read.parquet(f"{data_root}/sf0.001/topic_log.parquet")
+    root = tempfile.mkdtemp(prefix="dataset-")
+    folder = os.path.join(root, "topic_log.parquet")
+    recs.repartition(3).write.parquet(folder)
+    store = DocumentStore(path=os.path.join(root, "raw"))
+    jobs.await_all([jobs.write_documents(read_capture(spark, folder, stream=True), store,
+                                         os.path.join(root, "ck"))])
+    assert read_documents(spark, store).count() == recs.count()
