@@ -9,7 +9,7 @@ import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from depthflow.sinks.documents import DocumentStore, read_documents
+from depthflow.sinks.documents import DocumentStore, read_documents, write_documents
 from depthflow.sources.topic import read_capture
 from depthflow.streaming import jobs
 from depthflow.streaming.batches import BatchFolder, await_planned, start_batches, stop_before
@@ -175,6 +175,6 @@ def test_stream_reads_a_dataset_folder_named_like_a_file(spark, data_root):
     folder = os.path.join(root, "topic_log.parquet")
     recs.repartition(3).write.parquet(folder)
     store = DocumentStore(path=os.path.join(root, "raw"))
-    jobs.await_all([jobs.write_documents(read_capture(spark, folder, stream=True), store,
-                                         os.path.join(root, "ck"))])
+    jobs.await_all([write_documents(read_capture(spark, folder, stream=True), store,
+                                    os.path.join(root, "ck"))])
     assert read_documents(spark, store).count() == recs.count()
