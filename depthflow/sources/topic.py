@@ -9,27 +9,30 @@ from depthflow.schemas import TOPIC_RECORD
 from depthflow.sinks.documents import read_version
 
 
+def topic_options(servers: str, topic: str, starting: str = "earliest",
+                  max_per_trigger: int | None = None, min_partitions: int | None = None,
+                  options: dict[str, str] | None = None) -> dict[str, str]:
+    """Options of the topic source for one subscription, headers included."""
+    opts = {"kafka.bootstrap.servers": servers, "subscribe": topic,
+            "startingOffsets": starting, "includeHeaders": "true", "failOnDataLoss": "false"}
+    if max_per_trigger:
+        opts["maxOffsetsPerTrigger"] = str(max_per_trigger)
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
+    return {**opts, **(options or {})}
+
+
 def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "earliest",
                max_per_trigger: int | None = None, min_partitions: int | None = None,
                options: dict[str, str] | None = None) -> DataFrame:
     """Subscribe to one topic as an unbounded table of records, headers included.
 
     ``starting="earliest"`` replays the retained backlog before live data;
-    ``max_per_trigger`` caps the records read per micro-batch.
+    ``max_per_trigger`` caps the records read per micro-batch and
+    ``min_partitions`` splits topic partitions over more tasks.
     """
-    reader = (spark.readStream.format("kafka")
-              .option("kafka.bootstrap.servers", servers)
-              .option("subscribe", topic)
-              .option("startingOffsets", starting)
-              .option("includeHeaders", "true")
-              .option("failOnDataLoss", "false"))
-    if max_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
-    if min_partitions:
-        reader = reader.option("minPartitions", str(min_partitions))
-    for key, value in (options or {}).items():
-        reader = reader.option(key, value)
-    return reader.load()
+    opts = topic_options(servers, topic, starting, max_per_trigger, min_partitions, options)
+    return spark.readStream.format("kafka").options(**opts).load()
 
 
 def _split_path(spark: SparkSession, path: str) -> tuple[str, str | None]:
@@ -152,5 +155,5 @@ def read_archive(spark: SparkSession, path: str, symbols=None, start=None, end=N
     return df.select("value", "timestamp", "symbol", "partition", "offset", "hour")
 
 
-__all__ = ["read_archive", "read_topic", "read_capture", "read_table", "spool_capture",
+__all__ = ["read_archive", "read_topic", "topic_options", "read_capture", "read_table", "spool_capture",
            "spool_frames", "spread", "ARCHIVE_SCHEMA", "TOPIC_RECORD"]

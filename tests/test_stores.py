@@ -69,6 +69,7 @@ def test_mongo_store_options():
 
 def test_topic_source_asks_for_the_kafka_format(spark):
     # The Kafka connector is not installed here; the reader must name it.
+    # Made up for the test: a broker address that points nowhere.
     with pytest.raises(AnalysisException, match="(?i)kafka"):
         read_topic(spark, "broker.example:9092", "book-depth")
 
@@ -110,3 +111,13 @@ def test_archive_scans_prune_by_symbol_and_hour(spark, data_root):
                           "AND timestamp < '2025-02-03 10:00:00'")
             .dropDuplicates(["partition", "offset"]))
     assert sel.count() == want.count() > 0
+
+
+def test_topic_subscription_options():
+    from depthflow.sources.topic import topic_options
+
+    # Made up for the test: a broker address that points nowhere.
+    opts = topic_options("broker.example:9092", "book-depth", max_per_trigger=1000)
+    assert opts == {"kafka.bootstrap.servers": "broker.example:9092", "subscribe": "book-depth",
+                    "startingOffsets": "earliest", "includeHeaders": "true",
+                    "failOnDataLoss": "false", "maxOffsetsPerTrigger": "1000"}
