@@ -85,6 +85,56 @@ def prior_max(rows: DataFrame, key: Sequence[str], order: Sequence[str], bucket:
             .drop("_bucket", "_sb", "_inside", "_before", *[f"_key{i}" for i in range(len(key))]))
 
 
+def prior_value(rows: DataFrame, key: Sequence[str], order: Sequence[str], bucket: Column,
+                value: str, name: str) -> DataFrame:
+    """Add ``name``: ``value`` of the previous row of the same key in ``order``.
+
+    Inside a bucket it is a ``lag``; the first row of a bucket takes the last
+    value of the key's previous non-empty bucket, from one summary row per
+    bucket.  ``bucket`` must be monotone in ``order``.  Null for the first
+    row of a key.
+    """
+    b = rows.withColumn("_bucket", bucket)
+    last = F.max_by(F.col(value), F.struct(*order))
+    summary = b.groupBy(*key, "_bucket").agg(last.alias("_blast"))
+    earlier = Window.partitionBy(*key).orderBy("_bucket")
+    before = summary.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(key)],
+                            F.col("_bucket").alias("_sb"),
+                            F.lag("_blast").over(earlier).alias("_before"))
+    inside = Window.partitionBy(*key, "_bucket").orderBy(*order)
+    ranked = (b.withColumn("_inside", F.lag(value).over(inside))
+              .withColumn("_first", F.row_number().over(inside) == 1))
+    same = [ranked[k].eqNullSafe(before[f"_key{i}"]) for i, k in enumerate(key)]
+    joined = ranked.join(before, [*same, ranked["_bucket"] == before["_sb"]], "left")
+    return (joined.withColumn(name, F.when(F.col("_first"), F.col("_before"))
+                              .otherwise(F.col("_inside")))
+            .drop("_bucket", "_sb", "_inside", "_before", "_first",
+                  *[f"_key{i}" for i in range(len(key))]))
+
+
+def book_resends(snaps: DataFrame, size: str = "1 minute", copies: bool = False,
+                 bucket_seconds: int = 3600) -> DataFrame:
+    """Unchanged books sent again, per time window and pair.
+
+    A pair's snapshots are its records with a non-null symbol and update
+    id, in (timestamp, partition, offset) order.  A snapshot is a resend
+    when its update id equals that of the pair's previous snapshot.  Per
+    window: snapshots, resends and their share.
+    """
+    s = drop_copies(snaps.where(F.col("symbol").isNotNull() & F.col("lastUpdateId").isNotNull())
+                    .select("topic", "partition", "offset", "symbol", "timestamp",
+                            "lastUpdateId"), copies)
+    bucket = F.floor(F.unix_seconds("timestamp") / bucket_seconds)
+    s = prior_value(s, ["symbol"], ["timestamp", "partition", "offset"], bucket,
+                    "lastUpdateId", "_previous")
+    resend = F.coalesce(F.col("lastUpdateId") == F.col("_previous"), F.lit(False))
+    out = s.groupBy(F.window("timestamp", size).alias("window"), "symbol").agg(
+        F.count(F.lit(1)).alias("snapshots"), F.count(F.when(resend, 1)).alias("resends"))
+    return out.select(F.col("window.start").alias("window_start"),
+                      F.col("window.end").alias("window_end"), "symbol", "snapshots", "resends",
+                      (F.col("resends") / F.col("snapshots")).alias("resend_share"))
+
+
 def late_records(records: DataFrame, delay_seconds: float = 60.0,
                  block: int = OFFSET_BLOCK, copies: bool = False) -> DataFrame:
     """Records more than ``delay_seconds`` behind what their partition already delivered.

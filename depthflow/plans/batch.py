@@ -219,3 +219,7 @@ def update_id_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resting_order_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.survival_profile(large_order_episodes(spark, data_dir))
+
+
+def book_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.book_resends(keyed_snapshots(spark, data_dir), copies=True)

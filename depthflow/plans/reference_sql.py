@@ -476,7 +476,24 @@ SELECT symbol, side, bucket, [0.0, 10.0, 60.0, 300.0][bucket + 1] AS max_seconds
 FROM b GROUP BY symbol, side, bucket
 """
 
+BOOK_RESENDS = _with(f"""
+, d AS (
+  SELECT DISTINCT ON (topic, part, off) topic, part, off, symbol, ts, uid FROM typed
+  WHERE symbol IS NOT NULL AND uid IS NOT NULL
+),
+s AS (
+  SELECT d.*, lag(uid) OVER (PARTITION BY symbol ORDER BY ts, part, off) AS prev,
+         floor(epoch_us(ts) / 60000000)::BIGINT AS m
+  FROM d
+)
+SELECT {_window('m', 1)}, symbol, COUNT(*) AS snapshots,
+       COUNT(*) FILTER (WHERE uid = prev) AS resends,
+       COUNT(*) FILTER (WHERE uid = prev) / COUNT(*) AS resend_share
+FROM s GROUP BY m, symbol
+""")
+
 REFERENCE_SQL = {
+    "book_resends": BOOK_RESENDS,
     "resting_order_survival": RESTING_ORDER_SURVIVAL,
     "update_id_regressions": UPDATE_ID_REGRESSIONS,
     "topic_scan": TOPIC_SCAN,

@@ -128,3 +128,15 @@ def test_survival_buckets_include_their_upper_bound(spark):
     got = sorted((r.bucket, r.max_seconds, r.episodes)
                  for r in sequences.survival_profile(episodes).collect())
     assert got == [(0, 0.0, 1), (1, 10.0, 1), (2, 60.0, 1), (3, 300.0, 1), (4, None, 1)]
+
+
+def test_prior_value_crosses_buckets_and_empty_gaps(spark):
+    # Made up for the test: keys with rows spread over buckets, some buckets empty.
+    rows = [(k, t, t * 10) for k in ("a", None) for t in (0, 1, 2, 7, 8, 20)]
+    df = spark.createDataFrame(rows, "k string, t int, v int")
+    out = sequences.prior_value(df, ["k"], ["t"], F.floor(F.col("t") / 3), "v", "prev")
+    got = sorted((r.k or "", r.t, r.prev) for r in out.collect())
+    ts = (0, 1, 2, 7, 8, 20)
+    want = sorted((k or "", t, None if i == 0 else ts[i - 1] * 10)
+                  for k in ("a", None) for i, t in enumerate(ts))
+    assert got == want
