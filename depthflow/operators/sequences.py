@@ -1,4 +1,5 @@
-"""Order-dependent operators: feed outages, late records, resting-order episodes.
+"""Order-dependent operators: feed outages, late records, update-id
+regressions, book resends and resting-order episodes.
 
 Each of these needs rows in order within a key (a feed, a topic
 partition, a symbol), and one such key may hold a large share of all
