@@ -27,3 +27,16 @@ def test_query_matches_reference_sql(spark, dataset, name):
     n_spark, n_sql, bad = diff(query(name)(spark, folder), con, REFERENCE_SQL[name])
     assert n_spark == n_sql
     assert not bad, bad
+
+
+@pytest.mark.parametrize("name", ["verdict_counts", "capture_archive", "depth_backfill",
+                                  "windowed_depth", "capture_latency"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root, name):
+    folder = f"{data_root}/odd"
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        n_spark, n_sql, bad = diff(query(name)(spark, folder), duck_connection(folder),
+                                   REFERENCE_SQL[name])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert n_spark == n_sql and not bad, bad
