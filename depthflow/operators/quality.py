@@ -29,10 +29,12 @@ def record_verdicts(raw: DataFrame, copies: bool = False) -> DataFrame:
 
 
 def with_verdict(df: DataFrame, text: str) -> DataFrame:
-    """Add ``verdict`` for the message in column ``text``, parsing it once.
+    """Add ``verdict`` for the message in column ``text``.
 
-    The parses the checks need are made in one projection; the verdict is
-    derived from their results in the next.
+    The checks need four readings of the text (typed fields, raw field
+    text, top-level keys, and whether it is exactly one JSON value).  Each
+    is made once, in one projection, and the verdict is derived from their
+    results in the next, so no reading is repeated per check.
     """
     t = F.col(text)
     parsed = df.select("*",
@@ -63,7 +65,7 @@ def frame_verdicts(frames: DataFrame) -> DataFrame:
 
 
 def with_frame_verdict(frames: DataFrame) -> DataFrame:
-    """Add ``verdict`` to captured frames, parsing each payload once."""
+    """Add ``verdict`` to captured frames, reading each payload as ``with_verdict`` does."""
     judged = with_verdict(frames, "payload").withColumnRenamed("verdict", "_snap_verdict")
     payload = F.col("payload")
     verdict = (F.when(F.coalesce(F.col("opcode") != "text", F.lit(True)), F.lit("not_text"))
