@@ -184,6 +184,24 @@ def spread_profile(tops: DataFrame, size: str = ONE_MINUTE,
                       "close_mid")
 
 
-__all__ = ["depth_imbalance", "spread_profile", "LARGE_ORDER_THRESHOLD", "alert_counts", "combine", "combined_sum", "depth_by_level",
+def crossed_books(tops: DataFrame, size: str = ONE_MINUTE,
+                  by: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Books whose best bid is at or above the best ask, per window and keys.
+
+    Over ``top_of_book`` rows with both best prices: ``quoted`` counts
+    them, ``crossed`` those with best_bid >= best_ask, and ``max_cross``
+    is the largest best_bid - best_ask among the crossed (null when none).
+    A crossed book is a stale or inconsistent snapshot, not a tradable price.
+    """
+    quoted = tops.where(F.col("best_bid").isNotNull() & F.col("best_ask").isNotNull())
+    cross = F.col("best_bid").cast("double") - F.col("best_ask").cast("double")
+    is_crossed = F.col("best_bid") >= F.col("best_ask")
+    out = quoted.groupBy(time_window(size), *by).agg(
+        F.count(F.lit(1)).alias("quoted"), F.count(F.when(is_crossed, 1)).alias("crossed"),
+        F.max(F.when(is_crossed, cross)).alias("max_cross"))
+    return out.select(*flat_window(), *by, "quoted", "crossed", "max_cross")
+
+
+__all__ = ["crossed_books", "depth_imbalance", "spread_profile", "LARGE_ORDER_THRESHOLD", "alert_counts", "combine", "combined_sum", "depth_by_level",
            "depth_totals", "distinct_updates", "quantity_percentiles", "side_quantities",
            "time_window", "vwap", "windowed_combined"]

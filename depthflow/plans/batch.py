@@ -213,6 +213,10 @@ def spread_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.spread_profile(top_of_book(spark, data_dir))
 
 
+def crossed_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    return agg.crossed_books(top_of_book(spark, data_dir))
+
+
 def update_id_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.update_id_regressions(keyed_snapshots(spark, data_dir), copies=True)
 

@@ -492,7 +492,21 @@ SELECT {_window('m', 1)}, symbol, COUNT(*) AS snapshots,
 FROM s GROUP BY m, symbol
 """)
 
+CROSSED_BOOKS = f"""
+WITH tops AS ({TOP_OF_BOOK}),
+t AS (
+  SELECT *, floor(epoch_us("timestamp") / 60000000)::BIGINT AS m FROM tops
+  WHERE best_bid IS NOT NULL AND best_ask IS NOT NULL
+)
+SELECT {_window('m', 1)}, symbol, COUNT(*) AS quoted,
+       COUNT(*) FILTER (WHERE best_bid >= best_ask) AS crossed,
+       MAX(CASE WHEN best_bid >= best_ask
+                THEN CAST(best_bid AS DOUBLE) - CAST(best_ask AS DOUBLE) END) AS max_cross
+FROM t GROUP BY m, symbol
+"""
+
 REFERENCE_SQL = {
+    "crossed_books": CROSSED_BOOKS,
     "book_resends": BOOK_RESENDS,
     "resting_order_survival": RESTING_ORDER_SURVIVAL,
     "update_id_regressions": UPDATE_ID_REGRESSIONS,
