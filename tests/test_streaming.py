@@ -7,7 +7,6 @@ import tempfile
 import pyarrow as pa
 import pytest
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from depthflow.sinks.documents import DocumentStore, read_documents, write_documents
 from depthflow.sources.topic import read_capture
@@ -88,8 +87,19 @@ def test_alert_and_depth_jobs_run_side_by_side(spark, data_root):
                            os.path.join(root, "ck"))
     assert len({q.id for q in queries}) == 2
     jobs.await_all(queries)
-    assert read_documents(spark, alert_store).count() > 0
-    assert read_documents(spark, window_store).where(F.col("window").isNotNull()).count() > 0
+    from depthflow.operators import alerts as alert_ops, book as book_ops
+    recs = spark.read.parquet(data)
+    want_alerts = alert_ops.large_orders(book_ops.levels(recs))
+    got_alerts = read_documents(spark, alert_store)
+    assert got_alerts.count() == want_alerts.count() > 0
+    assert got_alerts.exceptAll(want_alerts).count() == 0
+    solo_root = tempfile.mkdtemp(prefix="solo-")
+    solo = DocumentStore(path=os.path.join(solo_root, "window"))
+    jobs.await_all([jobs.run_depth(read_capture(spark, data, stream=True), solo,
+                                   os.path.join(solo_root, "ck"))])
+    got_windows = read_documents(spark, window_store)
+    assert got_windows.count() == read_documents(spark, solo).count() > 0
+    assert got_windows.exceptAll(read_documents(spark, solo)).count() == 0
 
 
 def test_throttled_totals_plus_late_drops_equal_batch_totals(spark, data_root):
