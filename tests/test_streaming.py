@@ -5,8 +5,8 @@ import os
 import tempfile
 
 import pyarrow as pa
-import pytest
 import pyarrow.parquet as pq
+import pytest
 
 from depthflow.sinks.documents import DocumentStore, read_documents, write_documents
 from depthflow.sources.topic import read_capture
