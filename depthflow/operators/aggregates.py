@@ -142,8 +142,13 @@ def quantity_percentiles(levels: DataFrame, by: Sequence[str] = ("symbol",),
 
 
 def distinct_updates(levels: DataFrame, size: str = ONE_MINUTE,
-                     by: Sequence[str] = ("symbol",), rsd: float = 0.01) -> DataFrame:
-    """Level rows and approximate distinct update ids per window and keys (HyperLogLog++)."""
+                     by: Sequence[str] = ("symbol",), rsd: float = 0.02) -> DataFrame:
+    """Level rows and approximate distinct update ids per window and keys (HyperLogLog++).
+
+    ``rsd`` 0.02 keeps 2^12 registers (about 3 KB) per group and task, a
+    quarter of 0.01's, while 5% stays 2.5 standard errors away; small
+    groups are counted almost exactly either way.
+    """
     out = levels.groupBy(time_window(size), *by).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.approx_count_distinct("lastUpdateId", rsd).alias("updates"))
