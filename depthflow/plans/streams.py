@@ -54,6 +54,7 @@ def _window_job(spark: SparkSession, aggregate: DataFrame, name: str) -> DataFra
 # -- streaming jobs ------------------------------------------------------------
 
 def large_order_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert stream over the capture; returns the alert store's documents."""
     root = work_dir(spark, "alerts")
     store = DocumentStore(path=f"{root}/bigvolume")
     _run(jobs.run_alerts(_topic_stream(spark, data_dir), store, f"{root}/checkpoint"))
@@ -61,6 +62,7 @@ def large_order_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def windowed_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute depth stream with a one-minute watermark; returns the closed windows."""
     root = work_dir(spark, "depth")
     store = DocumentStore(path=f"{root}/window")
     _run(jobs.run_depth(_topic_stream(spark, data_dir), store, f"{root}/checkpoint",
@@ -69,40 +71,47 @@ def windowed_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sliding_update_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sliding depth per update id as a stream, five-minute watermark; closed windows."""
     stream = jobs.depth_stream(_topic_stream(spark, data_dir), "2 minutes", "1 minute",
                                ["lastUpdateId"], "5 minutes")
     return _flat(_window_job(spark, stream, "sliding-update"))
 
 
 def sliding_depth_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sliding two-minute depth as a stream, five-minute watermark; closed windows."""
     stream = jobs.depth_stream(_topic_stream(spark, data_dir), "2 minutes", "1 minute",
                                (), "5 minutes")
     return _flat(_window_job(spark, stream, "sliding-depth"))
 
 
 def depth_by_symbol_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute depth per pair as a stream; closed windows."""
     stream = jobs.depth_stream(_topic_stream(spark, data_dir), by=["symbol"])
     return _flat(_window_job(spark, stream, "depth-by-symbol"))
 
 
 def vwap_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume-weighted prices per minute and pair as a stream; closed windows."""
     stream = agg.vwap(book.levels(_topic_stream(spark, data_dir)), watermark="1 minute")
     return _window_job(spark, stream, "vwap")
 
 
 def alert_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert counts per minute, pair and side as a stream; closed windows."""
     levels = book.levels(_topic_stream(spark, data_dir)).withWatermark("timestamp", "1 minute")
     stream = agg.alert_counts(alerts.symbol_alerts(levels))
     return _window_job(spark, stream, "alert-counts")
 
 
 def combined_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded bid-quantity sums per minute and pair as a stream; closed windows."""
     stream = agg.windowed_combined(book.levels(_topic_stream(spark, data_dir)),
                                    watermark="1 minute")
     return _window_job(spark, stream, "combined")
 
 
 def feed_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth frames of enabled feeds ingested as a stream; returns the raw messages."""
     symbols = configured_symbols(read_table(spark, data_dir, "feeds"), "depth")
     frames = read_table(spark, data_dir, "feed_frames", stream=True)
     root = work_dir(spark, "feed-ingest")
@@ -112,6 +121,7 @@ def feed_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_relay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relay stream of captured text frames to a topic; returns the records written."""
     root = work_dir(spark, "relay")
     sink = TopicSink(topic="book-depth", path=f"{root}/topic")
     frames = read_table(spark, data_dir, "feed_frames", stream=True)
@@ -155,6 +165,7 @@ def _restart(spark: SparkSession, make_stream, root: str, at_batch: int = 1) ->
 
 
 def alerts_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert stream stopped after a committed batch and restarted; the final store."""
     root = work_dir(spark, "alerts-restart")
     spool = _spool(spark, data_dir, root, THROTTLE_RECORDS)
     return _restart(spark, lambda: alerts.large_orders(book.levels(spool_stream(spark, spool))),
@@ -169,6 +180,7 @@ def depth_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relay_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relay stream stopped after a committed batch and restarted; the records written."""
     root = work_dir(spark, "relay-restart")
     spool = spool_frames(read_table(spark, data_dir, "feed_frames"), f"{root}/spool",
                          THROTTLE_RECORDS // 10)
@@ -178,6 +190,7 @@ def relay_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def throttled_alerts(spark: SparkSession, data_dir: str,
                      per_batch: int = THROTTLE_RECORDS) -> DataFrame:
+    """Alert stream replayed at most ``per_batch`` records per micro-batch."""
     root = work_dir(spark, "throttled-alerts")
     spool = _spool(spark, data_dir, root, per_batch)
     store = DocumentStore(path=f"{root}/bigvolume")
@@ -187,6 +200,7 @@ def throttled_alerts(spark: SparkSession, data_dir: str,
 
 def throttled_depth(spark: SparkSession, data_dir: str,
                     per_batch: int = THROTTLE_RECORDS) -> DataFrame:
+    """Windowed-depth stream replayed at most ``per_batch`` records per micro-batch."""
     root = work_dir(spark, "throttled-depth")
     spool = _spool(spark, data_dir, root, per_batch)
     store = DocumentStore(path=f"{root}/window")
