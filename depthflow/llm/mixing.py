@@ -77,8 +77,8 @@ def mix_plan(documents: DataFrame, weights: tuple[float, ...], max_repeats: int
             .select("size", "_turn", F.explode(F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), finish))
                     .alias("_finish")))
     merged = add_total_before(sent, F.col("size"), ["_finish", "_turn"], "_ahead")
-    budget = queue.agg(F.sum("size").alias("_budget"))
-    last = (merged.join(F.broadcast(budget), F.col("_ahead") + F.col("size") <= F.col("_budget"))
+    budget = queue.agg(F.sum("size")).first()[0] or 0
+    last = (merged.where(F.col("_ahead") + F.col("size") <= budget)
             .agg(F.max("_finish")).first()[0])
     times = F.aggregate(F.sequence(F.lit(0), F.lit(max_repeats - 1)), F.lit(0),
                         lambda n, again: n + (finish(again) <= F.lit(last)).cast("int"))

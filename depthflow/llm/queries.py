@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depthflow.llm import mixing, packing
+from depthflow.llm import mixing, packing, passages, wavelet
 from depthflow.llm.tokens import tokenizer_path
 
 
@@ -27,3 +27,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document piece in training sequences of 2,048 tokens."""
     return packing.pack(packing.token_pieces(documents(spark, data_dir), tokenizer_path(), end_id=0))
+
+
+def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents into wavelet-matrix shards and read every document's ids back."""
+    return wavelet.shard_round_trip(documents(spark, data_dir), tokenizer_path(), end_id=1)
+
+
+def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words each document keeps when passages of 50 words stay only in their first document."""
+    summary, changed = passages.shared_passages(documents(spark, data_dir), length=50)
+    changed = (changed.select("doc_id", "digest", "n_removed", F.sha2("text", 256).alias("_kept"))
+               .dropDuplicates(["doc_id", "digest"]))
+    copied = F.col("copy_of").isNotNull() & (F.col("n_words") >= 50)
+    return (summary.join(changed, ["doc_id", "digest"], "left")
+            .select("doc_id", "n_words",
+                    F.when(copied, F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0)))
+                    .alias("n_removed"),
+                    F.when(copied, F.sha2(F.lit(""), 256))
+                    .otherwise(F.coalesce("_kept", F.lower(F.hex("digest")))).alias("kept_sha256")))
