@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depthflow.llm import mixing, packing, passages, wavelet
+from depthflow.llm import mixing, packing, passages, shingles, wavelet
 from depthflow.llm.tokens import tokenizer_path
 
 
@@ -46,3 +46,9 @@ def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
                     .alias("n_removed"),
                     F.when(copied, F.sha2(F.lit(""), 256))
                     .otherwise(F.coalesce("_kept", F.lower(F.hex("digest")))).alias("kept_sha256")))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of near-duplicates and number of links of every document."""
+    return (shingles.near_duplicates(documents(spark, data_dir))
+            .withColumn("kept", F.col("doc_id") == F.col("class_id")))
