@@ -98,9 +98,13 @@ def _windows(candidates: DataFrame, length: int) -> DataFrame:
 
 
 def _repeated(rows: DataFrame, key: str) -> DataFrame:
-    """``key`` values that occur in two documents, with the first of them."""
+    """``key`` values that occur in two documents, with the first of them.
+
+    The hint gives the result an exchange of its own, so that Spark can split
+    the rows of a very common key when they are joined with it.
+    """
     return (rows.groupBy(key).agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-            .where("first_doc < last_doc").select(key, "first_doc"))
+            .where("first_doc < last_doc").select(key, "first_doc").hint("rebalance"))
 
 
 def _strip(flagged: DataFrame, length: int) -> DataFrame:
