@@ -153,7 +153,7 @@ def shared_passages(documents: DataFrame, length: int = 50) -> tuple[DataFrame,
     profiles = saved(_profile(documents, length), "profiles")
     firsts = (profiles.where("doc_id IS NOT NULL").groupBy("digest")
               .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")))
-    copies = firsts.where("first_doc < last_doc").select("digest", "first_doc")
+    copies = firsts.where("first_doc < last_doc").select("digest", "first_doc").hint("rebalance")
     summary = (profiles.select("doc_id", "n_words", "digest").join(copies, "digest", "left")
                .select("doc_id", "n_words", "digest",
                        F.when(F.col("first_doc") < F.col("doc_id"), F.col("first_doc")).alias("copy_of")))

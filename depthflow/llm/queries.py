@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depthflow.llm import mixing, packing, passages, shingles, wavelet
+from depthflow.llm import mixing, neighbours, packing, passages, pivots, shingles, wavelet
 from depthflow.llm.tokens import tokenizer_path
 
 
@@ -17,6 +17,10 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words taken from each document when sources weigh 5, 2 and 1 in turn."""
     plan = mixing.mix_plan(documents(spark, data_dir), weights=(5.0, 2.0, 1.0), max_repeats=3)
@@ -52,3 +56,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of near-duplicates and number of links of every document."""
     return (shingles.near_duplicates(documents(spark, data_dir))
             .withColumn("kept", F.col("doc_id") == F.col("class_id")))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of vectors with the same label and a cosine of 0.93 or more."""
+    return pivots.near_duplicate_vectors(embeddings(spark, data_dir), threshold=0.93)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every row whose vec_id is divisible by 50."""
+    return neighbours.nearest(embeddings(spark, data_dir), F.col("vec_id") % 50 == 0, k=5)
