@@ -6,10 +6,12 @@ Each function takes the session and a folder with ``documents.parquet`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depthflow.llm import mixing, neighbours, packing, passages, pivots, shingles, wavelet
+from depthflow.llm import (
+    languages, mixing, neighbours, packing, passages, pivots, pseudonyms, shingles, toxicity, wavelet,
+)
 from depthflow.llm.tokens import tokenizer_path
 
 
@@ -21,6 +23,16 @@ def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/embeddings.parquet")
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret behind pseudonyms: set depthflow.pseudonym.key to one of your own to keep them private."""
+    return spark.conf.get("depthflow.pseudonym.key", "depthflow")
+
+
+def fold(parts: int) -> Column:
+    """Part of the documents a row belongs to, by the CRC-32 of its doc_id as text."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts, F.lit(0))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words taken from each document when sources weigh 5, 2 and 1 in turn."""
     plan = mixing.mix_plan(documents(spark, data_dir), weights=(5.0, 2.0, 1.0), max_repeats=3)
@@ -66,3 +78,27 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every row whose vec_id is divisible by 50."""
     return neighbours.nearest(embeddings(spark, data_dir), F.col("vec_id") % 50 == 0, k=5)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of four fifths of them."""
+    texts = documents(spark, data_dir).select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
+    model = toxicity.train(texts.join(labels.where((fold(5) != 0) & F.col("toxic").isNotNull()), "doc_id"))
+    return (toxicity.score(texts, model)
+            .select("doc_id", (fold(5) == 0).alias("held_out"), "score",
+                    (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them."""
+    docs = documents(spark, data_dir)
+    model = languages.train(docs.where(fold(3) != 1))
+    return (languages.predict(docs.select("doc_id", "text"), model)
+            .select("doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", "score"))
+
+
+def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with personal data replaced by pseudonyms of the same format."""
+    return (pseudonyms.pseudonymise(documents(spark, data_dir), key=pseudonym_key(spark))
+            .select("doc_id", "text", "n_replaced"))
