@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depthflow.llm import languages, mixing, packing, pseudonyms, queries, shingles
-from depthflow.llm.storage import saved
+from depthflow.llm.storage import free_name, saved
 from depthflow.llm.tokens import tokenizer_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in which no language can be made out: null texts and texts without a letter."""
     model = languages.train(docs)
-    labelled = languages.predict(docs.select(*[F.col(c) for c in docs.columns]), model)
-    return labelled.where(F.col("lang_pred") != languages.UNDETERMINED).select(*docs.columns)
+    language = free_name(docs, "language")
+    labelled = languages.predict(docs, model, language, free_name(docs, "probability"))
+    return labelled.where(F.col(language) != languages.UNDETERMINED).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,7 +32,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms of the same format."""
-    return pseudonyms.pseudonymise(docs, key=queries.pseudonym_key(spark)).select(*docs.columns)
+    return pseudonyms.pseudonymise(
+        docs, queries.pseudonym_key(spark), free_name(docs, "count")).select(*docs.columns)
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -158,11 +158,16 @@ def train(labelled: DataFrame, per_language: int = 400) -> LanguageModel:
     return model
 
 
-def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """All columns of ``documents`` (which has text), lang_pred and score, the probability of that language.
+def predict(documents: DataFrame, model: LanguageModel, language: str = "lang_pred",
+            score: str = "score") -> DataFrame:
+    """Add the likeliest language of ``text`` and its probability, under the two names given.
 
-    Texts that are null or hold no letter are ``und`` with score 0.
+    Columns of ``documents`` that have these names are replaced.  Texts
+    that are null or hold no letter are ``und`` with score 0.
     """
+    documents = documents.drop(language, score)
+    place = documents.columns.index("text")
+
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             languages, scores = [], []
@@ -177,9 +182,7 @@ def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
                     scores.append(float(likely.max()))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(languages, pa.string()),
                                               pa.array(scores, pa.float64())],
-                                             [*batch.schema.names, "lang_pred", "score"])
+                                             [*batch.schema.names, language, score])
 
-    documents = documents.drop("lang_pred", "score")
-    place = documents.columns.index("text")
-    schema = StructType([*documents.schema]).add("lang_pred", "string").add("score", "double")
+    schema = StructType([*documents.schema]).add(language, "string").add(score, "double")
     return documents.mapInArrow(label, schema)

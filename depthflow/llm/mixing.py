@@ -92,6 +92,7 @@ def mix(documents: DataFrame, weights: tuple[float, ...], max_repeats: int = 3,
     plan = (mix_plan(documents, weights, max_repeats, seed).where("times > 0")
             .select(F.col("doc_id").alias("_doc"), F.col("source").alias("_source"),
                     F.sequence(F.lit(1), "times").alias("_times")))
-    return (documents.join(plan, F.col("doc_id").eqNullSafe(F.col("_doc"))
-                           & F.col("source").eqNullSafe(F.col("_source")))
-            .withColumn("_time", F.explode("_times")).select(*documents.columns))
+    rows = documents.select("doc_id", "source", F.struct(*documents.columns).alias("row"))
+    return (rows.join(plan, F.col("doc_id").eqNullSafe(F.col("_doc"))
+                      & F.col("source").eqNullSafe(F.col("_source")))
+            .select("row", F.explode("_times")).select("row.*"))

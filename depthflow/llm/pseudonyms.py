@@ -15,10 +15,13 @@ Only DataFrame functions are used.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from depthflow.llm.storage import free_name
+
 ROUNDS = 8
 
 # What is looked for; the first kind that matches at a place wins.
@@ -41,6 +44,11 @@ FIRST_DAY = dt.date(1900, 1, 1)
 DAY_SIDES = (270, 271)
 
 
+def with_value(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body refers to it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def keyed_number(key: str, *parts: Column) -> Column:
     """A number below 16**15 that only holders of the key can compute."""
     return F.conv(F.substring(F.sha2(F.concat_ws("|", F.lit(key), *[p.cast("string") for p in parts]), 256),
@@ -60,45 +68,47 @@ def feistel(left: Column, right: Column, left_size: Column, right_size: Column,
 
 def permuted_digits(digits: Column, key: str, kind: str) -> Column:
     """Another string of as many digits (2 to 36), one for one."""
-    length = F.length(digits)
-    half = F.floor(length / 2).cast("int")
-    size = lambda n: F.pow(F.lit(10.0), n).cast("long")
-    out = feistel(F.substring(digits, F.lit(1), half), F.substring(digits, half + 1, length),
-                  size(half), size(length - half), key, F.concat(F.lit(kind), length))
-    # The struct is computed once for both halves.
-    return F.element_at(F.transform(F.array(out), lambda x: F.concat(
-        F.lpad(x["left"].cast("string"), half, "0"),
-        F.lpad(x["right"].cast("string"), length - half, "0"))), 1)
+    def permute(digits: Column) -> Column:
+        length = F.length(digits)
+        half = F.floor(length / 2).cast("int")
+        size = lambda n: F.pow(F.lit(10.0), n).cast("long")
+        out = feistel(F.substring(digits, F.lit(1), half), F.substring(digits, half + 1, length),
+                      size(half), size(length - half), key, F.concat(F.lit(kind), length))
+        return with_value(out, lambda x: F.concat(F.lpad(x["left"].cast("string"), half, "0"),
+                                                  F.lpad(x["right"].cast("string"), length - half, "0")))
+
+    return with_value(digits, permute)
 
 
 def check_digit(payload: Column) -> Column:
     """The digit that completes a payload under the Luhn rule."""
-    total = F.aggregate(
-        F.sequence(F.lit(1), F.length(payload)), F.lit(0),
-        lambda total, i: total + F.element_at(
-            F.array(*[F.when(i % 2 == 1, F.lit(d * 2 // 10 + d * 2 % 10)).otherwise(F.lit(d)) for d in range(10)]),
-            F.substring(payload, F.length(payload) - i + 1, F.lit(1)).cast("int") + 1))
-    return (10 - total % 10) % 10
+    # From the right, every other digit is doubled and the digits of the result are added.
+    digits = F.split(F.reverse(payload), "")
+    added = F.transform(digits, lambda d, i: F.when(i % 2 == 0, d.cast("int") * 2 - 9 * (d.cast("int") > 4).cast("int"))
+                        .otherwise(d.cast("int")))
+    return (10 - F.aggregate(added, F.lit(0), lambda total, d: total + d) % 10) % 10
 
 
 def in_shape(shape: Column, digits: Column) -> Column:
     """Put digits in place of those of ``shape``, keeping its other characters."""
-    filled = F.aggregate(
+    place = lambda digits: F.aggregate(
         F.split(shape, ""), F.struct(F.lit("").alias("text"), F.lit(0).alias("used")),
         lambda state, c: F.when(c.rlike(r"^\d$"), F.struct(
             F.concat(state["text"], F.substring(digits, state["used"] + 1, F.lit(1))).alias("text"),
             (state["used"] + 1).alias("used")))
-        .otherwise(F.struct(F.concat(state["text"], c).alias("text"), state["used"].alias("used"))))
-    return filled["text"]
+        .otherwise(F.struct(F.concat(state["text"], c).alias("text"), state["used"].alias("used"))))["text"]
+    return with_value(digits, place)
 
 
 def _card(found: Column, key: str) -> Column:
-    digits = F.regexp_replace(found, r"\D", "")
-    payload = F.substring(digits, F.lit(1), F.length(digits) - 1)
-    new = permuted_digits(payload, key, "card")
-    # How far the last digit is from the right one stays the same.
-    last = (F.right(digits, F.lit(1)).cast("int") - check_digit(payload) + 10 + check_digit(new)) % 10
-    return in_shape(found, F.concat(new, last.cast("string")))
+    def renew(digits: Column) -> Column:
+        payload = F.substring(digits, F.lit(1), F.length(digits) - 1)
+        # How far the last digit is from the right one stays the same.
+        off = F.right(digits, F.lit(1)).cast("int") - check_digit(payload) + 10
+        return with_value(permuted_digits(payload, key, "card"), lambda new: F.concat(
+            new, ((off + check_digit(new)) % 10).cast("string")))
+
+    return in_shape(found, with_value(F.regexp_replace(found, r"\D", ""), renew))
 
 
 def _phone(found: Column, key: str) -> Column:
@@ -111,8 +121,8 @@ def _address(found: Column, key: str) -> Column:
     part = lambda i: F.element_at(F.split(found, r"\."), i).cast("long")
     out = feistel(part(1) * 256 + part(2), part(3) * 256 + part(4), F.lit(65536), F.lit(65536), key,
                   F.lit("address"))
-    return F.element_at(F.transform(F.array(out), lambda x: F.concat_ws(
-        ".", F.floor(x["left"] / 256), x["left"] % 256, F.floor(x["right"] / 256), x["right"] % 256)), 1)
+    return with_value(out, lambda x: F.concat_ws(
+        ".", F.floor(x["left"] / 256), x["left"] % 256, F.floor(x["right"] / 256), x["right"] % 256))
 
 
 def _date(found: Column, form: str, key: str) -> Column:
@@ -120,7 +130,7 @@ def _date(found: Column, form: str, key: str) -> Column:
     day = F.datediff(F.try_to_timestamp(found, F.lit(form)).cast("date"), F.lit(FIRST_DAY))
     a, b = DAY_SIDES
     out = feistel(F.floor(day / b), day % b, F.lit(a), F.lit(b), key, F.lit("date"))
-    new = F.date_add(F.lit(FIRST_DAY), (out["left"] * b + out["right"]).cast("int"))
+    new = with_value(out, lambda x: F.date_add(F.lit(FIRST_DAY), (x["left"] * b + x["right"]).cast("int")))
     return F.when(day.isNull(), found).otherwise(F.date_format(new, form))
 
 
@@ -149,17 +159,19 @@ def pseudonym(found: Column, key: str) -> Column:
             .otherwise(_card(found, key)))
 
 
-def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
-    """Replace personal data in ``text``; adds n_replaced, the number of values found.
+def pseudonymise(documents: DataFrame, key: str, count: str = "n_replaced") -> DataFrame:
+    """Replace personal data in ``text``; adds the number of values found, under the name ``count``.
 
-    All other columns stay as they are.  A null text stays null with 0
-    values, and a text without personal data is not changed at all.
+    All other columns stay as they are, except one that is called ``count``.
+    A null text stays null with 0 values, and a text without personal data is
+    not changed at all.
     """
-    found = F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
-    new = F.concat(F.transform("_found", lambda x: pseudonym(x, key)), F.array(F.lit("")))
+    documents = documents.drop(count)
+    found = free_name(documents, "found")
+    matches = F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
+    new = F.concat(F.transform(found, lambda x: pseudonym(x, key)), F.array(F.lit("")))
     pieces = F.zip_with(F.split("text", ANY), new, lambda text, value: F.concat(text, value))
-    columns = [c for c in documents.columns if c != "n_replaced"]
-    return (documents.withColumn("_found", found)
-            .withColumn("text", F.when(F.size("_found") > 0, F.array_join(pieces, "")).otherwise(F.col("text")))
-            .withColumn("n_replaced", F.when(F.col("_found").isNull(), 0).otherwise(F.size("_found")))
-            .select(*columns, "n_replaced"))
+    return (documents.withColumn(found, matches)
+            .withColumn("text", F.when(F.size(found) > 0, F.array_join(pieces, "")).otherwise(F.col("text")))
+            .withColumn(count, F.when(F.col(found).isNull(), 0).otherwise(F.size(found)))
+            .drop(found))

@@ -1,4 +1,4 @@
-"""Intermediate tables that several steps of an operator read."""
+"""Intermediate tables that several steps of an operator read, and column names for them."""
 
 from __future__ import annotations
 
@@ -7,6 +7,14 @@ from pyspark.sql import DataFrame
 from depthflow.session import work_dir
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the session's shared checkpoint folder and continue from the written copy."""
     path = work_dir(df.sparkSession, name)
