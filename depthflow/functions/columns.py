@@ -21,9 +21,12 @@ def col_of(c: Column | str) -> Column:
 def to_float32(text: Column | str) -> Column:
     """Text to the nearest 32-bit float; white space, exponents and NaN accepted.
 
-    Anything that is not a number gives null instead of an error.
+    Anything that is not a number gives null instead of an error.  So do the
+    type suffixes and hexadecimal forms of Java numbers, as in ``7d``, which
+    a cast alone would accept.
     """
-    return col_of(text).try_cast("float")
+    text = col_of(text)
+    return F.when(~text.rlike("[dDfFxX]"), text.try_cast("float"))
 
 
 def element(arr: Column | str, index: int) -> Column:

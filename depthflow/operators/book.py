@@ -11,10 +11,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from depthflow.functions.columns import element, symbol_from_key, to_float32
 from depthflow.schemas import RECORD_KEY, SNAPSHOT
 
+# One message between a marker before and after it.
+FRAMED = StructType().add("message", ArrayType(SNAPSHOT)).add("end", "integer")
+
 
 def decode(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Topic records to raw messages: payload text, record time, pair symbol.
@@ -34,19 +38,24 @@ def snapshots(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Raw message text to typed snapshots with a fixed schema.
 
     Field names match with case.  A field that is absent, null or of
-    another type is null; text that does not parse nulls all three fields.
+    another type is null.  Text that is not exactly one complete JSON object,
+    with nothing before or after it, nulls all three fields: the message is
+    parsed as the only element of an array that a closing field follows, so
+    anything cut off or left over shows.
 
     The JSON is parsed exactly once per record: the parsed struct comes out
     of a one-element generator, and the optimizer cannot push a later
     filter on its fields below a generator, where it would re-parse the
     text once per reference.
     """
+    framed = F.concat(F.lit('{"message":['), F.col("value"), F.lit('],"end":1}'))
     parsed = raw.select("timestamp", "symbol", "partition", "offset", *keep,
-                        F.explode(F.array(F.from_json("value", SNAPSHOT))).alias("_snap"))
+                        F.explode(F.array(F.from_json(framed, FRAMED, {"allowSingleQuotes": "false"})))
+                        .alias("_frame"))
+    whole = (F.col("_frame.end") == 1) & (F.size("_frame.message") == 1)
+    field = lambda name: F.when(whole, F.get("_frame.message", F.lit(0))[name]).alias(name)
     return parsed.select("timestamp", "symbol", "partition", "offset", *keep,
-                         F.col("_snap.lastUpdateId").alias("lastUpdateId"),
-                         F.col("_snap.bids").alias("bids"),
-                         F.col("_snap.asks").alias("asks"))
+                         field("lastUpdateId"), field("bids"), field("asks"))
 
 
 def level_pairs(snaps: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -7,17 +7,11 @@ from pyspark.sql import functions as F
 
 from depthflow.functions.columns import to_float32, utc_hour
 from depthflow.operators.book import drop_copies
-from depthflow.schemas import SNAPSHOT, SNAPSHOT_TEXT
+from depthflow.schemas import SNAPSHOT, SNAPSHOT_SIDES
 
 SNAPSHOT_FIELDS = ("lastUpdateId", "bids", "asks")
 
 
-def _side_is_array(typed: Column, raw: Column) -> Column:
-    # A side parsed as array of arrays is an array; one that failed the typed
-    # parse still is when its raw JSON text opens a bracket (odd entries).
-    return typed.isNotNull() | F.coalesce(F.ltrim(raw).startswith("["), F.lit(False))
-
-
 def record_verdicts(raw: DataFrame, copies: bool = False) -> DataFrame:
     """Verdict per decoded record (value text, topic position, symbol, time).
 
@@ -31,26 +25,30 @@ def record_verdicts(raw: DataFrame, copies: bool = False) -> DataFrame:
 def with_verdict(df: DataFrame, text: str) -> DataFrame:
     """Add ``verdict`` for the message in column ``text``.
 
-    The checks need four readings of the text (typed fields, raw field
-    text, top-level keys, and whether it is exactly one JSON value).  Each
+    The checks need several readings of the text (typed fields, sides of any
+    entries, top-level keys, and whether it is exactly one JSON value).  Each
     is made once, in one projection, and the verdict is derived from their
     results in the next, so no reading is repeated per check.
     """
     t = F.col(text)
     parsed = df.select("*",
                        F.from_json(t, SNAPSHOT).alias("_typed"),
-                       F.from_json(t, SNAPSHOT_TEXT).alias("_raw"),
+                       F.from_json(t, SNAPSHOT_SIDES).alias("_sides"),
                        F.json_object_keys(t).alias("_keys"),
-                       F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))).alias("_wrapped"))
-    return parsed.withColumn("verdict", _verdict_of(t)).drop("_typed", "_raw", "_keys", "_wrapped")
+                       F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))).alias("_wrapped"),
+                       # Strict quotes, and nothing left over before the closing field.
+                       F.from_json(F.concat(F.lit('{"message":['), t, F.lit('],"end":1}')), "end int",
+                                   {"allowSingleQuotes": "false"})["end"].alias("_end"))
+    return parsed.withColumn("verdict", _verdict_of(t)).drop("_typed", "_sides", "_keys", "_wrapped",
+                                                               "_end")
 
 
 def _verdict_of(t: Column) -> Column:
-    typed, raw = F.col("_typed"), F.col("_raw")
-    is_object = F.coalesce(F.col("_keys").isNotNull() & (F.col("_wrapped") == 1), F.lit(False))
+    typed = F.col("_typed")
+    is_object = F.coalesce(F.col("_keys").isNotNull() & (F.col("_wrapped") == 1)
+                           & (F.col("_end") == 1), F.lit(False))
     has_field = F.arrays_overlap("_keys", F.array(*[F.lit(k) for k in SNAPSHOT_FIELDS]))
-    sides = (_side_is_array(typed["bids"], raw["bids"])
-             & _side_is_array(typed["asks"], raw["asks"]))
+    sides = F.col("_sides.bids").isNotNull() & F.col("_sides.asks").isNotNull()
     return (F.when(t.isNull(), F.lit("null_value"))
             .when(~is_object, F.lit("not_json"))
             .when(~F.coalesce(has_field, F.lit(False)), F.lit("not_snapshot"))

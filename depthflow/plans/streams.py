@@ -23,7 +23,7 @@ from depthflow.sinks.documents import (
     DocumentStore, TopicSink, read_documents, read_upserted, upsert_documents, upsert_stream,
     write_documents,
 )
-from depthflow.sources.feeds import configured_symbols, read_feed
+from depthflow.sources.feeds import read_feed
 from depthflow.sources.topic import read_table, spool_capture, spool_frames
 from depthflow.streaming import jobs
 from depthflow.streaming.batches import BatchFolder, await_planned, start_batches, stop_before
@@ -112,11 +112,11 @@ def combined_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth frames of enabled feeds ingested as a stream; returns the raw messages."""
-    symbols = configured_symbols(read_table(spark, data_dir, "feeds"), "depth")
+    feeds = read_table(spark, data_dir, "feeds")
     frames = read_table(spark, data_dir, "feed_frames", stream=True)
     root = work_dir(spark, "feed-ingest")
     store = DocumentStore(path=f"{root}/raw")
-    _run(write_documents(read_feed(frames, "depth", symbols), store, f"{root}/checkpoint"))
+    _run(write_documents(read_feed(frames, "depth", feeds=feeds), store, f"{root}/checkpoint"))
     return read_documents(spark, store)
 
 

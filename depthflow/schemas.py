@@ -9,11 +9,10 @@ SNAPSHOT = T.StructType([
     T.StructField("asks", T.ArrayType(T.ArrayType(T.StringType()))),
 ])
 
-# The same three fields kept as raw JSON text, used to tell an array from other values.
-SNAPSHOT_TEXT = T.StructType([
-    T.StructField("lastUpdateId", T.StringType()),
-    T.StructField("bids", T.StringType()),
-    T.StructField("asks", T.StringType()),
+# The same fields with sides of any entries, used to tell an array from other values.
+SNAPSHOT_SIDES = T.StructType([
+    T.StructField("bids", T.ArrayType(T.StringType())),
+    T.StructField("asks", T.ArrayType(T.StringType())),
 ])
 
 HEADERS = T.ArrayType(T.StructType([

@@ -9,23 +9,6 @@ from pyspark.sql import functions as F
 
 RAW_FEED_COLUMNS = ["frame_id", "symbol", "channel", "value", "timestamp"]
 
-# Above this many configured symbols the selection is a semi-join instead of
-# a literal IN list pushed into the scan.
-MAX_LITERAL_SYMBOLS = 10_000
-
-
-def configured_symbols(feeds: DataFrame, channel: str) -> list[str] | None:
-    """Symbols of the enabled feeds of a channel, or None when there are too many.
-
-    The feed catalogue is configuration, one row per subscribed stream, so
-    it is read once on the driver; the row cap is checked rather than assumed.
-    """
-    rows = (feeds.where((F.col("channel") == channel) & F.col("enabled"))
-            .select("symbol").distinct().limit(MAX_LITERAL_SYMBOLS + 1).collect())
-    if len(rows) > MAX_LITERAL_SYMBOLS:
-        return None
-    return sorted(r.symbol for r in rows if r.symbol is not None)
-
 
 def read_feed(frames: DataFrame, channel: str = "depth",
               symbols: Iterable[str] | None = None,
@@ -42,12 +25,9 @@ def read_feed(frames: DataFrame, channel: str = "depth",
     if symbols is None:
         if feeds is None:
             raise ValueError("give either symbols or the feeds catalogue")
-        symbols = configured_symbols(feeds, channel)
-        if symbols is None:
-            wanted = (feeds.where((F.col("channel") == channel) & F.col("enabled"))
-                      .select("symbol").distinct())
-            selected = selected.join(wanted, "symbol", "left_semi")
-    if symbols is not None:
+        wanted = feeds.where((F.col("channel") == channel) & F.col("enabled")).select("symbol").distinct()
+        selected = selected.join(wanted, "symbol", "left_semi")
+    else:
         selected = selected.where(F.col("symbol").isin(list(symbols)))
     return selected.select(
         "frame_id", "symbol", "channel",

@@ -14,7 +14,7 @@ def topic_options(servers: str, topic: str, starting: str = "earliest",
                   options: dict[str, str] | None = None) -> dict[str, str]:
     """Options of the topic source for one subscription, headers included."""
     opts = {"kafka.bootstrap.servers": servers, "subscribe": topic,
-            "startingOffsets": starting, "includeHeaders": "true", "failOnDataLoss": "false"}
+            "startingOffsets": starting, "includeHeaders": "true"}
     if max_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_per_trigger)
     if min_partitions:
@@ -49,35 +49,15 @@ def _split_path(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return path, None
 
 
-def spread(df: DataFrame, min_partitions: int | None) -> DataFrame:
-    """Round-robin a batch scan that came back in fewer tasks than asked for.
-
-    Large captures already split into many file tasks and pass through
-    unchanged; a small capture stored in one row group would otherwise
-    parse and flatten deep books in a single task.
-    """
-    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
-        return df.repartition(min_partitions)
-    return df
-
-
-def default_parallelism(spark: SparkSession) -> int:
-    # Twice the task slots: deep books make parse work uneven between records.
-    return 2 * spark.sparkContext.defaultParallelism
-
-
 def read_capture(spark: SparkSession, path: str, stream: bool = False,
-                 max_files_per_trigger: int | None = None,
-                 min_partitions: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Captured topic records stored as Parquet, as a batch table or a stream.
 
     The layout is that of the topic source with headers.  A stream reads
     every file already present first (the backlog), then new files.
     """
     if not stream:
-        df = spark.read.parquet(path)
-        return spread(df, min_partitions if min_partitions is not None
-                      else default_parallelism(spark))
+        return spark.read.parquet(path)
     folder, name = _split_path(spark, path)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).format("parquet")
@@ -92,8 +72,7 @@ def read_table(spark: SparkSession, folder: str, name: str, stream: bool = False
                max_files_per_trigger: int | None = None) -> DataFrame:
     """One Parquet table ``name`` of a data folder, batch or stream."""
     return read_capture(spark, f"{folder}/{name}.parquet", stream=stream,
-                        max_files_per_trigger=max_files_per_trigger,
-                        min_partitions=1 if name != "topic_log" else None)
+                        max_files_per_trigger=max_files_per_trigger)
 
 
 def _write_in_order(ordered: DataFrame, path: str, records_per_file: int) -> str:
@@ -156,4 +135,4 @@ def read_archive(spark: SparkSession, path: str, symbols=None, start=None, end=N
 
 
 __all__ = ["read_archive", "read_topic", "topic_options", "read_capture", "read_table", "spool_capture",
-           "spool_frames", "spread", "ARCHIVE_SCHEMA", "TOPIC_RECORD"]
+           "spool_frames", "ARCHIVE_SCHEMA", "TOPIC_RECORD"]

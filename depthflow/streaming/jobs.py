@@ -114,8 +114,13 @@ def run_all(source: DataFrame, alert_store: DocumentStore, window_store: Documen
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for every query to end, raising the first failure."""
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise RuntimeError(f"stream {q.id} failed: {q.exception()}")
+    """Wait until every query has ended, raising the first failure as soon as it happens."""
+    running = list(queries)
+    while running:
+        for q in running:
+            if q.exception() is not None:
+                raise RuntimeError(f"stream {q.id} failed: {q.exception()}")
+        running = [q for q in running if q.isActive]
+        if running:
+            # Raises the query's own failure; returns after a second otherwise.
+            running[0].awaitTermination(1)

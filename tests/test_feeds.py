@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from depthflow.plans import batch, streams
+from depthflow.sources.feeds import read_feed
 
 
 def test_default_symbols_leave_out_disabled_feeds(spark, data_root):
@@ -41,15 +42,12 @@ def test_relay_stream_and_restart_write_every_text_frame(spark, data_root):
         assert got.exceptAll(want).count() == 0
 
 
-def test_large_catalogues_select_by_semi_join(spark, data_root, monkeypatch):
-    from depthflow.sources import feeds as feed_source
-
+def test_catalogue_selects_like_a_list_of_symbols(spark, data_root):
     folder = f"{data_root}/sf0.01"
     frames = spark.read.parquet(f"{folder}/feed_frames.parquet")
     catalogue = spark.read.parquet(f"{folder}/feeds.parquet")
-    literal = feed_source.read_feed(frames, "depth", feeds=catalogue)
-    monkeypatch.setattr(feed_source, "MAX_LITERAL_SYMBOLS", 1)
-    assert feed_source.configured_symbols(catalogue, "depth") is None
-    joined = feed_source.read_feed(frames, "depth", feeds=catalogue)
-    assert joined.count() == literal.count() > 0
-    assert joined.exceptAll(literal).count() == 0
+    enabled = [r.symbol for r in catalogue.where("channel = 'depth' AND enabled").collect()]
+    listed = read_feed(frames, "depth", enabled)
+    joined = read_feed(frames, "depth", feeds=catalogue)
+    assert joined.count() == listed.count() > 0
+    assert joined.exceptAll(listed).count() == 0

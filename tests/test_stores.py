@@ -120,4 +120,4 @@ def test_topic_subscription_options():
     opts = topic_options("broker.example:9092", "book-depth", max_per_trigger=1000)
     assert opts == {"kafka.bootstrap.servers": "broker.example:9092", "subscribe": "book-depth",
                     "startingOffsets": "earliest", "includeHeaders": "true",
-                    "failOnDataLoss": "false", "maxOffsetsPerTrigger": "1000"}
+                    "maxOffsetsPerTrigger": "1000"}

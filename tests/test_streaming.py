@@ -146,17 +146,17 @@ def test_intake_cap_bounds_every_micro_batch(spark, data_root):
 def test_feed_ingest_stream_survives_a_restart(spark, data_root):
     from depthflow.plans import batch
     from depthflow.plans.streams import spool_stream
-    from depthflow.sources.feeds import configured_symbols, read_feed
+    from depthflow.sources.feeds import read_feed
     from depthflow.sources.topic import spool_frames
 
     folder = f"{data_root}/sf0.001"
     frames = spark.read.parquet(f"{folder}/feed_frames.parquet")
-    symbols = configured_symbols(spark.read.parquet(f"{folder}/feeds.parquet"), "depth")
+    feeds = spark.read.parquet(f"{folder}/feeds.parquet")
     root = tempfile.mkdtemp(prefix="ingest-")
     spool = spool_frames(frames, os.path.join(root, "spool"), 10)
     store, ck = BatchFolder(os.path.join(root, "store")), os.path.join(root, "ck")
     for sink in (stop_before(store, 2), store):
-        await_planned(start_batches(read_feed(spool_stream(spark, spool), "depth", symbols),
+        await_planned(start_batches(read_feed(spool_stream(spark, spool), "depth", feeds=feeds),
                                     sink, ck))
     got = store.read(spark)
     want = batch.feed_ingest(spark, folder)
