@@ -84,7 +84,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of four fifths of them."""
     texts = documents(spark, data_dir).select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.train(texts.join(labels.where((fold(5) != 0) & F.col("toxic").isNotNull()), "doc_id"))
+    # Lets Spark drop most texts without a label before it shuffles the rest.
+    spark.conf.set("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", "0")
+    labels = labels.where((fold(5) != 0) & F.col("toxic").isNotNull()).hint("merge")
+    model = toxicity.train(texts.join(labels, "doc_id"))
     return (toxicity.score(texts, model)
             .select("doc_id", (fold(5) == 0).alias("held_out"), "score",
                     (F.col("score") >= 0.5).cast("int").alias("predicted")))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from depthflow.llm.storage import saved
 from depthflow.llm.words import Words, mix, words_of
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -67,25 +68,27 @@ class ToxicityModel:
 
 
 def _contexts(labelled: DataFrame) -> DataFrame:
-    """Distinct (word, word before it) hashes of texts with toxic 0 or 1, with the classes they occur in."""
+    """Per word hash, the number of different words it follows in toxic and in ordinary texts.
+
+    The word before and the class travel as one number, which keeps the
+    shuffle of distinct pairs small.
+    """
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            toxic = batch.column(1).to_numpy()
+            toxic = batch.column(1).to_numpy().astype(np.uint64)
             for words in bare_words(batch.column(0)):
                 before = np.concatenate((np.zeros(1, np.uint64), words.hashes[:-1]))[:len(words.hashes)]
                 before[words.bounds()[:-1][np.diff(words.bounds()) > 0]] = 0
-                label = toxic[words.first_row + words.row]
-                for value in (0, 1):
-                    mine = label == value
-                    pair = mix(before[mine] * np.uint64(3) + words.hashes[mine])
-                    _, at = np.unique(pair, return_index=True)
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(words.hashes[mine][at].view(np.int64)), pa.array(pair[at].view(np.int64)),
-                        pa.array(np.full(len(at), value, np.int32))], ["word", "pair", "toxic"])
+                context = (before >> np.uint64(33)) << np.uint64(1) | toxic[words.first_row + words.row]
+                _, at = np.unique(mix(words.hashes ^ mix(context)), return_index=True)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(words.hashes[at].view(np.int64)), pa.array(context[at].view(np.int64))],
+                    ["word", "context"])
 
     return (labelled.select("text", F.col("toxic").cast("int").alias("toxic"))
-            .mapInArrow(pairs, "word long, pair long, toxic int")
-            .groupBy("word", "pair").agg(F.max("toxic").alias("toxic"), F.min("toxic").alias("least")))
+            .mapInArrow(pairs, "word long, context long").distinct()
+            .groupBy("word").agg(F.count_if(F.col("context") % 2 == 1).alias("toxic"),
+                                 F.count_if(F.col("context") % 2 == 0).alias("ordinary")))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:
@@ -119,9 +122,7 @@ def train(labelled: DataFrame, discount: float = 3.0, vocabulary: int = 200_000,
     probability.
     """
     labelled = labelled.where("text IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "text", "toxic")
-    # A context seen in both classes counts for both.
-    counts = (_contexts(labelled).groupBy("word")
-              .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("least")).alias("ordinary")))
+    counts = saved(_contexts(labelled), "contexts")
     totals = ("toxic", "ordinary")
     everything = counts.agg(*[F.sum(c).alias(c) for c in totals],
                             *[F.sum(F.least(F.col(c), F.lit(discount))).alias(f"{c}_spare") for c in totals])
