@@ -57,6 +57,12 @@ def epoch_millis_text(ts: Column | str) -> Column:
     return F.unix_millis(col_of(ts)).cast("string")
 
 
+def header_time(headers: Column | str, name: str = "received_at") -> Column:
+    """The time that a record header holds as epoch milliseconds in text."""
+    named = F.filter(col_of(headers), lambda h: h["key"] == F.lit(name))
+    return F.timestamp_millis(F.get(named, F.lit(0))["value"].cast("string").try_cast("long"))
+
+
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """Difference of two timestamps in seconds, microseconds kept, as double."""
     return (F.unix_micros(col_of(later)) - F.unix_micros(col_of(earlier))) / F.lit(1_000_000.0)

@@ -2,8 +2,7 @@
 
 Each function reads the captured tables of ``data_dir``, writes to fresh
 folders below the session's checkpoint root, and returns what the store
-holds afterwards.  Re-runs write new versions of a folder (see
-``depthflow.sinks.documents.write_version``) and never delete.
+holds afterwards.
 """
 
 from __future__ import annotations
@@ -18,10 +17,9 @@ from depthflow.plans import batch
 from depthflow.plans.streams import THROTTLE_RECORDS, spool_stream
 from depthflow.session import work_dir
 from depthflow.sinks.documents import (
-    DocumentStore, read_documents, read_upserted, read_version, upsert_documents,
-    write_documents, write_version,
+    DocumentStore, read_documents, read_upserted, upsert_documents, write_documents, write_folder,
 )
-from depthflow.sources.topic import read_archive, read_table, spool_capture
+from depthflow.sources.topic import read_archive, read_table, spool
 from depthflow.streaming.batches import await_planned, start_batches, stop_before
 
 
@@ -39,52 +37,50 @@ def window_sink_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_backfill_job(records_df: DataFrame, out: str) -> str:
-    """Alerts with symbol over a whole capture, as a new version partitioned by symbol."""
-    return write_version(alerts.symbol_alerts(book.levels(records_df)), out, ("symbol",))
+    """Alerts with symbol over a whole capture, partitioned by symbol."""
+    return write_folder(alerts.symbol_alerts(book.levels(records_df)), out, ("symbol",))
 
 
 def depth_backfill_job(records_df: DataFrame, out: str) -> str:
     """One-minute depth per symbol over a whole capture, partitioned by window date."""
     totals = agg.depth_totals(book.levels(records_df), by=["symbol"])
-    return write_version(totals.withColumn("window_date", utc_date("window_start")),
+    return write_folder(totals.withColumn("window_date", utc_date("window_start")),
                          out, ("window_date",))
 
 
 def capture_archive_job(records_df: DataFrame, out: str) -> str:
     """Distinct raw messages partitioned by symbol and UTC hour, for pruned scans."""
     raw = book.decode(records.distinct_records(records_df))
-    return write_version(raw.withColumn("hour", utc_hour("timestamp")), out, ("symbol", "hour"))
+    return write_folder(raw.withColumn("hour", utc_hour("timestamp")), out, ("symbol", "hour"))
 
 
 def alert_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     out = f"{work_dir(spark, 'alert-backfill')}/alerts"
-    for _ in range(2):   # a re-run replaces the content
-        alert_backfill_job(batch.topic_log(spark, data_dir), out)
+    alert_backfill_job(batch.topic_log(spark, data_dir), out)
     cols = ["symbol", "timestamp", "lastUpdateId", "level", "status", "bids_p", "asks_p",
             "bids_q", "asks_q", "partition", "offset"]
-    return read_version(spark, out).select(*cols)
+    return spark.read.parquet(out).select(*cols)
 
 
 def depth_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     out = f"{work_dir(spark, 'depth-backfill')}/depth"
-    for _ in range(2):
-        depth_backfill_job(batch.topic_log(spark, data_dir), out)
-    return read_version(spark, out).select("window_start", "window_end", "symbol",
+    depth_backfill_job(batch.topic_log(spark, data_dir), out)
+    return spark.read.parquet(out).select("window_start", "window_end", "symbol",
                                            "sum_bids_q", "sum_asks_q")
 
 
 def capture_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     out = f"{work_dir(spark, 'capture-archive')}/archive"
-    for _ in range(2):
-        capture_archive_job(batch.topic_log(spark, data_dir), out)
+    capture_archive_job(batch.topic_log(spark, data_dir), out)
     return read_archive(spark, out)
 
 
-def alert_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_upsert(spark: SparkSession, data_dir: str,
+                 per_batch: int = 10 * THROTTLE_RECORDS) -> DataFrame:
     """Alerts upserted by id: a stream stopped and restarted, then a full re-run."""
     root = work_dir(spark, "alert-upsert")
     store = DocumentStore(path=f"{root}/bigvolume")
-    spool = spool_capture(batch.topic_log(spark, data_dir), f"{root}/spool", THROTTLE_RECORDS * 10)
+    files = spool(batch.topic_log(spark, data_dir), f"{root}/spool", per_batch)
 
     def ids(stream: DataFrame) -> DataFrame:
         return alerts.with_alert_ids(alerts.symbol_alerts(book.levels(stream)))
@@ -93,7 +89,7 @@ def alert_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         upsert_documents(df, store)
 
     for at_batch in (1, None):
-        query = start_batches(ids(spool_stream(spark, spool)), stop_before(upsert, at_batch),
+        query = start_batches(ids(spool_stream(spark, files)), stop_before(upsert, at_batch),
                               f"{root}/checkpoint")
         await_planned(query)
     upsert_documents(batch.alert_ids(spark, data_dir), store)
@@ -106,7 +102,7 @@ def route_verdicts(judged: DataFrame, out: str) -> str:
     """Write judged rows to ``out`` in two lanes: ``lane=ok`` goes onward,
     ``lane=quarantine`` holds every other row with its verdict."""
     lane = F.when(F.col("verdict") == "ok", F.lit("ok")).otherwise(F.lit("quarantine"))
-    return write_version(judged.withColumn("lane", lane), out, ("lane",))
+    return write_folder(judged.withColumn("lane", lane), out, ("lane",))
 
 
 def record_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +112,7 @@ def record_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality.with_verdict(raw, "value")
     out = f"{work_dir(spark, 'record-verdicts')}/records"
     route_verdicts(judged, out)
-    return read_version(spark, out).select("topic", "partition", "offset", "symbol",
+    return spark.read.parquet(out).select("topic", "partition", "offset", "symbol",
                                            "timestamp", "verdict")
 
 
@@ -126,5 +122,5 @@ def frame_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality.with_frame_verdict(frames)
     out = f"{work_dir(spark, 'frame-verdicts')}/frames"
     route_verdicts(judged, out)
-    return read_version(spark, out).select("frame_id", "feed", "symbol", "channel",
+    return spark.read.parquet(out).select("frame_id", "feed", "symbol", "channel",
                                            "received_at", "verdict")

@@ -20,15 +20,16 @@ from depthflow.operators import alerts, book, records
 from depthflow.plans import batch
 from depthflow.session import work_dir
 from depthflow.sinks.documents import (
-    DocumentStore, TopicSink, read_documents, read_upserted, upsert_documents, upsert_stream,
+    DRAIN, DocumentStore, TopicSink, read_documents, read_upserted, upsert_documents, upsert_stream,
     write_documents,
 )
 from depthflow.sources.feeds import read_feed
-from depthflow.sources.topic import read_table, spool_capture, spool_frames
+from depthflow.sources.topic import read_table, read_topic_folder, spool, with_portion
 from depthflow.streaming import jobs
 from depthflow.streaming.batches import BatchFolder, await_planned, start_batches, stop_before
 
 THROTTLE_RECORDS = 1000
+THROTTLE_PORTIONS = 24
 
 
 def _topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def _run(query) -> None:
 def _window_job(spark: SparkSession, aggregate: DataFrame, name: str) -> DataFrame:
     root = work_dir(spark, name)
     store = DocumentStore(path=f"{root}/store")
-    _run(jobs.run_aggregate(aggregate, store, f"{root}/checkpoint"))
+    _run(jobs.run_aggregate(aggregate, store, f"{root}/checkpoint", DRAIN))
     return read_documents(spark, store)
 
 
@@ -57,7 +58,8 @@ def large_order_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert stream over the capture; returns the alert store's documents."""
     root = work_dir(spark, "alerts")
     store = DocumentStore(path=f"{root}/bigvolume")
-    _run(jobs.run_alerts(_topic_stream(spark, data_dir), store, f"{root}/checkpoint"))
+    _run(jobs.run_alerts(_topic_stream(spark, data_dir), store, f"{root}/checkpoint",
+                         trigger=DRAIN))
     return read_documents(spark, store)
 
 
@@ -66,7 +68,7 @@ def windowed_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "depth")
     store = DocumentStore(path=f"{root}/window")
     _run(jobs.run_depth(_topic_stream(spark, data_dir), store, f"{root}/checkpoint",
-                        "1 minute", "1 minute"))
+                        "1 minute", "1 minute", trigger=DRAIN))
     return _flat(read_documents(spark, store))
 
 
@@ -116,7 +118,8 @@ def feed_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = read_table(spark, data_dir, "feed_frames", stream=True)
     root = work_dir(spark, "feed-ingest")
     store = DocumentStore(path=f"{root}/raw")
-    _run(write_documents(read_feed(frames, "depth", feeds=feeds), store, f"{root}/checkpoint"))
+    _run(write_documents(read_feed(frames, "depth", feeds=feeds), store, f"{root}/checkpoint",
+                         DRAIN))
     return read_documents(spark, store)
 
 
@@ -125,7 +128,7 @@ def feed_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "relay")
     sink = TopicSink(topic="book-depth", path=f"{root}/topic")
     frames = read_table(spark, data_dir, "feed_frames", stream=True)
-    _run(jobs.run_relay(frames, sink, f"{root}/checkpoint"))
+    _run(jobs.run_relay(frames, sink, f"{root}/checkpoint", trigger=DRAIN))
     return spark.read.parquet(sink.path).select("key", "value", "headers")
 
 
@@ -135,7 +138,7 @@ def alerts_and_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     alert_store = DocumentStore(path=f"{root}/bigvolume")
     window_store = DocumentStore(path=f"{root}/window")
     queries = jobs.run_all(_topic_stream(spark, data_dir), alert_store, window_store,
-                           f"{root}/checkpoints")
+                           f"{root}/checkpoints", trigger=DRAIN)
     jobs.await_all(queries)
     counts = [read_documents(spark, s).agg(F.count(F.lit(1)).alias("documents"))
               .select(F.lit(name).alias("store"), "documents")
@@ -145,10 +148,6 @@ def alerts_and_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- restarts and intake limits ------------------------------------------------
 
-def _spool(spark: SparkSession, data_dir: str, root: str, per_file: int) -> str:
-    return spool_capture(batch.topic_log(spark, data_dir), f"{root}/spool", per_file)
-
-
 def spool_stream(spark: SparkSession, path: str) -> DataFrame:
     schema = spark.read.parquet(path).schema
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
@@ -164,11 +163,12 @@ def _restart(spark: SparkSession, make_stream, root: str, at_batch: int = 1) ->
     return store.read(spark)
 
 
-def alerts_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def alerts_restart(spark: SparkSession, data_dir: str,
+                   per_batch: int = 10 * THROTTLE_RECORDS) -> DataFrame:
     """Alert stream stopped after a committed batch and restarted; the final store."""
     root = work_dir(spark, "alerts-restart")
-    spool = _spool(spark, data_dir, root, THROTTLE_RECORDS)
-    return _restart(spark, lambda: alerts.large_orders(book.levels(spool_stream(spark, spool))),
+    files = spool(batch.topic_log(spark, data_dir), f"{root}/spool", per_batch)
+    return _restart(spark, lambda: alerts.large_orders(book.levels(spool_stream(spark, files))),
                     root)
 
 
@@ -179,12 +179,12 @@ def depth_restart(spark: SparkSession, data_dir: str) -> DataFrame:
                           root))
 
 
-def relay_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def relay_restart(spark: SparkSession, data_dir: str,
+                  per_batch: int = THROTTLE_RECORDS) -> DataFrame:
     """Relay stream stopped after a committed batch and restarted; the records written."""
     root = work_dir(spark, "relay-restart")
-    spool = spool_frames(read_table(spark, data_dir, "feed_frames"), f"{root}/spool",
-                         THROTTLE_RECORDS // 10)
-    return _restart(spark, lambda: records.frames_to_records(spool_stream(spark, spool))
+    files = spool(read_table(spark, data_dir, "feed_frames"), f"{root}/spool", per_batch)
+    return _restart(spark, lambda: records.frames_to_records(spool_stream(spark, files))
                     .select("key", "value", "headers"), root)
 
 
@@ -192,57 +192,72 @@ def throttled_alerts(spark: SparkSession, data_dir: str,
                      per_batch: int = THROTTLE_RECORDS) -> DataFrame:
     """Alert stream replayed at most ``per_batch`` records per micro-batch."""
     root = work_dir(spark, "throttled-alerts")
-    spool = _spool(spark, data_dir, root, per_batch)
+    files = spool(batch.topic_log(spark, data_dir), f"{root}/spool", per_batch)
     store = DocumentStore(path=f"{root}/bigvolume")
-    _run(jobs.run_alerts(spool_stream(spark, spool), store, f"{root}/checkpoint"))
+    _run(jobs.run_alerts(spool_stream(spark, files), store, f"{root}/checkpoint", trigger=DRAIN))
     return read_documents(spark, store)
 
 
-def throttled_depth(spark: SparkSession, data_dir: str,
-                    per_batch: int = THROTTLE_RECORDS) -> DataFrame:
-    """Windowed-depth stream replayed at most ``per_batch`` records per micro-batch."""
+def replay_in_portions(spark: SparkSession, topic: DataFrame, root: str, portions: int, start):
+    """Run a streaming job over records that arrive in ``portions``, one micro-batch each.
+
+    ``start`` takes the stream and starts the job on one checkpoint.  Each
+    portion is written in parallel, so its size is not bounded by one task.
+    Returns the query of the last portion.
+    """
+    with_portion(topic, portions).write.partitionBy("portion").parquet(f"{root}/portions")
+    arrived = spark.read.schema(topic.schema)
+    for row in spark.read.parquet(f"{root}/portions").select("portion").distinct().sort("portion").collect():
+        arrived.parquet(f"{root}/portions/portion={row.portion}").write.mode("append").parquet(
+            f"{root}/arrived")
+        query = start(spark.readStream.schema(topic.schema).parquet(f"{root}/arrived"))
+        _run(query)
+    return query
+
+
+def throttled_depth(spark: SparkSession, data_dir: str, portions: int = THROTTLE_PORTIONS) -> DataFrame:
+    """Windowed-depth stream over a capture that arrives in ``portions`` micro-batches."""
     root = work_dir(spark, "throttled-depth")
-    spool = _spool(spark, data_dir, root, per_batch)
     store = DocumentStore(path=f"{root}/window")
-    _run(jobs.run_depth(spool_stream(spark, spool), store, f"{root}/checkpoint"))
+    replay_in_portions(
+        spark, batch.topic_log(spark, data_dir), root, portions,
+        lambda stream: jobs.run_depth(stream, store, f"{root}/checkpoint", trigger=DRAIN))
     return _flat(read_documents(spark, store))
 
 
-def late_row_drops(spark: SparkSession, data_dir: str,
-                   per_batch: int = THROTTLE_RECORDS) -> DataFrame:
+def late_row_drops(spark: SparkSession, data_dir: str, portions: int = THROTTLE_PORTIONS) -> DataFrame:
     """Records whose level rows the throttled windowed-depth stream dropped as late.
 
-    The capture is replayed as in ``throttled_depth``, ``per_batch``
-    records per micro-batch with every topic partition consumed at the same
-    relative pace, so partitions that run ahead in event time move the
-    watermark past rows of the others.  Alongside its totals, the stream keeps per window
-    the position of every record copy it counted (its level-0 row), state
-    that the watermark bounds like the totals.  Over the windows the stream
-    closed, a record copy in the batch recomputation that the stream did
-    not count was dropped.  One row per dropped record: its window, how
-    many copies were dropped, and per copy its level rows and quantities;
-    ``window_dropped`` counts the dropped level rows of the whole window.
+    The capture is replayed as in ``throttled_depth``: partitions that run
+    ahead in event time move the watermark past rows of others.  The stream
+    counts, per window and record, the copies it took (by their level-0
+    row).  Over the windows the stream closed, a record copy in the batch
+    recomputation that the stream did not count was dropped.  One row per
+    dropped record: its window, how many copies were dropped, and per copy
+    its level rows and quantities; ``window_dropped`` counts the dropped
+    level rows of the whole window.
     """
     root = work_dir(spark, "late-rows")
-    spool = _spool(spark, data_dir, root, per_batch)
-    levels = book.levels(spool_stream(spark, spool)).withWatermark("timestamp", "1 minute")
-    first = F.when(F.col("level") == 0, F.struct("partition", "offset"))
-    counted = levels.groupBy(agg.time_window()).agg(
-        *agg.depth_sums(), F.collect_list(first).alias("records"))
     store = DocumentStore(path=f"{root}/window")
-    query = jobs.run_aggregate(counted, store, f"{root}/checkpoint")
-    _run(query)
+    record = ["topic", "partition", "offset"]
+
+    def count_records(stream: DataFrame):
+        levels = book.levels(stream, keep=["topic"]).withWatermark("timestamp", "1 minute")
+        counted = levels.groupBy(agg.time_window(), *record).agg(
+            F.count(F.when(F.col("level") == 0, 1)).alias("streamed"))
+        return jobs.run_aggregate(counted, store, f"{root}/checkpoint", DRAIN)
+
+    topic = batch.topic_log(spark, data_dir)
+    query = replay_in_portions(spark, topic, root, portions, count_records)
     final_watermark = F.to_timestamp(F.lit(query.lastProgress["eventTime"].get("watermark")))
-    streamed = (read_documents(spark, store).select("window", F.inline("records"))
-                .groupBy("window", "partition", "offset").agg(F.count(F.lit(1)).alias("streamed")))
-    per_copy = (batch.level_rows(spark, data_dir).withColumn("window", agg.time_window())
-                .groupBy("window", "partition", "offset", "symbol", "timestamp")
+    per_copy = (book.levels(topic, keep=["topic"]).withColumn("window", agg.time_window())
+                .groupBy("window", *record, "symbol", "timestamp")
                 .agg(F.count(F.when(F.col("level") == 0, 1)).alias("copies"),
                      F.count(F.lit(1)).alias("_rows"),
                      F.sum(F.col("bids_q").cast("double")).alias("_bids"),
                      F.sum(F.col("asks_q").cast("double")).alias("_asks")))
     closed = per_copy.where(F.col("window.end") <= final_watermark)
-    dropped = (closed.join(streamed, ["window", "partition", "offset"], "left")
+    dropped = (closed.join(read_documents(spark, store), ["window", *record], "left")
                .withColumn("dropped_copies", F.col("copies") - F.coalesce("streamed", F.lit(0)))
                .where(F.col("dropped_copies") > 0)
                .select(*flat_window(), "partition", "offset", "symbol", "timestamp",
@@ -255,6 +270,37 @@ def late_row_drops(spark: SparkSession, data_dir: str,
     return dropped.join(per_window, "window_start")
 
 
+def live_jobs(spark: SparkSession, data_dir: str, every: str = "1 second",
+              portions: int = 3) -> DataFrame:
+    """Relay, alert job and depth job live at once; frames reach both stores through the topic.
+
+    The captured frames arrive in ``portions`` while the jobs run.  Once all
+    have passed through, the jobs are stopped and the alert store is returned.
+    """
+    root = work_dir(spark, "live")
+    frames = read_table(spark, data_dir, "feed_frames")
+    arrived = f"{root}/frames"
+    first, *later = frames.randomSplit([1.0] * portions, seed=1)
+    first.write.parquet(arrived)
+    sink = TopicSink(topic="book-depth", path=f"{root}/topic")
+    alert_store = DocumentStore(path=f"{root}/bigvolume")
+    trigger = {"processingTime": every}
+    relay = jobs.run_relay(spark.readStream.schema(frames.schema).parquet(arrived), sink,
+                           f"{root}/checkpoints/relay", trigger=trigger)
+    running = [relay, *jobs.run_all(read_topic_folder(spark, sink.path), alert_store,
+                                    DocumentStore(path=f"{root}/window"), f"{root}/checkpoints",
+                                    trigger=trigger)]
+    try:
+        for portion in later:
+            portion.write.mode("append").parquet(arrived)
+        for query in running:
+            query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    return read_documents(spark, alert_store)
+
+
 def window_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream closed windows into the store by id, then upsert the batch recomputation."""
     root = work_dir(spark, "window-upsert")
@@ -262,7 +308,7 @@ def window_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     closed = jobs.depth_stream(_topic_stream(spark, data_dir))
     closed = closed.select(*flat_window(), "sum_bids_q", "sum_asks_q")
     closed = closed.select(jobs.window_doc_id(start="window_start").alias("_id"), "*")
-    _run(upsert_stream(closed, store, f"{root}/checkpoint"))
+    _run(upsert_stream(closed, store, f"{root}/checkpoint", trigger=DRAIN))
     recomputed = batch.tumbling_depth(spark, data_dir)
     upsert_documents(recomputed.select(jobs.window_doc_id(start="window_start").alias("_id"), "*"),
                      store)

@@ -9,15 +9,18 @@ so a retried batch never shows twice.
 from __future__ import annotations
 
 import time
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.errors import AnalysisException
 
 MONGO_FORMAT = "mongodb"
+WRITTEN_AT = "_written_at"
+
+# Triggers: run on until stopped, or take what is there and end.
+CADENCE = {"processingTime": "15 seconds"}
+DRAIN = {"availableNow": True}
 
 
 @dataclass(frozen=True)
@@ -46,18 +49,14 @@ class DocumentStore:
         return MONGO_FORMAT if self.is_database else "parquet"
 
 
-def _trigger_kwargs(trigger: dict | None) -> dict:
-    return dict(trigger) if trigger else {"availableNow": True}
-
-
 def write_documents(df: DataFrame, store: DocumentStore, checkpoint: str | None = None,
                     trigger: dict | None = None, query_name: str | None = None,
                     partition_by: tuple[str, ...] = ()) -> StreamingQuery | None:
     """Append one document per row; starts a query for a stream, writes for a batch.
 
-    A stream needs its own ``checkpoint``; the trigger defaults to
-    ``availableNow`` (drain what is there, then stop), and any
-    ``DataStreamWriter.trigger`` keywords may be passed instead.
+    A stream needs its own ``checkpoint``.  It runs every 15 seconds until
+    stopped, unless ``trigger`` gives other ``DataStreamWriter.trigger``
+    keywords, such as ``DRAIN``.
     """
     if df.isStreaming:
         if not checkpoint:
@@ -68,7 +67,7 @@ def write_documents(df: DataFrame, store: DocumentStore, checkpoint: str | None
             writer = writer.partitionBy(*partition_by)
         if query_name:
             writer = writer.queryName(query_name)
-        return writer.trigger(**_trigger_kwargs(trigger)).start()
+        return writer.trigger(**(trigger or CADENCE)).start()
     writer = df.write.format(store.format).mode("append").options(**store.options())
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -83,81 +82,47 @@ def read_documents(spark: SparkSession, store: DocumentStore) -> DataFrame:
     return spark.read.parquet(store.path)
 
 
-# -- versioned folders ---------------------------------------------------------
-
-def _log_path(root: str) -> str:
-    return f"{root}/versions"
-
-
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """Folder of the newest fully written version under ``root``, from its log."""
-    try:
-        log = spark.read.parquet(_log_path(root))
-    except AnalysisException:
-        return None
-    row = log.agg(F.max("version").alias("v")).first()
-    return f"{root}/data/{row.v}" if row and row.v else None
+def write_folder(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> str:
+    """Write ``df`` to the new folder ``path``, partitioned by the given columns.
 
-
-def write_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = ()) -> str:
-    """Write ``df`` as a new version of the folder ``root`` and make it current.
-
-    Versions are immutable and listed in a small log that is appended only
-    after a version's files are all written, so readers see either the old
-    or the new content, never a mix, and a re-run replaces the content
-    without deleting anything.  Expiring old versions is left to the
-    folder's owner.
+    Rows of one partition are brought together first, large partitions split
+    over several tasks, so that the folder holds files of useful size rather
+    than one per task and partition.  An existing folder is an error: a
+    re-run goes to a folder of its own and never adds copies.
     """
-    spark = df.sparkSession
-    stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{root}/data/{stamp}")
-    (spark.createDataFrame([(stamp,)], "version string")
-     .write.mode("append").parquet(_log_path(root)))
-    return f"{root}/data/{stamp}"
-
-
-def read_version(spark: SparkSession, root: str, schema=None) -> DataFrame:
-    """The current version of a versioned folder."""
-    current = current_version(spark, root)
-    if current is None:
-        raise ValueError(f"nothing written under {root}")
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(current)
+    (df.hint("rebalance", *partition_by).write.mode("errorifexists")
+     .partitionBy(*partition_by).parquet(path))
+    return path
 
 
 # -- upserts -------------------------------------------------------------------
 
 def upsert_documents(df: DataFrame, store: DocumentStore, key: str = "_id") -> None:
-    """Insert or replace documents by ``key``; each key is stored once.
+    """Insert or replace documents by ``key``.
 
     In MongoDB this is a replace-with-upsert on the id.  A folder store
-    writes a new version (see ``write_version``): the current documents
-    whose key is not in ``df``, plus ``df`` with one row per key.  A failed
-    run leaves the store as it was and a re-run gives the same content.
+    appends the documents with the time of writing, and ``read_upserted``
+    takes the newest per key, so the cost of a write does not depend on
+    what the store already holds.
     """
-    batch = df.dropDuplicates([key])
     if store.is_database:
-        (batch.write.format(MONGO_FORMAT).mode("append").options(**store.options())
+        (df.dropDuplicates([key]).write.format(MONGO_FORMAT).mode("append")
+         .options(**store.options())
          .option("operationType", "replace").option("idFieldList", key)
          .option("upsertDocument", "true").save())
         return
-    spark = df.sparkSession
-    current = current_version(spark, store.path)
-    merged = batch
-    if current is not None:
-        kept = spark.read.parquet(current).join(batch.select(key), key, "left_anti")
-        merged = kept.unionByName(batch)
-    write_version(merged, store.path)
+    (df.withColumn(WRITTEN_AT, F.lit(time.time_ns())).write.mode("append")
+     .parquet(store.path))
 
 
-def read_upserted(spark: SparkSession, store: DocumentStore) -> DataFrame:
-    """The current documents of an upserted store."""
+def read_upserted(spark: SparkSession, store: DocumentStore, key: str = "_id") -> DataFrame:
+    """The current documents of an upserted store, one per ``key``."""
     if store.is_database:
         return read_documents(spark, store)
-    return read_version(spark, store.path)
+    written = spark.read.parquet(store.path)
+    document = F.struct(*[c for c in written.columns if c != WRITTEN_AT])
+    return (written.groupBy(key).agg(F.max_by(document, WRITTEN_AT).alias("_document"))
+            .select("_document.*"))
 
 
 def upsert_stream(df: DataFrame, store: DocumentStore, checkpoint: str, key: str = "_id",
@@ -166,8 +131,7 @@ def upsert_stream(df: DataFrame, store: DocumentStore, checkpoint: str, key: str
     def each(batch: DataFrame, _batch_id: int) -> None:
         upsert_documents(batch, store, key)
     return (df.writeStream.foreachBatch(each).outputMode("append")
-            .option("checkpointLocation", checkpoint)
-            .trigger(**_trigger_kwargs(trigger)).start())
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or CADENCE)).start())
 
 
 # -- message topic -----------------------------------------------------------
@@ -197,6 +161,6 @@ def write_topic(records: DataFrame, sink: TopicSink, checkpoint: str | None = No
             raise ValueError("a streaming publish needs its own checkpoint folder")
         return (out.writeStream.format(fmt).options(**opts)
                 .option("checkpointLocation", checkpoint)
-                .trigger(**_trigger_kwargs(trigger)).start())
+                .trigger(**(trigger or CADENCE)).start())
     out.write.format(fmt).mode("append").options(**opts).save()
     return None

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depthflow.functions.columns import header_time
 from depthflow.schemas import TOPIC_RECORD
-from depthflow.sinks.documents import read_version
 
 
 def topic_options(servers: str, topic: str, starting: str = "earliest",
@@ -35,20 +35,6 @@ def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "e
     return spark.readStream.format("kafka").options(**opts).load()
 
 
-def _split_path(spark: SparkSession, path: str) -> tuple[str, str | None]:
-    """A folder to scan and, for a single file, a name filter within it.
-
-    The file source streams folders only.  Whether ``path`` is one file or
-    a dataset folder is read from Spark's own listing, so it works on any
-    file system.
-    """
-    files = spark.read.parquet(path).inputFiles()
-    name = path.rstrip("/").rsplit("/", 1)[-1]
-    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
-        return path.rstrip("/").rsplit("/", 1)[0], name
-    return path, None
-
-
 def read_capture(spark: SparkSession, path: str, stream: bool = False,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Captured topic records stored as Parquet, as a batch table or a stream.
@@ -58,14 +44,12 @@ def read_capture(spark: SparkSession, path: str, stream: bool = False,
     """
     if not stream:
         return spark.read.parquet(path)
-    folder, name = _split_path(spark, path)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).format("parquet")
-    if name:
-        reader = reader.option("pathGlobFilter", name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+    # As a pattern, the path may name a single file as well as a dataset folder.
+    path = path.rstrip("/")
+    return reader.load(f"{path[:-1]}[{path[-1]}]")
 
 
 def read_table(spark: SparkSession, folder: str, name: str, stream: bool = False,
@@ -75,38 +59,28 @@ def read_table(spark: SparkSession, folder: str, name: str, stream: bool = False
                         max_files_per_trigger=max_files_per_trigger)
 
 
-def _write_in_order(ordered: DataFrame, path: str, records_per_file: int) -> str:
-    # The file source replays files in modification-time order, so the files
-    # are written one after another by a single writer, after a distributed sort.
-    (ordered.coalesce(1).write.mode("errorifexists")
-     .option("maxRecordsPerFile", str(records_per_file)).parquet(path))
+def spool(rows: DataFrame, path: str, rows_per_file: int) -> str:
+    """Lay captured rows out as files of at most ``rows_per_file`` rows, in no set order.
+
+    Streaming over the files one per micro-batch replays the capture under
+    an intake limit of that many rows, the file-source counterpart of
+    ``maxOffsetsPerTrigger``.
+    """
+    rows.write.option("maxRecordsPerFile", str(rows_per_file)).parquet(path)
     return path
 
 
-def spool_capture(records: DataFrame, path: str, records_per_file: int) -> str:
-    """Lay captured records out as files of at most ``records_per_file`` rows.
+def with_portion(records: DataFrame, portions: int) -> DataFrame:
+    """Add ``portion``: 0 to ``portions`` - 1 in arrival order.
 
-    Streaming over the spool with ``maxFilesPerTrigger=1`` replays the
-    capture under an intake limit of that many records per micro-batch,
-    the file-source counterpart of ``maxOffsetsPerTrigger``.  Records are
-    replayed in arrival order: each topic partition is consumed at the
-    same relative pace, as the topic source does under a cap.  The spool is
-    a tool for bounded replays; a live or very large topic is replayed
-    from the topic itself with ``read_topic(max_per_trigger=...)``.
+    Every topic partition is cut into equal offset ranges, the way the
+    topic source splits a backlog under an intake limit.
     """
     bounds = records.groupBy("topic", "partition").agg(
         F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
-    pace = ((F.col("offset") - F.col("_lo")) / (F.col("_hi") - F.col("_lo") + F.lit(1)))
-    ordered = (records.join(bounds, ["topic", "partition"])
-               .withColumn("_pace", pace)
-               .orderBy("_pace", "partition", "offset")
-               .select(*records.columns))
-    return _write_in_order(ordered, path, records_per_file)
-
-
-def spool_frames(frames: DataFrame, path: str, records_per_file: int) -> str:
-    """Lay captured frames out in capture order, at most ``records_per_file`` per file."""
-    return _write_in_order(frames.orderBy("frame_id"), path, records_per_file)
+    pace = (F.col("offset") - F.col("_lo")) / (F.col("_hi") - F.col("_lo") + 1)
+    return (records.join(bounds, ["topic", "partition"])
+            .select(*records.columns, F.floor(pace * portions).cast("int").alias("portion")))
 
 
 ARCHIVE_SCHEMA = ("value STRING, timestamp TIMESTAMP, partition INT, offset BIGINT, "
@@ -114,14 +88,14 @@ ARCHIVE_SCHEMA = ("value STRING, timestamp TIMESTAMP, partition INT, offset BIGI
 
 
 def read_archive(spark: SparkSession, path: str, symbols=None, start=None, end=None) -> DataFrame:
-    """Raw messages from the current version of a capture archive.
+    """Raw messages from a capture archive.
 
     The archive is partitioned by ``symbol`` and UTC ``hour``; ``symbols``
     and the ``[start, end)`` time range become partition filters, so only
     the matching folders are listed and read.  ``start`` and ``end`` are
     datetimes or timestamp strings.
     """
-    df = read_version(spark, path, ARCHIVE_SCHEMA)
+    df = spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
     if symbols is not None:
         df = df.where(F.col("symbol").isin(list(symbols)))
     if start is not None:
@@ -134,5 +108,14 @@ def read_archive(spark: SparkSession, path: str, symbols=None, start=None, end=N
     return df.select("value", "timestamp", "symbol", "partition", "offset", "hour")
 
 
-__all__ = ["read_archive", "read_topic", "topic_options", "read_capture", "read_table", "spool_capture",
-           "spool_frames", "ARCHIVE_SCHEMA", "TOPIC_RECORD"]
+def read_topic_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the records of a folder that stands in for a topic (see ``TopicSink``).
+
+    Such records have no position, and their time is the capture time in
+    the ``received_at`` header.
+    """
+    written = spark.readStream.schema("key binary, value binary, topic string, "
+                                      f"headers {TOPIC_RECORD['headers'].dataType.simpleString()}").parquet(path)
+    return written.select(
+        "key", "value", "topic", F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"),
+        header_time("headers").alias("timestamp"), F.lit(0).alias("timestampType"), "headers")

@@ -1,26 +1,23 @@
 """A per-batch folder store, and stopping a stream at a batch boundary.
 
-``BatchFolder`` writes every attempt at a micro-batch into a folder of its
-own and then commits it by appending one row to a small log; readers take
-the latest committed attempt of each batch.  The store thus commits per
-batch, a replayed batch never shows twice, and nothing is ever deleted.  It can also end the
-query just before a given batch is written: that batch is already logged
-in the checkpoint but not committed, so a restart on the same checkpoint
-runs it again.  This is how the restart jobs stop "after a committed
-micro-batch" deterministically, including before the no-data batch in
-which a stateful query writes the windows its watermark has closed.
+A stream that ends just before a given batch is written has that batch
+logged in its checkpoint but not committed, so a restart on the same
+checkpoint runs it again.  This is how the restart jobs stop "after a
+committed micro-batch" deterministically, including before the no-data
+batch in which a stateful query writes the windows its watermark closed.
 """
 
 from __future__ import annotations
 
 import time
-import uuid
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from depthflow.sinks.documents import DRAIN
+
 STOP_MARK = "planned stop before batch"
 
 
@@ -41,23 +38,19 @@ def stop_before(write, batch: int | None):
 
 
 class BatchFolder:
-    """Folder store with one committed folder per micro-batch id."""
+    """Folder store that shows every micro-batch once, however often it was tried."""
 
     def __init__(self, path: str):
         self.path = path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        attempt = f"{batch_id:012d}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        batch.write.mode("errorifexists").parquet(f"{self.path}/data/{attempt}")
-        (batch.sparkSession.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string")
-         .write.mode("append").parquet(f"{self.path}/commits"))
+        batch.write.parquet(f"{self.path}/batch_id={batch_id}/attempt={time.time_ns()}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Rows of the latest committed attempt of every batch."""
-        commits = spark.read.parquet(f"{self.path}/commits")
-        latest = commits.groupBy("batch_id").agg(F.max("attempt").alias("attempt")).collect()
-        # One path per micro-batch: the list grows with the number of batches, not rows.
-        return spark.read.parquet(*[f"{self.path}/data/{r.attempt}" for r in latest])
+        """Rows of the latest attempt at every batch."""
+        rows = spark.read.parquet(self.path)
+        latest = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+        return rows.join(latest, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
 
 
 def start_batches(df: DataFrame, sink, checkpoint: str, trigger: dict | None = None,
@@ -65,7 +58,7 @@ def start_batches(df: DataFrame, sink, checkpoint: str, trigger: dict | None = N
     """Start ``df`` with a per-batch function sink (``foreachBatch``)."""
     return (df.writeStream.foreachBatch(sink).outputMode(output_mode)
             .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
+            .trigger(**(trigger or DRAIN)).start())
 
 
 def await_planned(query: StreamingQuery) -> bool:

@@ -8,17 +8,18 @@ from pyspark.errors import AnalysisException
 
 from depthflow.plans import batch, stores, streams
 from depthflow.sinks.documents import (
-    DocumentStore, read_upserted, read_version, upsert_documents, write_version,
+    DocumentStore, read_upserted, upsert_documents, write_folder,
 )
 from depthflow.sources.topic import read_topic
 
 
-def test_versioned_folder_rerun_replaces_content(spark):
-    root = os.path.join(tempfile.mkdtemp(prefix="ver-"), "out")
-    df = spark.range(10).withColumnRenamed("id", "x")
-    write_version(df, root)
-    write_version(df.where("x < 3"), root)
-    assert read_version(spark, root).count() == 3
+def test_partitioned_folder_reads_back_plainly_and_takes_no_second_copy(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="folder-"), "out")
+    df = spark.sql("SELECT id AS x, nullif(id % 3, 0) AS part FROM range(10)")
+    write_folder(df, root, ("part",))
+    with pytest.raises(AnalysisException):
+        write_folder(df, root, ("part",))
+    assert sorted(r.x for r in spark.read.parquet(root).collect()) == list(range(10))
 
 
 def test_upsert_keeps_one_document_per_id(spark, data_root):
@@ -48,7 +49,7 @@ def test_window_upsert_equals_batch_totals(spark, data_root):
     assert got.exceptAll(want).count() == 0
 
 
-def test_backfill_and_archive_rerun_add_no_copies(spark, data_root):
+def test_backfill_and_archive_hold_every_row_once(spark, data_root):
     folder = f"{data_root}/odd"
     assert stores.alert_backfill(spark, folder).count() == batch.symbol_alerts(spark, folder).count()
     archive = stores.capture_archive(spark, folder)
@@ -77,11 +78,11 @@ def test_topic_source_asks_for_the_kafka_format(spark):
 def test_spool_caps_records_per_file_and_keeps_every_record(spark, data_root):
     import pyarrow.parquet as pq
 
-    from depthflow.sources.topic import spool_capture
+    from depthflow.sources.topic import spool
 
     recs = spark.read.parquet(f"{data_root}/sf0.001/topic_log.parquet")
     path = os.path.join(tempfile.mkdtemp(prefix="spool-"), "spool")
-    spool_capture(recs, path, 40)
+    spool(recs, path, 40)
     sizes = [pq.ParquetFile(os.path.join(path, f)).metadata.num_rows
              for f in os.listdir(path) if f.endswith(".parquet")]
     assert max(sizes) <= 40
@@ -121,3 +122,11 @@ def test_topic_subscription_options():
     assert opts == {"kafka.bootstrap.servers": "broker.example:9092", "subscribe": "book-depth",
                     "startingOffsets": "earliest", "includeHeaders": "true",
                     "maxOffsetsPerTrigger": "1000"}
+
+
+def test_restarted_alert_upserts_leave_one_document_per_id(spark, data_root):
+    folder = f"{data_root}/odd"
+    stored = stores.alert_upsert(spark, folder, per_batch=50)
+    want = batch.alert_ids(spark, folder).select("_id").distinct()
+    assert stored.count() == want.count() > 0
+    assert stored.select("_id").exceptAll(want).count() == 0

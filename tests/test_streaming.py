@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from depthflow.sinks.documents import DocumentStore, read_documents, write_documents
+from depthflow.sinks.documents import DRAIN, DocumentStore, read_documents, write_documents
 from depthflow.sources.topic import read_capture
 from depthflow.streaming import jobs
 from depthflow.streaming.batches import BatchFolder, await_planned, start_batches, stop_before
@@ -52,7 +52,7 @@ def test_late_rows_follow_the_moving_watermark(spark):
     _write_batches(src)
     stream = read_capture(spark, src, stream=True, max_files_per_trigger=1)
     store = DocumentStore(path=os.path.join(root, "window"))
-    jobs.await_all([jobs.run_depth(stream, store, os.path.join(root, "ck"))])
+    jobs.await_all([jobs.run_depth(stream, store, os.path.join(root, "ck"), trigger=DRAIN)])
     got = {r.window.start: r.sum_bids_q for r in read_documents(spark, store).collect()}
     assert got == {at(0): 43.0, at(60): 132.0, at(120): 16.0}
 
@@ -72,7 +72,7 @@ def test_restart_resumes_after_the_committed_batch(spark, data_root):
     uninterrupted_root = tempfile.mkdtemp(prefix="plain-")
     plain = DocumentStore(path=os.path.join(uninterrupted_root, "window"))
     jobs.await_all([jobs.run_depth(read_capture(spark, data, stream=True), plain,
-                                   os.path.join(uninterrupted_root, "ck"))])
+                                   os.path.join(uninterrupted_root, "ck"), trigger=DRAIN)])
     expected = read_documents(spark, plain)
     assert streamed.count() == expected.count() > 0
     assert streamed.exceptAll(expected).count() == 0
@@ -84,7 +84,7 @@ def test_alert_and_depth_jobs_run_side_by_side(spark, data_root):
     alert_store = DocumentStore(path=os.path.join(root, "bigvolume"))
     window_store = DocumentStore(path=os.path.join(root, "window"))
     queries = jobs.run_all(read_capture(spark, data, stream=True), alert_store, window_store,
-                           os.path.join(root, "ck"))
+                           os.path.join(root, "ck"), trigger=DRAIN)
     assert len({q.id for q in queries}) == 2
     jobs.await_all(queries)
     from depthflow.operators import alerts as alert_ops, book as book_ops
@@ -96,7 +96,7 @@ def test_alert_and_depth_jobs_run_side_by_side(spark, data_root):
     solo_root = tempfile.mkdtemp(prefix="solo-")
     solo = DocumentStore(path=os.path.join(solo_root, "window"))
     jobs.await_all([jobs.run_depth(read_capture(spark, data, stream=True), solo,
-                                   os.path.join(solo_root, "ck"))])
+                                   os.path.join(solo_root, "ck"), trigger=DRAIN)])
     got_windows = read_documents(spark, window_store)
     assert got_windows.count() == read_documents(spark, solo).count() > 0
     assert got_windows.exceptAll(read_documents(spark, solo)).count() == 0
@@ -107,9 +107,9 @@ def test_throttled_totals_plus_late_drops_equal_batch_totals(spark, data_root):
 
     folder = f"{data_root}/sf0.01"
     streamed = {r.window_start: r.sum_bids_q or 0.0
-                for r in streams.throttled_depth(spark, folder, per_batch=200).collect()}
+                for r in streams.throttled_depth(spark, folder, portions=15).collect()}
     dropped = {}
-    for r in streams.late_row_drops(spark, folder, per_batch=200).collect():
+    for r in streams.late_row_drops(spark, folder, portions=15).collect():
         dropped[r.window_start] = dropped.get(r.window_start, 0.0) + \
             (r.bids_q or 0.0) * r.dropped_copies
     full = {r.window_start: r.sum_bids_q or 0.0
@@ -125,13 +125,14 @@ def test_throttled_totals_plus_late_drops_equal_batch_totals(spark, data_root):
 
 def test_intake_cap_bounds_every_micro_batch(spark, data_root):
     from depthflow.plans.streams import spool_stream
-    from depthflow.sources.topic import spool_capture
+    from depthflow.sources.topic import spool
 
     recs = spark.read.parquet(f"{data_root}/sf0.001/topic_log.parquet")
     root = tempfile.mkdtemp(prefix="cap-")
-    spool = spool_capture(recs, os.path.join(root, "spool"), 40)
+    files = spool(recs, os.path.join(root, "spool"), 40)
     store = DocumentStore(path=os.path.join(root, "bigvolume"))
-    query = jobs.run_alerts(spool_stream(spark, spool), store, os.path.join(root, "ck"))
+    query = jobs.run_alerts(spool_stream(spark, files), store, os.path.join(root, "ck"),
+                            trigger=DRAIN)
     jobs.await_all([query])
     sizes = [p["numInputRows"] for p in query.recentProgress if p["numInputRows"] > 0]
     n = recs.count()
@@ -147,16 +148,16 @@ def test_feed_ingest_stream_survives_a_restart(spark, data_root):
     from depthflow.plans import batch
     from depthflow.plans.streams import spool_stream
     from depthflow.sources.feeds import read_feed
-    from depthflow.sources.topic import spool_frames
+    from depthflow.sources.topic import spool
 
     folder = f"{data_root}/sf0.001"
     frames = spark.read.parquet(f"{folder}/feed_frames.parquet")
     feeds = spark.read.parquet(f"{folder}/feeds.parquet")
     root = tempfile.mkdtemp(prefix="ingest-")
-    spool = spool_frames(frames, os.path.join(root, "spool"), 10)
+    files = spool(frames, os.path.join(root, "spool"), 10)
     store, ck = BatchFolder(os.path.join(root, "store")), os.path.join(root, "ck")
     for sink in (stop_before(store, 2), store):
-        await_planned(start_batches(read_feed(spool_stream(spark, spool), "depth", feeds=feeds),
+        await_planned(start_batches(read_feed(spool_stream(spark, files), "depth", feeds=feeds),
                                     sink, ck))
     got = store.read(spark)
     want = batch.feed_ingest(spark, folder)
@@ -173,7 +174,7 @@ def test_upserting_alert_stream_keeps_one_document_per_alert(spark, data_root):
     store = DocumentStore(path=os.path.join(root, "bigvolume"))
     for run in range(2):   # a replay on a fresh checkpoint sends every alert again
         jobs.await_all([jobs.run_alerts(read_capture(spark, data, stream=True), store,
-                                        os.path.join(root, f"ck{run}"), upsert=True)])
+                                        os.path.join(root, f"ck{run}"), trigger=DRAIN, upsert=True)])
     stored = read_upserted(spark, store)
     ids = alert_ops.with_alert_ids(alert_ops.symbol_alerts(book_ops.levels(spark.read.parquet(data))))
     assert stored.count() == ids.select("_id").distinct().count() > 0
@@ -186,5 +187,43 @@ def test_stream_reads_a_dataset_folder_named_like_a_file(spark, data_root):
     recs.repartition(3).write.parquet(folder)
     store = DocumentStore(path=os.path.join(root, "raw"))
     jobs.await_all([write_documents(read_capture(spark, folder, stream=True), store,
-                                    os.path.join(root, "ck"))])
+                                    os.path.join(root, "ck"), DRAIN)])
     assert read_documents(spark, store).count() == recs.count()
+
+
+def test_live_jobs_alert_on_every_relayed_frame(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from depthflow.operators import alerts as alert_ops, book as book_ops
+    from depthflow.plans import streams
+
+    folder = f"{data_root}/sf0.001"
+    got = streams.live_jobs(spark, folder)
+    frames = spark.read.parquet(f"{folder}/feed_frames.parquet").where(
+        "opcode = 'text' AND payload IS NOT NULL")
+    records = frames.select(
+        F.encode("symbol", "UTF-8").alias("key"), F.encode("payload", "UTF-8").alias("value"),
+        F.date_trunc("millisecond", "received_at").alias("timestamp"),
+        F.lit(0).alias("partition"), F.col("frame_id").alias("offset"))
+    want = alert_ops.large_orders(book_ops.levels(records))
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
+
+
+def test_a_timed_job_runs_on_until_stopped_and_any_failure_is_raised(spark, data_root):
+    source = read_capture(spark, f"{data_root}/sf0.001/topic_log.parquet", stream=True)
+    root = tempfile.mkdtemp(prefix="timed-")
+    every = {"processingTime": "1 second"}
+    healthy = jobs.run_alerts(source, DocumentStore(path=os.path.join(root, "alerts")),
+                              os.path.join(root, "ck-alerts"), trigger=every)
+
+    def broken(_batch, _batch_id):
+        raise ValueError("made up for the test")
+
+    failing = start_batches(source, broken, os.path.join(root, "ck-broken"), every)
+    try:
+        with pytest.raises(Exception, match="made up for the test"):
+            jobs.await_all([healthy, failing])
+        assert healthy.isActive
+    finally:
+        healthy.stop()
