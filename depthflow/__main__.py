@@ -1,10 +1,21 @@
-"""Command line: list the ready-made queries or run one over a data folder.
+"""Command line: run ready-made queries over a data folder, or start live jobs.
 
     python -m depthflow list
-    python -m depthflow run tumbling_depth --data /data/capture --out /data/out/depth \
-        [--master local[8]] [--checkpoint-dir hdfs:///shared/depthflow]
+    python -m depthflow run tumbling_depth --data /data/capture --out /data/out/depth
 
-``run`` writes the query's result as Parquet to a new folder ``--out``.
+    python -m depthflow relay --frames /data/frames --servers broker:9092 --topic book-depth \
+        --checkpoint hdfs:///shared/ck/relay
+    python -m depthflow alerts --servers broker:9092 --topic book-depth --store /data/alerts \
+        --checkpoint hdfs:///shared/ck/alerts [--threshold 100000]
+    python -m depthflow depth --servers broker:9092 --topic book-depth \
+        --store mongodb://host:27017 --database book --collection window \
+        --checkpoint hdfs:///shared/ck/depth [--window "1 minute"] [--watermark "1 minute"]
+
+``run`` writes the query's result as Parquet to a new folder ``--out``.  The
+live jobs run every ``--every`` (15 seconds) until stopped, or with
+``--drain`` until they have taken what is there; a failure ends the command
+with an error.  Without ``--servers``, ``--topic-folder`` stands in for the
+topic.
 """
 
 from __future__ import annotations
@@ -16,8 +27,11 @@ from collections.abc import Callable
 
 from depthflow.plans import batch, stores, streams
 from depthflow.session import build_session
+from depthflow.sinks.documents import DRAIN, DocumentStore, TopicSink
+from depthflow.sources.topic import read_capture, read_topic, read_topic_folder
+from depthflow.streaming import jobs
 
-PLAN_MODULES = (batch, streams, stores)
+PLAN_MODULES = (stores, streams, batch)
 
 
 def available() -> dict[str, Callable]:
@@ -33,6 +47,45 @@ def available() -> dict[str, Callable]:
     return found
 
 
+def _add_live_jobs(sub) -> None:
+    relay = sub.add_parser("relay", help="forward captured frames to the topic")
+    relay.add_argument("--frames", required=True, help="folder where captured frames arrive")
+    found = sub.add_parser("alerts", help="append large-order alerts to a store")
+    found.add_argument("--threshold", type=float, default=100_000.0)
+    depth = sub.add_parser("depth", help="append depth totals per time window to a store")
+    depth.add_argument("--window", default="1 minute")
+    depth.add_argument("--watermark", default="1 minute")
+    for job in (found, depth):
+        job.add_argument("--store", required=True, help="folder, or mongodb:// address")
+        job.add_argument("--database")
+        job.add_argument("--collection")
+    for job in (relay, found, depth):
+        topic = job.add_mutually_exclusive_group(required=True)
+        topic.add_argument("--servers", help="brokers of the topic")
+        topic.add_argument("--topic-folder", help="folder that stands in for the topic")
+        job.add_argument("--topic", default="book-depth")
+        job.add_argument("--checkpoint", required=True)
+        job.add_argument("--every", default="15 seconds", help="time between micro-batches")
+        job.add_argument("--drain", action="store_true", help="end once the source is read")
+        job.add_argument("--master", default=None)
+
+
+def start_live_job(spark, args: argparse.Namespace):
+    """Start the relay, alert or depth job that the command names."""
+    trigger = DRAIN if args.drain else {"processingTime": args.every}
+    if args.command == "relay":
+        sink = TopicSink(args.topic, servers=args.servers, path=args.topic_folder)
+        return jobs.run_relay(read_capture(spark, args.frames, stream=True), sink, args.checkpoint,
+                              trigger=trigger)
+    source = (read_topic(spark, args.servers, args.topic) if args.servers
+              else read_topic_folder(spark, args.topic_folder))
+    store = (DocumentStore(uri=args.store, database=args.database, collection=args.collection)
+             if args.store.startswith("mongodb") else DocumentStore(path=args.store))
+    if args.command == "alerts":
+        return jobs.run_alerts(source, store, args.checkpoint, args.threshold, trigger)
+    return jobs.run_depth(source, store, args.checkpoint, args.window, args.watermark, trigger=trigger)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="depthflow", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -43,8 +96,12 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", required=True, help="new folder for the result")
     run.add_argument("--master", default=None)
     run.add_argument("--checkpoint-dir", default=None)
+    _add_live_jobs(sub)
     args = parser.parse_args(argv)
 
+    if args.command in ("relay", "alerts", "depth"):
+        jobs.await_all([start_live_job(build_session(f"depthflow {args.command}", args.master), args)])
+        return 0
     queries = available()
     if args.command == "list":
         for name in sorted(queries):

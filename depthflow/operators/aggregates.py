@@ -210,3 +210,27 @@ def crossed_books(tops: DataFrame, size: str = ONE_MINUTE,
 __all__ = ["crossed_books", "depth_imbalance", "spread_profile", "LARGE_ORDER_THRESHOLD", "alert_counts", "combine", "combined_sum", "depth_by_level",
            "depth_totals", "distinct_updates", "quantity_percentiles", "side_quantities",
            "time_window", "vwap", "windowed_combined"]
+
+
+def ticker_bars(raw: DataFrame, size: str = ONE_MINUTE) -> DataFrame:
+    """Open, high, low and closing price per window and pair from raw ticker messages.
+
+    Prices are the last traded price, field ``c``, in order of time and then
+    ``frame_id``.  Messages that are no complete ticker object, or whose ``c``
+    is not text holding a finite decimal number, are left out.
+    """
+    message = F.try_parse_json("value")
+    text = F.try_variant_get(message, "$.c", "string")
+    typed = raw.select(
+        "timestamp", "symbol", "frame_id",
+        F.try_variant_get(message, "$.e", "string").alias("_event"),
+        F.when(F.schema_of_variant(F.try_variant_get(message, "$.c", "variant")) == "STRING",
+               F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"),
+                      text.try_cast("double"))).alias("_price"))
+    prices = typed.where((F.col("_event") == "24hrTicker") & (F.abs("_price") < float("inf")))
+    order = F.struct("timestamp", "frame_id")
+    bars = prices.groupBy(time_window(size), "symbol").agg(
+        F.min_by("_price", order).alias("open"), F.max("_price").alias("high"),
+        F.min("_price").alias("low"), F.max_by("_price", order).alias("close"),
+        F.count(F.lit(1)).alias("frames"))
+    return bars.select(*flat_window(), "symbol", "open", "high", "low", "close", "frames")

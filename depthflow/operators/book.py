@@ -16,9 +16,6 @@ from pyspark.sql.types import ArrayType, StructType
 from depthflow.functions.columns import element, symbol_from_key, to_float32
 from depthflow.schemas import RECORD_KEY, SNAPSHOT
 
-# One message between a marker before and after it.
-FRAMED = StructType().add("message", ArrayType(SNAPSHOT)).add("end", "integer")
-
 
 def decode(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Topic records to raw messages: payload text, record time, pair symbol.
@@ -34,14 +31,14 @@ def decode(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "partition", "offset", *keep)
 
 
-def snapshots(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Raw message text to typed snapshots with a fixed schema.
+def messages(raw: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """Raw message text typed by ``schema``, in the struct column ``message``.
 
     Field names match with case.  A field that is absent, null or of
     another type is null.  Text that is not exactly one complete JSON object,
-    with nothing before or after it, nulls all three fields: the message is
-    parsed as the only element of an array that a closing field follows, so
-    anything cut off or left over shows.
+    with nothing before or after it, gives a null message: it is parsed as
+    the only element of an array that a closing field follows, so anything
+    cut off or left over shows.
 
     The JSON is parsed exactly once per record: the parsed struct comes out
     of a one-element generator, and the optimizer cannot push a later
@@ -49,13 +46,19 @@ def snapshots(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     text once per reference.
     """
     framed = F.concat(F.lit('{"message":['), F.col("value"), F.lit('],"end":1}'))
+    frame = StructType().add("message", ArrayType(schema)).add("end", "integer")
     parsed = raw.select("timestamp", "symbol", "partition", "offset", *keep,
-                        F.explode(F.array(F.from_json(framed, FRAMED, {"allowSingleQuotes": "false"})))
+                        F.explode(F.array(F.from_json(framed, frame, {"allowSingleQuotes": "false"})))
                         .alias("_frame"))
     whole = (F.col("_frame.end") == 1) & (F.size("_frame.message") == 1)
-    field = lambda name: F.when(whole, F.get("_frame.message", F.lit(0))[name]).alias(name)
     return parsed.select("timestamp", "symbol", "partition", "offset", *keep,
-                         field("lastUpdateId"), field("bids"), field("asks"))
+                         F.when(whole, F.get("_frame.message", F.lit(0))).alias("message"))
+
+
+def snapshots(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Raw message text to typed snapshots; text that ``messages`` rejects nulls all fields."""
+    return messages(raw, SNAPSHOT, keep).select(
+        "timestamp", "symbol", "partition", "offset", *keep, "message.*")
 
 
 def level_pairs(snaps: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

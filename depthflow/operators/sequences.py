@@ -1,10 +1,10 @@
-"""Order-dependent operators: feed outages, late records, update-id
-regressions, book resends and resting-order episodes.
+"""Order-dependent operators: feed outages, late records, update-id drops,
+book resends, level churn and resting-order episodes.
 
 Each of these needs rows in order within a key (a feed, a topic
 partition, a symbol), and one such key may hold a large share of all
 rows.  None of them sorts a whole key in one task: rows are first cut
-into bounded blocks (a time bucket or an offset range), the per-row work
+into blocks bounded by rows (``in_blocks``) or offsets, the per-row work
 is done inside blocks, and only one summary row per block is carried
 across blocks, where the ordered pass is short.
 """
@@ -16,46 +16,40 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from depthflow.functions.columns import seconds_between, to_float32, utc_hour
+from depthflow.functions.columns import flat_window, seconds_between, to_float32
 from depthflow.operators.alerts import LARGE_ORDER_THRESHOLD
 from depthflow.operators.book import drop_copies
 from depthflow.session import cut_lineage
 
 OFFSET_BLOCK = 1 << 20
+SNAPSHOT_ORDER = ["timestamp", "partition", "offset"]
 
 
-def feed_gaps(frames: DataFrame, max_gap_seconds: float = 60.0,
-              bucket_seconds: int = 3600) -> DataFrame:
+def in_blocks(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_block``, a number that rises with ``key`` and then ``order``.
+
+    A block is one range partition, so its size follows from the number of
+    rows and not from how they spread over keys or time.  The result is
+    written to the checkpoint folder, because range bounds are sampled anew
+    whenever a plan runs.
+    """
+    ranged = rows.repartitionByRange(*key, *order)
+    return cut_lineage(ranged.withColumn("_block", F.spark_partition_id()))
+
+
+def feed_gaps(frames: DataFrame, max_gap_seconds: float = 60.0) -> DataFrame:
     """Outages per feed: consecutive frames more than ``max_gap_seconds`` apart.
 
-    Frames are ordered per feed by ``received_at`` (ties by ``frame_id``,
-    which cannot change a gap).  Gaps inside a time bucket come from a
-    window over that bucket; gaps that cross buckets come from the last
-    frame of one non-empty bucket and the first frame of the next.  A feed
-    delivers a bounded number of frames per bucket, so no task holds a
-    whole feed.
+    No such gap fits between two frames of one time bucket of that length,
+    so the first and last frame of every bucket are all that is compared.
     """
     limit_us = int(round(max_gap_seconds * 1_000_000))
-    t = frames.select("feed", "symbol", "received_at", "frame_id",
-                      F.floor(F.unix_seconds("received_at") / bucket_seconds).alias("_b"))
-    inside = Window.partitionBy("feed", "_b").orderBy("received_at", "frame_id")
-    local = (t.select("feed", "symbol", "received_at",
-                      F.lag("received_at").over(inside).alias("_prev"))
-             .where(F.col("_prev").isNotNull())
-             .select("feed", "symbol", F.col("_prev").alias("gap_start"),
-                     F.col("received_at").alias("gap_end")))
-    buckets = t.groupBy("feed", "_b").agg(
-        F.min("received_at").alias("_first"), F.max("received_at").alias("_last"),
-        F.max_by("symbol", "received_at").alias("symbol"))
-    across_w = Window.partitionBy("feed").orderBy("_b")
-    across = (buckets.select("feed", "symbol", "_first",
-                             F.lag("_last").over(across_w).alias("_prev_last"))
-              .where(F.col("_prev_last").isNotNull())
-              .select("feed", "symbol", F.col("_prev_last").alias("gap_start"),
-                      F.col("_first").alias("gap_end")))
-    gaps = local.unionByName(across)
-    gap_us = F.unix_micros("gap_end") - F.unix_micros("gap_start")
-    return (gaps.where(gap_us > F.lit(limit_us))
+    buckets = frames.groupBy("feed", F.floor(F.unix_micros("received_at") / limit_us).alias("_b")).agg(
+        F.min("received_at").alias("gap_end"), F.max("received_at").alias("_last"),
+        F.min_by("symbol", "received_at").alias("symbol"))
+    by_feed = Window.partitionBy("feed").orderBy("_b")
+    gaps = buckets.withColumn("gap_start", F.lag("_last").over(by_feed))
+    return (gaps.where(F.unix_micros("gap_end") - F.unix_micros("gap_start") > limit_us)
             .select("feed", "symbol", "gap_start", "gap_end",
                     seconds_between("gap_end", "gap_start").alias("gap_seconds")))
 
@@ -113,8 +107,56 @@ def prior_value(rows: DataFrame, key: Sequence[str], order: Sequence[str], bucke
                   *[f"_key{i}" for i in range(len(key))]))
 
 
-def book_resends(snaps: DataFrame, size: str = "1 minute", copies: bool = False,
-                 bucket_seconds: int = 3600) -> DataFrame:
+def last_known(rows: DataFrame, key: Sequence[str], order: Sequence[str], bucket: Column,
+               value: str, name: str) -> DataFrame:
+    """Add ``name``: the newest non-null ``value`` of the same key up to and with each row.
+
+    ``bucket`` must be monotone in ``order``, as for ``prior_value``.
+    """
+    b = rows.withColumn("_bucket", bucket)
+    newest = F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.struct(*order)))
+    summary = b.groupBy(*key, "_bucket").agg(newest.alias("_newest"))
+    earlier = Window.partitionBy(*key).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    before = summary.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(key)],
+                            F.col("_bucket").alias("_sb"),
+                            F.last("_newest", ignorenulls=True).over(earlier).alias("_before"))
+    inside = Window.partitionBy(*key, "_bucket").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, 0)
+    ranked = b.withColumn("_inside", F.last(value, ignorenulls=True).over(inside))
+    same = [ranked[k].eqNullSafe(before[f"_key{i}"]) for i, k in enumerate(key)]
+    joined = ranked.join(before, [*same, ranked["_bucket"] == before["_sb"]], "left")
+    return (joined.withColumn(name, F.coalesce("_inside", "_before"))
+            .drop("_bucket", "_sb", "_inside", "_before", *[f"_key{i}" for i in range(len(key))]))
+
+
+def as_of(points: DataFrame, quotes: DataFrame, key: str, name: str) -> DataFrame:
+    """Add ``name`` to ``points``: the newest quote of the same key at or before ``at``.
+
+    Both tables have ``key`` and ``at``; ``quotes`` also has ``tie``, which
+    decides between quotes of one time, and ``quote``, the value taken.
+    Null where no quote is old enough.
+    """
+    both = (quotes.select(key, "at", "tie", "quote")
+            .unionByName(points.select(key, "at", F.struct(*points.columns).alias("_point")),
+                         allowMissingColumns=True)
+            # A quote of the very time of a point comes before it.
+            .withColumn("_is_point", F.col("_point").isNotNull()))
+    order = ["at", "_is_point", "tie"]
+    known = last_known(in_blocks(both, [key], order), [key], order, F.col("_block"), "quote", name)
+    return known.where("_is_point").select("_point.*", name)
+
+
+def _identified(snaps: DataFrame, copies: bool) -> DataFrame:
+    """Snapshots with a symbol and an update id, and the id before each, as ``_previous``."""
+    s = drop_copies(snaps.where(F.col("symbol").isNotNull() & F.col("lastUpdateId").isNotNull())
+                    .select("topic", "partition", "offset", "symbol", "timestamp",
+                            "lastUpdateId"), copies)
+    return prior_value(in_blocks(s, ["symbol"], SNAPSHOT_ORDER), ["symbol"], SNAPSHOT_ORDER,
+                       F.col("_block"), "lastUpdateId", "_previous")
+
+
+def book_resends(snaps: DataFrame, size: str = "1 minute", copies: bool = False) -> DataFrame:
     """Unchanged books sent again, per time window and pair.
 
     A pair's snapshots are its records with a non-null symbol and update
@@ -122,17 +164,10 @@ def book_resends(snaps: DataFrame, size: str = "1 minute", copies: bool = False,
     when its update id equals that of the pair's previous snapshot.  Per
     window: snapshots, resends and their share.
     """
-    s = drop_copies(snaps.where(F.col("symbol").isNotNull() & F.col("lastUpdateId").isNotNull())
-                    .select("topic", "partition", "offset", "symbol", "timestamp",
-                            "lastUpdateId"), copies)
-    bucket = F.floor(F.unix_seconds("timestamp") / bucket_seconds)
-    s = prior_value(s, ["symbol"], ["timestamp", "partition", "offset"], bucket,
-                    "lastUpdateId", "_previous")
     resend = F.coalesce(F.col("lastUpdateId") == F.col("_previous"), F.lit(False))
-    out = s.groupBy(F.window("timestamp", size).alias("window"), "symbol").agg(
+    out = _identified(snaps, copies).groupBy(F.window("timestamp", size).alias("window"), "symbol").agg(
         F.count(F.lit(1)).alias("snapshots"), F.count(F.when(resend, 1)).alias("resends"))
-    return out.select(F.col("window.start").alias("window_start"),
-                      F.col("window.end").alias("window_end"), "symbol", "snapshots", "resends",
+    return out.select(*flat_window(), "symbol", "snapshots", "resends",
                       (F.col("resends") / F.col("snapshots")).alias("resend_share"))
 
 
@@ -142,37 +177,67 @@ def late_records(records: DataFrame, delay_seconds: float = 60.0,
 
     ``max_seen`` is the greatest timestamp at lower offsets of the same
     (topic, partition), computed per block of ``block`` offsets plus one
-    summary row per block (see ``prior_max``).
+    summary row per block (see ``prior_max``).  A copy cannot make its own
+    record late, so ``copies`` are dropped among the few late rows only.
     """
-    r = drop_copies(records.select("topic", "partition", "offset", "symbol", "timestamp"), copies)
+    r = records.select("topic", "partition", "offset", "symbol", "timestamp")
     seen = prior_max(r, ["topic", "partition"], ["offset"], F.floor(F.col("offset") / block),
                      "timestamp", "max_seen")
     delay_us = int(round(delay_seconds * 1_000_000))
     late = seen.where(F.unix_micros("timestamp") < F.unix_micros("max_seen") - F.lit(delay_us))
-    return late.select("topic", "partition", "offset", "symbol", "timestamp", "max_seen",
-                       seconds_between("max_seen", "timestamp").alias("lateness_seconds"))
+    return drop_copies(late, copies).select(
+        "topic", "partition", "offset", "symbol", "timestamp", "max_seen",
+        seconds_between("max_seen", "timestamp").alias("lateness_seconds"))
 
 
-def update_id_regressions(snaps: DataFrame, copies: bool = False,
-                          bucket_seconds: int = 3600) -> DataFrame:
-    """Snapshots whose update id is below one an earlier snapshot of the pair carried.
+def update_id_regressions(snaps: DataFrame, copies: bool = False) -> DataFrame:
+    """Snapshots whose update id is below that of the pair's previous snapshot.
 
     Input: snapshots with ``topic``.  A pair's snapshots are its records
     with a non-null symbol and update id, ordered by (timestamp, partition,
-    offset).  ``max_seen_id`` is the greatest update id among earlier
-    snapshots of the pair; a snapshot regresses when its id is lower, as
-    when a relay resends an old book after a reconnect.  ``behind`` is the
-    difference.
+    offset).  Ids only rise at the exchange, so a drop shows that a relay
+    sent an old book, as after a reconnect.  ``behind`` is the difference.
     """
-    s = drop_copies(snaps.where(F.col("symbol").isNotNull() & F.col("lastUpdateId").isNotNull())
-                    .select("topic", "partition", "offset", "symbol", "timestamp",
-                            "lastUpdateId"), copies)
-    bucket = F.floor(F.unix_seconds("timestamp") / bucket_seconds)
-    seen = prior_max(s, ["symbol"], ["timestamp", "partition", "offset"], bucket,
-                     "lastUpdateId", "max_seen_id")
-    return (seen.where(F.col("lastUpdateId") < F.col("max_seen_id"))
-            .select("topic", "partition", "offset", "symbol", "timestamp", "lastUpdateId",
-                    "max_seen_id", (F.col("max_seen_id") - F.col("lastUpdateId")).alias("behind")))
+    dropped = _identified(snaps, copies).where(F.col("lastUpdateId") < F.col("_previous"))
+    return dropped.select("topic", "partition", "offset", "symbol", "timestamp", "lastUpdateId",
+                          F.col("_previous").alias("previous_id"),
+                          (F.col("_previous") - F.col("lastUpdateId")).alias("behind"))
+
+
+def _prices(side: str) -> Column:
+    """The non-null 32-bit prices listed on one side."""
+    return F.filter(F.transform(F.col(side), lambda e: to_float32(F.get(e, F.lit(0)))),
+                    lambda p: p.isNotNull())
+
+
+def _yields_levels() -> Column:
+    return (F.col("bids").isNotNull() & F.col("asks").isNotNull()
+            & (F.greatest(F.size("bids"), F.size("asks")) > 0))
+
+
+def level_churn(snaps: DataFrame, size: str = "1 minute", copies: bool = False) -> DataFrame:
+    """Price levels that appear and vanish between a pair's consecutive snapshots.
+
+    Input: snapshots with ``topic``.  A level is a side and a 32-bit price,
+    whatever its quantity.  Each snapshot but a pair's first is compared
+    with the one before it and counts in its own window.
+    """
+    s = drop_copies(snaps.where(F.col("symbol").isNotNull() & _yields_levels()).select(
+        "topic", "partition", "offset", "symbol", "timestamp",
+        F.struct(F.array_distinct(_prices("bids")).alias("bid"),
+                 F.array_distinct(_prices("asks")).alias("ask")).alias("_levels")), copies)
+    s = prior_value(in_blocks(s, ["symbol"], SNAPSHOT_ORDER), ["symbol"], SNAPSHOT_ORDER,
+                    F.col("_block"), "_levels", "_previous")
+
+    def only_in(one: str, other: str) -> Column:
+        return (F.size(F.array_except(f"{one}.bid", f"{other}.bid"))
+                + F.size(F.array_except(f"{one}.ask", f"{other}.ask")))
+
+    churn = s.where(F.col("_previous").isNotNull()).groupBy(
+        F.window("timestamp", size).alias("window"), "symbol").agg(
+        F.count(F.lit(1)).alias("snapshots"), F.sum(only_in("_levels", "_previous")).alias("appeared"),
+        F.sum(only_in("_previous", "_levels")).alias("vanished"))
+    return churn.select(*flat_window(), "symbol", "snapshots", "appeared", "vanished")
 
 
 def sequence_numbers(rows: DataFrame, key: Sequence[str], order: Sequence[str],
@@ -210,30 +275,45 @@ def _large_entries(arr: str, side: str, threshold: float) -> Column:
                     & F.coalesce(s["qty"] > F.lit(threshold), F.lit(False)))
 
 
+def numbered_snapshots(snaps: DataFrame, threshold: float = LARGE_ORDER_THRESHOLD,
+                       copies: bool = False, **extra: Column) -> DataFrame:
+    """Snapshots of each symbol numbered in order as ``_idx``, with their ``_large`` entries.
+
+    Input: snapshots with ``topic``; ``copies`` drops capture copies once
+    each record is reduced to its large entries and the ``extra`` columns.
+    """
+    s = snaps.where(F.col("symbol").isNotNull() & _yields_levels()).select(
+        "topic", "symbol", *SNAPSHOT_ORDER,
+        F.concat(_large_entries("bids", "bid", threshold),
+                 _large_entries("asks", "ask", threshold)).alias("_large"),
+        *[column.alias(name) for name, column in extra.items()])
+    s = in_blocks(drop_copies(s, copies).drop("topic"), ["symbol"], SNAPSHOT_ORDER)
+    return sequence_numbers(s, ["symbol"], SNAPSHOT_ORDER, F.col("_block"), "_idx").drop("_block")
+
+
 def large_order_episodes(snaps: DataFrame, threshold: float = LARGE_ORDER_THRESHOLD,
                          chunk: int = 4096, copies: bool = False) -> DataFrame:
     """Resting large orders: runs of consecutive snapshots with a large entry
     at the same side and 32-bit price.
 
-    Input: snapshots with ``topic``; ``copies`` drops capture copies once
-    each record is reduced to its large entries.  A symbol's
-    snapshots are its records that yield level rows, numbered in order of
+    Input: snapshots with ``topic``, capture copies included if ``copies``
+    is set.  A symbol's snapshots are its records that yield level rows, numbered in order of
     (timestamp, partition, offset).  Large entries are picked out inside
     each row with higher-order functions, so clean levels are never
     exploded.  Runs are found per (symbol, side, price) first inside
     chunks of ``chunk`` snapshot numbers; runs at a chunk boundary are then
     joined across chunks in a short ordered pass.
     """
-    yields = (F.col("bids").isNotNull() & F.col("asks").isNotNull()
-              & (F.greatest(F.size("bids"), F.size("asks")) > 0))
-    s = snaps.where(F.col("symbol").isNotNull() & yields).select(
-        "topic", "symbol", "timestamp", "partition", "offset",
-        F.concat(_large_entries("bids", "bid", threshold),
-                 _large_entries("asks", "ask", threshold)).alias("_large"))
-    s = cut_lineage(drop_copies(s, copies).drop("topic"))
-    s = sequence_numbers(s, ["symbol"], ["timestamp", "partition", "offset"],
-                         utc_hour("timestamp"), "_idx")
-    pos = F.struct("timestamp", "partition", "offset")
+    return episodes_of(numbered_snapshots(snaps, threshold, copies), chunk).select(*EPISODE_COLUMNS)
+
+
+EPISODE_COLUMNS = ["symbol", "side", "price", "first_partition", "first_offset", "first_seen",
+                   "last_seen", "snapshots", "max_qty"]
+
+
+def episodes_of(s: DataFrame, chunk: int = 4096) -> DataFrame:
+    """Episodes in numbered snapshots, with the numbers of their first and last snapshot."""
+    pos = F.struct(*SNAPSHOT_ORDER, "_idx")
     members = (s.select("symbol", "_idx", pos.alias("_pos"), F.inline("_large"))
                .groupBy("symbol", "side", "price", "_idx")
                .agg(F.max("qty").alias("qty"), F.first("_pos").alias("_pos")))
@@ -270,7 +350,58 @@ def large_order_episodes(snaps: DataFrame, threshold: float = LARGE_ORDER_THRESH
         F.col("_first.offset").alias("first_offset"),
         F.col("_first.timestamp").alias("first_seen"),
         F.col("_last.timestamp").alias("last_seen"),
-        "snapshots", "max_qty")
+        "snapshots", "max_qty",
+        F.col("_first._idx").alias("first_idx"), F.col("_last._idx").alias("last_idx"))
+
+
+def order_exits(snaps: DataFrame, threshold: float = LARGE_ORDER_THRESHOLD,
+                copies: bool = False) -> DataFrame:
+    """How each large resting order ended, judged by the pair's next snapshot.
+
+    ``open``: there is no next snapshot.  ``shrunk``: the price is still
+    listed.  ``unseen``: the side lists nothing, or the price lies beyond its
+    worst price.  ``passed``: the price lies ahead of the best one, so the
+    market went through it.  ``pulled``: the order left a price that the
+    book still covers.
+    """
+    listed = lambda side: F.filter(_prices(side), lambda p: ~F.isnan(p))
+    s = numbered_snapshots(snaps, threshold, copies, bid=listed("bids"), ask=listed("asks"))
+    episodes = episodes_of(s).where(~F.isnan("price"))
+    following = s.select("symbol", (F.col("_idx") - 1).alias("last_idx"),
+                         F.col("timestamp").alias("ended_at"), "bid", "ask")
+    ended = episodes.join(following, ["symbol", "last_idx"], "left")
+    is_bid = F.col("side") == "bid"
+    prices = F.when(is_bid, F.col("bid")).otherwise(F.col("ask"))
+    below, above = F.col("price") < F.array_min(prices), F.col("price") > F.array_max(prices)
+    outcome = (F.when(F.col("ended_at").isNull(), "open")
+               .when(F.array_contains(prices, F.col("price")), "shrunk")
+               .when((F.size(prices) == 0) | F.when(is_bid, below).otherwise(above), "unseen")
+               .when(F.when(is_bid, above).otherwise(below), "passed")
+               .otherwise("pulled"))
+    return ended.select("symbol", "side", "price", "first_partition", "first_offset", "last_seen",
+                        "ended_at", outcome.alias("outcome"))
+
+
+def alert_price_moves(snaps: DataFrame, threshold: float = LARGE_ORDER_THRESHOLD,
+                      horizon: str = "1 minute", copies: bool = False) -> DataFrame:
+    """How far the mid price moves within ``horizon`` after a large order first appears.
+
+    ``mid_first`` is the mid of the order's first snapshot and ``mid_later``
+    that of the pair's last snapshot after it within the horizon.
+    """
+    best = lambda side: to_float32(F.get(F.get(side, F.lit(0)), F.lit(0))).cast("double")
+    s = numbered_snapshots(snaps, threshold, copies, mid=(best("bids") + best("asks")) / 2)
+    mids = s.where(F.col("mid").isNotNull() & ~F.isnan("mid"))
+    first = mids.select("symbol", F.col("_idx").alias("first_idx"), F.col("mid").alias("mid_first"))
+    episodes = (episodes_of(s).join(first, ["symbol", "first_idx"], "left")
+                .withColumn("at", F.col("first_seen") + F.expr(f"INTERVAL {horizon}")))
+    quotes = mids.select("symbol", F.col("timestamp").alias("at"), F.struct("partition", "offset").alias("tie"),
+                         F.struct("timestamp", "mid").alias("quote"))
+    later = as_of(episodes, quotes, "symbol", "_later").withColumn(
+        "mid_later", F.when(F.col("_later.timestamp") > F.col("first_seen"), F.col("_later.mid")))
+    move = F.when(F.col("mid_first") != 0, F.col("mid_later") / F.col("mid_first") - 1)
+    return later.select("symbol", "side", "price", "first_partition", "first_offset", "first_seen",
+                        "mid_first", "mid_later", move.alias("move"))
 
 
 # Upper bounds, in seconds, of the episode-duration buckets: a single

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from depthflow.operators import aggregates as agg
 from depthflow.functions.columns import symbol_from_key
-from depthflow.operators import alerts, book, quality, records, sequences
+from depthflow.operators import alerts, book, liquidity, quality, rebuild, records, sequences
+from depthflow.schemas import BOOK_MESSAGE
 from depthflow.sources.feeds import merge_feeds, read_feed
 from depthflow.sources.topic import read_table
 
@@ -198,20 +199,10 @@ def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- data quality and sequences ------------------------------------------------
 
-def record_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation verdict of every distinct record as a book snapshot."""
-    raw = book.decode(topic_log(spark, data_dir), keep=("topic",))
-    return quality.record_verdicts(raw, copies=True)
-
-
 def verdict_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct records per UTC hour, pair and verdict."""
-    return quality.verdict_counts(record_verdicts(spark, data_dir))
-
-
-def frame_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation verdict of every captured frame."""
-    return quality.frame_verdicts(read_table(spark, data_dir, "feed_frames"))
+    raw = book.decode(topic_log(spark, data_dir), keep=("topic",))
+    return quality.verdict_counts(quality.record_verdicts(raw, copies=True))
 
 
 def bad_level_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,7 +250,7 @@ def crossed_books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def update_id_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshots whose update id falls below one the pair already carried."""
+    """Snapshots whose update id falls below that of the pair's previous snapshot."""
     return sequences.update_id_regressions(keyed_snapshots(spark, data_dir), copies=True)
 
 
@@ -271,3 +262,54 @@ def resting_order_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 def book_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots and unchanged resends per minute and pair."""
     return sequences.book_resends(keyed_snapshots(spark, data_dir), copies=True)
+
+
+def level_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price levels that appear and vanish between consecutive snapshots, per minute and pair."""
+    return sequences.level_churn(keyed_snapshots(spark, data_dir), copies=True)
+
+
+def order_exits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each large resting order ended: open, shrunk, unseen, passed or pulled."""
+    return sequences.order_exits(keyed_snapshots(spark, data_dir), copies=True)
+
+
+def alert_price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move of the mid price in the minute after each large resting order first appears."""
+    return sequences.alert_price_moves(keyed_snapshots(spark, data_dir), copies=True)
+
+
+def minute_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's full book at the end of every minute, from snapshots and depth events."""
+    raw = book.decode(topic_log(spark, data_dir), keep=("topic",))
+    return rebuild.minute_books(book.messages(raw, BOOK_MESSAGE, keep=("topic",)), copies=True)
+
+
+# -- deep books ----------------------------------------------------------------------
+
+def deep_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots of the capture of 1,000-level books, copies included."""
+    deep = read_table(spark, data_dir, "deep_log")
+    return book.snapshots(book.decode(deep, keep=("topic",)), keep=("topic",))
+
+
+def fill_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average price of buying and selling 100,000 units at once, per deep snapshot."""
+    return liquidity.fill_cost(deep_snapshots(spark, data_dir), copies=True)
+
+
+def depth_near_mid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average quantity within 0.1, 0.5, 1 and 2 percent of the mid, per minute and pair."""
+    return liquidity.depth_near_mid(deep_snapshots(spark, data_dir), copies=True)
+
+
+def quote_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap between a coin's two books, each against its own quote currency."""
+    return liquidity.quote_gap(book.top_of_book(deep_snapshots(spark, data_dir), copies=True))
+
+
+# -- tickers -------------------------------------------------------------------------
+
+def ticker_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open, high, low and closing price per minute and pair from ticker frames."""
+    return agg.ticker_bars(ticker_ingest(spark, data_dir))

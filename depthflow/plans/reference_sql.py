@@ -368,7 +368,7 @@ SELECT frame_id, feed, symbol, channel, received_at,
 FROM f
 """
 
-LARGE_ORDER_EPISODES = _with(r"""
+_LARGE_ORDER_RUNS = _with(r"""
 , snaps AS (
   SELECT * FROM (SELECT DISTINCT ON (topic, part, off) * FROM typed)
   WHERE symbol IS NOT NULL AND bids IS NOT NULL AND asks IS NOT NULL
@@ -395,11 +395,14 @@ runs AS (
   SELECT l.*, idx - row_number() OVER (PARTITION BY symbol, side, price ORDER BY idx) AS g
   FROM large l
 )
+""")
+
+LARGE_ORDER_EPISODES = _LARGE_ORDER_RUNS + """
 SELECT symbol, side, price, arg_min(part, idx) AS first_partition,
        arg_min(off, idx) AS first_offset, arg_min(ts, idx) AS first_seen,
        arg_max(ts, idx) AS last_seen, COUNT(*) AS snapshots, max(qty) AS max_qty
 FROM runs GROUP BY symbol, side, price, g
-""")
+"""
 
 DEPTH_IMBALANCE = _with(f"""
 , near AS (
@@ -453,14 +456,8 @@ UPDATE_ID_REGRESSIONS = _with("""
   SELECT DISTINCT ON (topic, part, off) topic, part, off, symbol, ts, uid FROM typed
   WHERE symbol IS NOT NULL AND uid IS NOT NULL
 ),
-s AS (
-  SELECT d.*, max(uid) OVER (PARTITION BY symbol ORDER BY ts, part, off
-              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_seen_id
-  FROM d
-)
-SELECT topic, part AS "partition", off AS "offset", symbol, ts AS "timestamp",
-       uid AS "lastUpdateId", max_seen_id, max_seen_id - uid AS behind
-FROM s WHERE uid < max_seen_id
+s AS (SELECT d.*, lag(uid) OVER (PARTITION BY symbol ORDER BY ts, part, off) AS prev FROM d)
+SELECT topic, part, off, symbol, ts, uid, prev, prev - uid FROM s WHERE uid < prev
 """)
 
 RESTING_ORDER_SURVIVAL = f"""
@@ -505,7 +502,189 @@ SELECT {_window('m', 1)}, symbol, COUNT(*) AS quoted,
 FROM t GROUP BY m, symbol
 """
 
+_EPISODES = """, episodes AS (
+  SELECT symbol, side, price, arg_min(part, idx) AS first_part, arg_min(off, idx) AS first_off,
+         arg_min(ts, idx) AS first_ts, arg_max(ts, idx) AS last_ts,
+         min(idx) AS first_idx, max(idx) AS last_idx
+  FROM runs GROUP BY symbol, side, price, g
+),
+mids AS (
+  SELECT symbol, idx, ts, part, off,
+         (TRY_CAST(bids[1][1] AS FLOAT)::DOUBLE + TRY_CAST(asks[1][1] AS FLOAT)::DOUBLE) / 2 AS mid
+  FROM numbered
+)
+"""
+
+ORDER_EXITS = _LARGE_ORDER_RUNS + _EPISODES + """, listed AS (
+  SELECT symbol, idx, side, min(price) AS lo, max(price) AS hi, list(price) AS prices
+  FROM entries WHERE price IS NOT NULL AND NOT isnan(price) GROUP BY symbol, idx, side
+)
+SELECT e.symbol, e.side, e.price, first_part, first_off, last_ts, n.ts,
+       CASE WHEN n.ts IS NULL THEN 'open'
+            WHEN list_contains(l.prices, e.price) THEN 'shrunk'
+            WHEN l.lo IS NULL OR (e.side = 'ask' AND e.price > l.hi) OR (e.side = 'bid' AND e.price < l.lo)
+            THEN 'unseen'
+            WHEN (e.side = 'ask' AND e.price < l.lo) OR (e.side = 'bid' AND e.price > l.hi) THEN 'passed'
+            ELSE 'pulled' END
+FROM episodes e LEFT JOIN numbered n ON n.symbol = e.symbol AND n.idx = e.last_idx + 1
+LEFT JOIN listed l ON l.symbol = e.symbol AND l.idx = e.last_idx + 1 AND l.side = e.side
+WHERE NOT isnan(e.price)
+"""
+
+ALERT_PRICE_MOVES = _LARGE_ORDER_RUNS + _EPISODES + """, moved AS (
+  SELECT e.*, (SELECT any_value(mid) FROM mids m WHERE m.symbol = e.symbol AND m.idx = e.first_idx
+               AND NOT isnan(mid)) AS mid_first,
+         (SELECT arg_max(mid, idx) FROM mids m WHERE m.symbol = e.symbol AND mid IS NOT NULL
+          AND NOT isnan(mid) AND m.ts > e.first_ts AND m.ts <= e.first_ts + INTERVAL 1 MINUTE) AS mid_later
+  FROM episodes e
+)
+SELECT symbol, side, price, first_part, first_off, first_ts, mid_first, mid_later,
+       CASE WHEN mid_first <> 0 THEN mid_later / mid_first - 1 END
+FROM moved
+"""
+
+LEVEL_CHURN = _LARGE_ORDER_RUNS + f""", listed AS (
+  SELECT DISTINCT symbol, idx, side, price FROM entries WHERE price IS NOT NULL
+),
+changes AS (
+  SELECT coalesce(a.symbol, b.symbol) AS symbol, coalesce(a.idx, b.idx + 1) AS idx,
+         COUNT(*) FILTER (WHERE b.idx IS NULL) AS appeared, COUNT(*) FILTER (WHERE a.idx IS NULL) AS vanished
+  FROM listed a FULL JOIN listed b
+    ON a.symbol = b.symbol AND a.idx = b.idx + 1 AND a.side = b.side AND a.price = b.price
+  GROUP BY 1, 2
+),
+compared AS (
+  SELECT n.symbol, floor(epoch_us(n.ts) / 60000000)::BIGINT AS m, c.appeared, c.vanished
+  FROM numbered n LEFT JOIN changes c ON c.symbol = n.symbol AND c.idx = n.idx WHERE n.idx > 1
+)
+SELECT {_window('m', 1)}, symbol, COUNT(*), coalesce(SUM(appeared), 0)::BIGINT, coalesce(SUM(vanished), 0)::BIGINT
+FROM compared GROUP BY m, symbol
+"""
+
+MINUTE_BOOKS = _with(f"""
+, msgs AS (
+  SELECT *, coalesce(greatest(len(bids), len(asks)) > 0 AND bids IS NOT NULL AND asks IS NOT NULL, false) AS whole
+  FROM (SELECT DISTINCT ON (topic, part, off) * FROM typed) WHERE symbol IS NOT NULL
+),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts, part, off) AS idx,
+         floor(epoch_us(ts) / 60000000)::BIGINT AS m
+  FROM msgs WHERE whole OR json_extract_string(j, '$.e') = 'depthUpdate'
+),
+sides_of AS (
+  SELECT symbol, idx, 'bid' AS side, CAST(json_extract(j, CASE WHEN whole THEN '$.bids' ELSE '$.b' END) AS JSON[]) AS es
+  FROM ordered
+  UNION ALL
+  SELECT symbol, idx, 'ask', CAST(json_extract(j, CASE WHEN whole THEN '$.asks' ELSE '$.a' END) AS JSON[])
+  FROM ordered
+),
+changed AS (
+  SELECT symbol, idx, side, r.i AS place, TRY_CAST(json_extract_string(es[r.i + 1], '$[0]') AS FLOAT) AS price,
+         TRY_CAST(json_extract_string(es[r.i + 1], '$[1]') AS FLOAT) AS qty
+  FROM sides_of, range(len(es)) r(i)
+),
+ends AS (
+  SELECT symbol, m, max(idx) AS last, (SELECT max(b.idx) FROM ordered b WHERE b.symbol = o.symbol
+                                       AND b.whole AND b.m <= o.m) AS base
+  FROM ordered o GROUP BY symbol, m
+),
+books AS (
+  SELECT e.m, e.symbol, c.side, c.price, arg_max(c.qty, c.idx * 1000000 + c.place) AS qty
+  FROM ends e JOIN changed c ON c.symbol = e.symbol AND c.idx BETWEEN e.base AND e.last
+  WHERE c.price IS NOT NULL AND c.qty IS NOT NULL AND NOT isnan(c.price) AND NOT isnan(c.qty)
+  GROUP BY e.m, e.symbol, c.side, c.price
+)
+SELECT {_window('m', 1)}, symbol, side, price, qty FROM books WHERE qty > 0
+""")
+
+# The queries on deep books state the same parse over another table.
+_DEEP_ENTRIES = _LARGE_ORDER_RUNS.replace("topic_log", "deep_log").replace(
+    "WHERE symbol IS NOT NULL AND bids", "WHERE bids").split("numbered AS (")[0] + """
+flat AS (
+  SELECT topic, part, off, 'bid' AS side, TRY_CAST(e[1] AS FLOAT)::DOUBLE AS price,
+         TRY_CAST(e[2] AS FLOAT)::DOUBLE AS qty FROM snaps, unnest(bids) u(e)
+  UNION ALL
+  SELECT topic, part, off, 'ask', TRY_CAST(e[1] AS FLOAT)::DOUBLE, TRY_CAST(e[2] AS FLOAT)::DOUBLE
+  FROM snaps, unnest(asks) u(e)
+),
+clean AS (SELECT * FROM flat WHERE price IS NOT NULL AND qty IS NOT NULL AND NOT isnan(price) AND NOT isnan(qty)),
+tops AS (
+  SELECT topic, part, off, symbol, ts, TRY_CAST(bids[1][1] AS FLOAT)::DOUBLE AS bid,
+         TRY_CAST(asks[1][1] AS FLOAT)::DOUBLE AS ask, (bid + ask) / 2 AS mid
+  FROM snaps
+)
+"""
+
+FILL_COST = _DEEP_ENTRIES + """, filled AS (
+  SELECT *, sum(qty) OVER (PARTITION BY topic, part, off, side ORDER BY CASE side WHEN 'ask' THEN price ELSE -price END,
+                           qty ROWS UNBOUNDED PRECEDING) AS upto
+  FROM clean WHERE qty > 0
+),
+paid AS (
+  SELECT topic, part, off, side, CASE WHEN max(upto) >= 100000 THEN
+         sum(price * greatest(least(qty, 100000 - (upto - qty)), 0)) / 100000 END AS unit
+  FROM filled GROUP BY topic, part, off, side
+)
+SELECT t.topic, t.part, t.off, t.symbol, t.ts, b.unit, s.unit,
+       CASE WHEN s.unit <> 0 THEN b.unit / s.unit - 1 END
+FROM tops t LEFT JOIN paid b ON (b.topic, b.part, b.off, b.side) = (t.topic, t.part, t.off, 'ask')
+LEFT JOIN paid s ON (s.topic, s.part, s.off, s.side) = (t.topic, t.part, t.off, 'bid')
+"""
+
+DEPTH_NEAR_MID = _DEEP_ENTRIES + f""", priced AS (
+  SELECT *, floor(epoch_us(ts) / 60000000)::BIGINT AS m FROM tops WHERE mid > 0 AND NOT isnan(mid)
+),
+bands AS (SELECT unnest([10, 50, 100, 200]) AS bp),
+near AS (
+  SELECT p.m, p.symbol, b.bp, p.topic, p.part, p.off,
+         coalesce(sum(qty) FILTER (WHERE side = 'bid' AND abs(price - mid) <= mid * (bp / 10000.0::DOUBLE)), 0) AS bq,
+         coalesce(sum(qty) FILTER (WHERE side = 'ask' AND abs(price - mid) <= mid * (bp / 10000.0::DOUBLE)), 0) AS aq
+  FROM priced p CROSS JOIN bands b LEFT JOIN clean c ON (c.topic, c.part, c.off) = (p.topic, p.part, p.off)
+  GROUP BY ALL
+)
+SELECT {_window('m', 1)}, symbol, bp, COUNT(*), SUM(bq) / COUNT(*), SUM(aq) / COUNT(*)
+FROM near GROUP BY m, symbol, bp
+"""
+
+QUOTE_GAP = _DEEP_ENTRIES + """, quoted AS (
+  SELECT *, left(symbol, -4) AS coin, right(symbol, 4) AS quote FROM tops
+  WHERE mid IS NOT NULL AND NOT isnan(mid) AND length(symbol) > 4
+),
+pairs AS (
+  SELECT a.*, (SELECT arg_max(struct_pack(ts := b.ts, mid := b.mid, bid := b.bid, ask := b.ask), (b.ts, b.part, b.off))
+               FROM quoted b WHERE b.coin = a.coin AND b.quote = 'USDV' AND b.ts <= a.ts
+               AND b.ts >= a.ts - INTERVAL 1 MINUTE) AS o
+  FROM quoted a WHERE a.quote = 'USDQ'
+)
+SELECT topic, part, off, coin, ts, o.ts, CASE WHEN o.mid <> 0 THEN mid / o.mid - 1 END,
+       CASE WHEN o.ts IS NOT NULL THEN greatest(bid - o.ask, o.bid - ask) END
+FROM pairs
+"""
+
+TICKER_BARS = f"""
+WITH t AS (
+  SELECT *, floor(epoch_us("timestamp") / 60000000)::BIGINT AS m,
+         CASE WHEN json_valid(value) THEN value END AS j
+  FROM ({TICKER_INGEST})
+),
+p AS (
+  SELECT *, TRY_CAST(json_extract_string(j, '$.c') AS DOUBLE) AS c FROM t
+  WHERE json_extract_string(j, '$.e') = '24hrTicker' AND json_type(j, '$.c') = 'VARCHAR'
+)
+SELECT {_window('m', 1)}, symbol, arg_min(c, ("timestamp", frame_id)), max(c), min(c),
+       arg_max(c, ("timestamp", frame_id)), COUNT(*)
+FROM p WHERE isfinite(c) GROUP BY m, symbol
+"""
+
 REFERENCE_SQL = {
+    "order_exits": ORDER_EXITS,
+    "alert_price_moves": ALERT_PRICE_MOVES,
+    "level_churn": LEVEL_CHURN,
+    "minute_books": MINUTE_BOOKS,
+    "fill_cost": FILL_COST,
+    "depth_near_mid": DEPTH_NEAR_MID,
+    "quote_gap": QUOTE_GAP,
+    "ticker_bars": TICKER_BARS,
     "crossed_books": CROSSED_BOOKS,
     "book_resends": BOOK_RESENDS,
     "resting_order_survival": RESTING_ORDER_SURVIVAL,

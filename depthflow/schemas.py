@@ -9,7 +9,15 @@ SNAPSHOT = T.StructType([
     T.StructField("asks", T.ArrayType(T.ArrayType(T.StringType()))),
 ])
 
-# The same fields with sides of any entries, used to tell an array from other values.
+# A snapshot or an incremental depth event, whose sides are ``b`` and ``a``.
+BOOK_MESSAGE = T.StructType([
+    *SNAPSHOT.fields,
+    T.StructField("e", T.StringType()),
+    T.StructField("b", SNAPSHOT["bids"].dataType),
+    T.StructField("a", SNAPSHOT["asks"].dataType),
+])
+
+# The fields of a snapshot with sides of any entries, used to tell an array from other values.
 SNAPSHOT_SIDES = T.StructType([
     T.StructField("bids", T.ArrayType(T.StringType())),
     T.StructField("asks", T.ArrayType(T.StringType())),

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("topic_log", "feed_frames", "feeds")
+TABLES = ("topic_log", "deep_log", "feed_frames", "feeds")
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -18,3 +18,14 @@ def test_run_writes_the_result(spark, data_root, capsys):
     assert spark.read.parquet(out).count() > 0
     assert main(["list"]) == 0
     assert "tumbling_depth" in capsys.readouterr().out
+
+
+def test_live_commands_carry_frames_through_the_topic_into_both_stores(spark, data_root):
+    root = tempfile.mkdtemp(prefix="live-")
+    topic = ["--topic-folder", f"{root}/topic", "--drain"]
+    assert main(["relay", "--frames", f"{data_root}/sf0.001/feed_frames.parquet",
+                 "--checkpoint", f"{root}/ck-relay", *topic]) == 0
+    for job in ("alerts", "depth"):
+        assert main([job, "--store", f"{root}/{job}", "--checkpoint", f"{root}/ck-{job}", *topic]) == 0
+    assert spark.read.parquet(f"{root}/alerts").where("bids_q > 100000 OR asks_q > 100000").count() > 0
+    assert spark.read.parquet(f"{root}/depth").select("window.start").distinct().count() > 0

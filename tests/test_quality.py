@@ -80,10 +80,13 @@ def test_capture_latency_uses_first_numeric_header(spark):
 
 def test_feed_gaps_across_buckets_match_brute_force(spark, data_root):
     frames = spark.read.parquet(f"{data_root}/odd/feed_frames.parquet")
-    small = sequences.feed_gaps(frames, bucket_seconds=120)
-    large = sequences.feed_gaps(frames, bucket_seconds=86400)
-    assert small.count() == large.count() > 0
-    assert small.exceptAll(large).count() == 0
+    times = {}
+    for r in frames.select("feed", "received_at").collect():
+        times.setdefault(r.feed, []).append(r.received_at)
+    want = sorted((feed, a, b) for feed, seen in times.items()
+                  for a, b in zip(sorted(seen), sorted(seen)[1:]) if b - a > dt.timedelta(minutes=1))
+    got = sorted((r.feed, r.gap_start, r.gap_end) for r in sequences.feed_gaps(frames).collect())
+    assert got == want and len(got) > 0
 
 
 def test_late_records_independent_of_block_size(spark, data_root):
@@ -111,12 +114,21 @@ def test_sequence_numbers_span_buckets_and_null_keys(spark):
     assert got == sorted((k or "", t, t + 1) for k, t in rows)
 
 
-def test_update_id_regressions_independent_of_bucket_size(spark, data_root):
-    snaps = batch.keyed_snapshots(spark, f"{data_root}/odd")
-    a = sorted(map(tuple, sequences.update_id_regressions(snaps, copies=True,
-                                                          bucket_seconds=60).collect()))
-    b = sorted(map(tuple, sequences.update_id_regressions(snaps, copies=True).collect()))
-    assert a == b and len(a) > 0
+def test_one_high_update_id_gives_one_regression(spark):
+    # Made up for the test: ids rise by one but for a single outlier.
+    recs = topic_records(spark, [(t, f'{{"lastUpdateId":{i},"bids":[["1","1"]],"asks":[]}}')
+                                 for t, i in enumerate([1, 2, 900, 4, 5, 6])])
+    snaps = book.snapshots(book.decode(recs, keep=("topic",)), keep=("topic",))
+    got = sequences.update_id_regressions(snaps).collect()
+    assert [(r.offset, r.previous_id, r.behind) for r in got] == [(3, 900, 896)]
+
+
+def test_a_busy_hour_of_one_pair_is_cut_into_several_blocks(spark):
+    rows = spark.range(20000).select(F.lit("AAAUSD").alias("symbol"), F.col("id").alias("t"))
+    blocks = sequences.in_blocks(rows.repartition(4), ["symbol"], ["t"])
+    spans = sorted((r.lo, r.hi) for r in blocks.groupBy("_block").agg(
+        F.min("t").alias("lo"), F.max("t").alias("hi")).collect())
+    assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
 
 
 def test_survival_buckets_include_their_upper_bound(spark):
