@@ -4,8 +4,8 @@ Numbers and dates are validated and then permuted within their format by a
 keyed Feistel network: two halves of the digits take turns in being shifted
 by a keyed hash of the other half.  Different values stay different, and
 equal values get the same pseudonym in every document, so records stay
-linked without the original.  A card number keeps its length and whether its
-check digit is right, a date stays a date, an address keeps four numbers up
+linked without the original.  A card number keeps its length and a right
+check digit, and long numbers without one stay as they are; a date stays a date, an address keeps four numbers up
 to 255.  Mail addresses and secrets have no order to permute; they get a
 keyed digest of the same shape.
 
@@ -33,8 +33,13 @@ SLASHED_DATE = r"(?<!\d)(?:0[1-9]|[12]\d|3[01])/(?:0[1-9]|1[0-2])/(?:19|20)\d\d(
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"
 PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3}[ .-]\d{4}(?!\d)"
 PERSON = r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)"
-CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-ANY = "|".join((MAIL, SECRET, ISO_DATE, DOTTED_DATE, SLASHED_DATE, ADDRESS, PHONE, PERSON, CARD))
+ANY = "|".join((MAIL, SECRET, ISO_DATE, DOTTED_DATE, SLASHED_DATE, ADDRESS, PHONE, PERSON))
+
+# Numbers that are cards if their check digit is right.  The usual layouts are
+# also tried at every group of digits, so a number beside a card doesn't hide it.
+LONG_NUMBER = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
+CARD_LAYOUTS = (r"\d{4}(?:[ -]\d{4}){3}[ -]\d{3}",
+                r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}")
 
 # Every match has a character of this kind or is a long run of hexadecimal letters.
 HINT = r"[@\d]|[A-Fa-f]{32}"
@@ -89,6 +94,16 @@ def check_digit(payload: Column) -> Column:
     return (10 - F.aggregate(added, F.lit(0), lambda total, d: total + d) % 10) % 10
 
 
+def card_numbers(text: Column) -> Column:
+    """The different card numbers in a text, as they are written there."""
+    found = [F.regexp_extract_all(text, F.lit(LONG_NUMBER), F.lit(0)),
+             *[F.regexp_extract_all(text, F.lit(rf"(?<!\d)(?=({layout})(?!\d))"), F.lit(1)) for layout in CARD_LAYOUTS]]
+    valid = lambda digits: F.right(digits, F.lit(1)).cast("int") == check_digit(
+        F.substring(digits, F.lit(1), F.length(digits) - 1))
+    return F.filter(F.array_distinct(F.flatten(F.array(*found))),
+                    lambda x: with_value(F.regexp_replace(x, r"\D", ""), valid))
+
+
 def in_shape(shape: Column, digits: Column) -> Column:
     """Put digits in place of those of ``shape``, keeping its other characters."""
     place = lambda digits: F.aggregate(
@@ -103,10 +118,8 @@ def in_shape(shape: Column, digits: Column) -> Column:
 def _card(found: Column, key: str) -> Column:
     def renew(digits: Column) -> Column:
         payload = F.substring(digits, F.lit(1), F.length(digits) - 1)
-        # How far the last digit is from the right one stays the same.
-        off = F.right(digits, F.lit(1)).cast("int") - check_digit(payload) + 10
         return with_value(permuted_digits(payload, key, "card"), lambda new: F.concat(
-            new, ((off + check_digit(new)) % 10).cast("string")))
+            new, check_digit(new).cast("string")))
 
     return in_shape(found, with_value(F.regexp_replace(found, r"\D", ""), renew))
 
@@ -167,11 +180,16 @@ def pseudonymise(documents: DataFrame, key: str, count: str = "n_replaced") -> D
     not changed at all.
     """
     documents = documents.drop(count)
-    found = free_name(documents, "found")
-    matches = F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
+    found, cards, pattern = (free_name(documents, name) for name in ("found", "cards", "pattern"))
+    # Cards are looked for by their own digits, since a pattern cannot test the check digit.
+    either = F.when(F.size(cards) > 0, F.concat(F.lit(ANY + r"|(?<!\d)(?:"), F.array_join(cards, "|"), F.lit(r")(?!\d)"))
+                    ).otherwise(F.lit(ANY))
+    matches = F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", F.col(pattern), F.lit(0)))
     new = F.concat(F.transform(found, lambda x: pseudonym(x, key)), F.array(F.lit("")))
-    pieces = F.zip_with(F.split("text", ANY), new, lambda text, value: F.concat(text, value))
-    return (documents.withColumn(found, matches)
+    pieces = F.zip_with(F.split("text", F.col(pattern)), new, lambda text, value: F.concat(text, value))
+    return (documents.withColumn(cards, F.when(F.col("text").rlike(LONG_NUMBER), card_numbers(F.col("text"))))
+            .withColumn(pattern, either)
+            .withColumn(found, matches)
             .withColumn("text", F.when(F.size(found) > 0, F.array_join(pieces, "")).otherwise(F.col("text")))
             .withColumn(count, F.when(F.col(found).isNull(), 0).otherwise(F.size(found)))
-            .drop(found))
+            .drop(found, cards, pattern))

@@ -145,6 +145,21 @@ def test_pseudonyms_keep_the_format_and_stay_linked(spark):
     assert found[6] == (None, 0) and found[7] == ("", 0)
 
 
+def test_only_numbers_with_a_right_check_digit_are_cards(spark):
+    # All numbers are made up for the test.
+    clean = ["order 4111 1111 1111 1112 of 1234567890123", "4111111111111112"]
+    cards = ["4111 1111 1111 1111 12/31", "2024 4111 1111 1111 1111", "no. 7 4111-1111-1111-1111, 4111 1111 1111 1112",
+             "4111111111111111 3782 822463 10005"]
+    docs = spark.createDataFrame(list(enumerate(clean + cards)), "doc_id long, text string")
+    found = [(r["text"], r["n_replaced"]) for r in pseudonyms.pseudonymise(docs, "test").orderBy("doc_id").collect()]
+    assert found[:2] == [(text, 0) for text in clean]
+    new = re.fullmatch(r"(\d{4} \d{4} \d{4} \d{4}) 12/31", found[2][0])[1]
+    assert new != "4111 1111 1111 1111" and luhn(new) % 10 == 0
+    assert found[2][1] == 1 and found[3] == (f"2024 {new}", 1)
+    assert found[4] == (f"no. 7 {new.replace(' ', '-')}, 4111 1111 1111 1112", 1)
+    assert found[5][1] == 2 and found[5][0].startswith(new.replace(" ", "")) and "822463" not in found[5][0]
+
+
 @pytest.mark.parametrize("length", [2, 3, 4])
 def test_digits_are_permuted(spark, length):
     numbers = spark.range(10 ** length).select(
