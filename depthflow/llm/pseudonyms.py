@@ -24,6 +24,12 @@ from depthflow.llm.storage import free_name
 
 ROUNDS = 8
 
+# Numbers that are cards if their check digit is right.  The usual layouts are
+# also tried at every group of digits, so a number beside a card doesn't hide it.
+LONG_NUMBER = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
+CARD_LAYOUTS = (r"\d{4}(?:[ -]\d{4}){3}[ -]\d{3}",
+                r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}")
+
 # What is looked for; the first kind that matches at a place wins.
 MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){1,8}"
 SECRET = r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,128}(?![0-9A-Za-z])"
@@ -31,16 +37,15 @@ ISO_DATE = r"(?<!\d)(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?!\d
 DOTTED_DATE = r"(?<!\d)(?:0[1-9]|[12]\d|3[01])\.(?:0[1-9]|1[0-2])\.(?:19|20)\d\d(?!\d)"
 SLASHED_DATE = r"(?<!\d)(?:0[1-9]|[12]\d|3[01])/(?:0[1-9]|1[0-2])/(?:19|20)\d\d(?!\d)"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"
-PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3}[ .-]\d{4}(?!\d)"
+# North American numbers, and those of any country that begin with a plus sign.
+# Where a country's numbers have one length, digits that follow are not part of them.
+COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+_DIGIT = rf"(?:[ .()/-]{{0,2}}(?!(?<!\d)(?:{'|'.join(CARD_LAYOUTS)}))\d)"
+PHONE = (r"(?<![\d+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3}[ .-]\d{4}"
+         rf"|\+1{_DIGIT}{{10}}|\+3[34](?: ?\(0\))?{_DIGIT}{{9}}|{COUNTRY}{_DIGIT}{{7,12}})(?!\d)")
 PERSON = r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)"
 ANY = "|".join((MAIL, SECRET, ISO_DATE, DOTTED_DATE, SLASHED_DATE, ADDRESS, PHONE, PERSON))
 
-# Numbers that are cards if their check digit is right.  The usual layouts are
-# also tried at every group of digits, so a number beside a card doesn't hide it.
-LONG_NUMBER = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-CARD_LAYOUTS = (r"\d{4}(?:[ -]\d{4}){3}[ -]\d{3}",
-                r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}")
-
 # Every match has a character of this kind or is a long run of hexadecimal letters.
 HINT = r"[@\d]|[A-Fa-f]{32}"
 
@@ -125,7 +130,7 @@ def _card(found: Column, key: str) -> Column:
 
 
 def _phone(found: Column, key: str) -> Column:
-    country = F.regexp_extract(found, r"^(?:\+\d{1,3}[ .-]?)?", 0)
+    country = F.regexp_extract(found, rf"^(?:{COUNTRY}[ .-]?)?", 0)
     rest = F.substring(found, F.length(country) + 1, F.length(found))
     return F.concat(country, in_shape(rest, permuted_digits(F.regexp_replace(rest, r"\D", ""), key, "phone")))
 

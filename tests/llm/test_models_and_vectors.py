@@ -160,6 +160,19 @@ def test_only_numbers_with_a_right_check_digit_are_cards(spark):
     assert found[5][1] == 2 and found[5][0].startswith(new.replace(" ", "")) and "822463" not in found[5][0]
 
 
+def test_phone_numbers_of_several_countries(spark):
+    # All numbers are made up for the test.
+    texts = ["+33 1 23 45 67 89 12 items", "+49 170 1234567", "+34 612 345 678", "+44 (0)20 7946 0018", "+4930123456",
+             "+49 30 123456 4111 1111 1111 1111", "+1 017-555-7713", "1 + 33 and +5 of 12"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [(r["text"], r["n_replaced"]) for r in pseudonyms.pseudonymise(docs, "test").orderBy("doc_id").collect()]
+    assert [n for _, n in found] == [1, 1, 1, 1, 1, 2, 1, 0]
+    shape = lambda text: re.sub(r"\d", "0", text)
+    assert [shape(text) for text, _ in found] == [shape(text) for text in texts]
+    assert all(new[:3] == old[:3] and new != old for (new, _), old in zip(found[:7], texts))
+    assert found[0][0].endswith(" 12 items") and "1111 1111" not in found[5][0] and found[7][0] == texts[7]
+
+
 @pytest.mark.parametrize("length", [2, 3, 4])
 def test_digits_are_permuted(spark, length):
     numbers = spark.range(10 ** length).select(
