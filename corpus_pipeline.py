@@ -18,6 +18,9 @@ from depthflow.llm.tokens import tokenizer_path
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in which no language can be made out: null texts and texts without a letter."""
     model = languages.train(docs)
+    if not model.languages:
+        # Without labels there is nothing to tell languages apart by.
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     language = free_name(docs, "language")
     labelled = languages.predict(docs, model, language, free_name(docs, "probability"))
     return labelled.where(F.col(language) != languages.UNDETERMINED).select(*docs.columns)

@@ -204,3 +204,10 @@ def test_pipeline_stages(spark):
     assert {r["doc_id"] for r in found} <= {1, 5} and all("site.example" not in r["text"] for r in found)
     assert {r["language"] for r in found} <= {"kept"}
     assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() == len(found)
+
+
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "some words", None), (2, "été", None), (3, "12 %", None), (4, None, None), (None, "x", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = corpus_pipeline.known_language(spark, docs, "")
+    assert found.columns == docs.columns and {r["text"] for r in found.collect()} == {"some words", "été", "x"}
