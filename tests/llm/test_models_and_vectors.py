@@ -211,3 +211,13 @@ def test_unlabelled_documents_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = corpus_pipeline.known_language(spark, docs, "")
     assert found.columns == docs.columns and {r["text"] for r in found.collect()} == {"some words", "été", "x"}
+
+
+def test_repeated_rows_stay_once(spark):
+    text = " ".join(map(str, range(60)))
+    rows = [(5, text, 1)] * 3 + [(9, text, 1), (None, text, 1), (None, text, 1), (7, "one", 1), (7, "two", 1), (8, "x", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n int")
+    found = corpus_pipeline.one_of_each(spark, docs, "")
+    assert found.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in found.collect()) == [
+        (0, text), (0, text), (5, text), (7, "one"), (7, "two"), (8, "x")]
