@@ -27,7 +27,7 @@ from depthflow.llm.vectors import unit_rows, usable_vectors
 
 # Most vectors of a list that one task compares with as many others.
 CELL_VECTORS = 2_048
-# The pivots are chosen among this many vectors, whatever the table's size.
+# The pivots for each length of vectors are chosen among about this many, whatever the table's size.
 SAMPLE_VECTORS = 4_096
 
 
@@ -67,7 +67,8 @@ def _verify(threshold: float, shared: int):
         member = np.zeros((len(units), int(pivots.max()) + 1), np.float32)
         member[np.arange(len(units))[:, None], pivots] = 1
         before = member[:, :table["pivot"][0].as_py()]
-        similar = ((units @ units.T >= threshold) & (member @ member.T >= shared)
+        # Where there are fewer pivots than that, every vector has them all.
+        similar = ((units @ units.T >= threshold) & (member @ member.T >= min(shared, pivots.shape[1]))
                    & (before @ before.T == 0))
         return count_links(similar, table["vec_id"].to_numpy(), table["copies"].to_numpy(),
                            table["part"].to_numpy())
@@ -88,12 +89,13 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, pivots:
     rows = usable_vectors(vectors, F.col("label").cast("string").alias("label")).where("label IS NOT NULL")
     entries = saved(rows.groupBy("label", "embedding", "dim")
                     .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vectors")
-    sample = (entries.select("dim", "embedding").orderBy(F.xxhash64("vec_id"), "vec_id")
-              .limit(SAMPLE_VECTORS).toArrow())
-    points = {}
-    for dim in (r["dim"] for r in entries.select("dim").distinct().collect()):
-        same = sample.filter(pa.compute.equal(sample["dim"], dim))["embedding"]
-        points[dim] = choose_pivots(unit_rows(same), pivots) if len(same) else np.eye(1, dim)
+    # Rare lengths take part with all their vectors.
+    lengths = entries.groupBy("dim").agg((F.lit(SAMPLE_VECTORS) / F.count("*")).alias("share"))
+    chance = F.pmod(F.xxhash64("label", "embedding"), F.lit(1 << 30)) / (1 << 30)
+    sample = (entries.join(F.broadcast(lengths), "dim").where(chance < F.col("share"))
+              .select("dim", "embedding").orderBy(F.xxhash64("vec_id"), "vec_id").toArrow())
+    points = {dim: choose_pivots(unit_rows(sample.filter(pa.compute.equal(sample["dim"], dim))["embedding"]), pivots)
+              for dim in sample["dim"].unique().to_pylist()}
 
     listed = saved(_describe(entries, points, depth), "descriptions").withColumn("pivot", F.explode("pivots"))
     keys = ["label", "dim", "pivot"]

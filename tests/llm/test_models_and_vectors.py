@@ -49,6 +49,14 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch, cell):
     assert all(r["component_id"] <= r["vec_id"] and r["kept"] == (r["component_id"] == r["vec_id"]) for r in found)
 
 
+def test_vectors_of_rare_lengths_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(pivots, "SAMPLE_VECTORS", 50)
+    pair = [(1, [1.0, 0.0, 0.1], 1), (2, [1.0, 0.1, 0.0], 1)]
+    for rows in (pair, pair + odd_vectors()[10:500]):
+        found = {r["vec_id"]: r for r in pivots.near_duplicate_vectors(spark.createDataFrame(rows, VECTORS)).collect()}
+        assert [(found[i]["n_links"], found[i]["component_id"]) for i in (1, 2)] == [(1, 1), (1, 1)]
+
+
 def test_nearest_vectors_find_nine_in_ten(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_VECTORS", 200)
     rows = odd_vectors()
