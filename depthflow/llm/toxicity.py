@@ -8,8 +8,10 @@ classes share, so a rare word says nothing for either class.  A text is
 judged by its most toxic passage: the mean difference of the two
 log-likelihoods over a few words, so long texts don't drown an insult.
 
-The counts cover all labelled documents.  Only the ``vocabulary`` words with
-most toxic contexts are kept in the model; others have equal likelihoods.
+The counts cover all labelled documents, and every word with more contexts
+than the discount is in the model.  The words with most contexts are held in
+memory.  Passages with other words are set aside, and a join looks these
+words up in the written counts, so the model may outgrow any one machine.
 """
 
 from __future__ import annotations
@@ -19,9 +21,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from depthflow.llm.storage import saved
 from depthflow.llm.words import Words, mix, words_of
@@ -44,27 +46,52 @@ def bare_words(texts: pa.Array) -> Iterator[Words]:
 
 @dataclass
 class ToxicityModel:
-    """Difference of the log-likelihoods of known words, by word hash, and its calibration."""
+    """Difference of the log-likelihoods of words, and its calibration.
+
+    ``words`` and ``difference`` hold the common words by hash; ``rare`` is a
+    table of all others, or None if there are none.
+    """
 
     words: np.ndarray
     difference: np.ndarray
+    rare: DataFrame | None = None
     slope: float = 1.0
     shift: float = 0.0
     passage: int = 10
 
-    def evidence(self, words: Words) -> np.ndarray:
-        """Per row, the largest mean difference over a passage; 0 for rows without words."""
-        out = np.zeros(words.n_rows)
-        if not len(self.words) or not len(words.hashes):
-            return out
-        place = np.minimum(np.searchsorted(self.words, words.hashes), len(self.words) - 1)
-        value = np.where(self.words[place] == words.hashes, self.difference[place], 0.0)
-        total, bounds = np.concatenate(([0.0], np.cumsum(value))), words.bounds()
-        for i, (first, last) in enumerate(zip(bounds[:-1], bounds[1:])):
-            if last > first:
-                n = min(self.passage, last - first)
-                out[i] = (total[first + n:last + 1] - total[first:last + 1 - n]).max() / self.passage
-        return out
+
+@dataclass
+class Evidence:
+    """Finds the sums of differences over passages, as far as the common words tell."""
+
+    words: np.ndarray
+    difference: np.ndarray
+    passage: int
+    complete: bool
+
+    def passages(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(row, sum, first and last open word) of passages, and the hashes of all open words.
+
+        Words that may be in the rare table are open.  Of the passages of a
+        row that have the same open words, only the one with the largest sum
+        is returned.
+        """
+        n = len(words.hashes)
+        value, is_open = np.zeros(n), np.full(n, not self.complete)
+        if len(self.words):
+            place = np.minimum(np.searchsorted(self.words, words.hashes), len(self.words) - 1)
+            known = self.words[place] == words.hashes
+            value, is_open = np.where(known, self.difference[place], 0.0), is_open & ~known
+        total, opened = np.concatenate(([0.0], np.cumsum(value))), np.concatenate(([0], np.cumsum(is_open)))
+        bounds = words.bounds()
+        length = np.minimum(self.passage, np.diff(bounds))[words.row]
+        start = np.flatnonzero(np.arange(n) + length <= bounds[1:][words.row])
+        end = start + length[start]
+        row, sums, first, last = words.row[start], total[end] - total[start], opened[start], opened[end]
+        new = np.flatnonzero(np.concatenate(
+            ([True], (np.diff(row) != 0) | (np.diff(first) != 0) | (np.diff(last) != 0)))[:len(row)])
+        best = np.maximum.reduceat(sums, new) if len(new) else sums
+        return row[new], best, first[new], last[new], words.hashes[is_open]
 
 
 def _contexts(labelled: DataFrame) -> DataFrame:
@@ -114,11 +141,12 @@ def _best_cut(x: np.ndarray, y: np.ndarray) -> float:
     return float((x[best] + x[min(best + 1, len(x) - 1)]) / 2)
 
 
-def train(labelled: DataFrame, discount: float = 3.0, vocabulary: int = 200_000,
+def train(labelled: DataFrame, discount: float = 3.0, common: int = 200_000,
           calibration: int = 4_000) -> ToxicityModel:
     """Learn from rows with doc_id, text and toxic (0 or 1); others are left out.
 
-    ``calibration`` bounds the documents on which evidence is turned into a
+    ``common`` is the number of words held in memory; scores don't depend on
+    it.  ``calibration`` bounds the documents on which evidence is turned into a
     probability.
     """
     labelled = labelled.where("text IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "text", "toxic")
@@ -126,25 +154,32 @@ def train(labelled: DataFrame, discount: float = 3.0, vocabulary: int = 200_000,
     totals = ("toxic", "ordinary")
     everything = counts.agg(*[F.sum(c).alias(c) for c in totals],
                             *[F.sum(F.least(F.col(c), F.lit(discount))).alias(f"{c}_spare") for c in totals])
-    top = (counts.where(F.col("toxic") + F.col("ordinary") > discount)
-           .orderBy(F.desc("toxic"), F.desc("ordinary"), "word").limit(vocabulary))
-    total, known = everything.first(), top.toArrow()
+    total = everything.first()
     sums = {c: max(1, total[c] or 0) for c in totals}
     spare = ((total["toxic_spare"] or 0) + (total["ordinary_spare"] or 0)) / sum(sums.values())
-    seen = {c: known[c].to_numpy().astype(float) for c in totals}
-    shared = spare * (seen["toxic"] + seen["ordinary"]) / sum(sums.values())
-    # Both classes give the same part to the shared distribution.
-    likely = {c: (1 - spare) * np.maximum(seen[c] - discount, 0) / max(1.0, sums[c] - (total[f"{c}_spare"] or 0))
-              + shared for c in totals}
-    difference = np.log(likely["toxic"] / likely["ordinary"]) if len(known) else np.zeros(0)
-    words = known["word"].to_numpy().view(np.uint64)
+    contexts = F.col("toxic") + F.col("ordinary")
+
+    def likely(c: str) -> Column:
+        # Both classes give the same part to the shared distribution.
+        return ((1 - spare) * F.greatest(F.col(c) - discount, F.lit(0.0)) / max(1.0, sums[c] - (total[f"{c}_spare"] or 0))
+                + spare * contexts / sum(sums.values()))
+
+    known = counts.where(contexts > discount).select(
+        "word", contexts.alias("contexts"), F.log(likely("toxic") / likely("ordinary")).alias("difference"))
+    top = known.orderBy(F.desc("contexts"), "word").limit(common).toArrow()
+    rare = None
+    if top.num_rows == common:
+        n, word = top["contexts"][-1].as_py(), top["word"][-1].as_py()
+        rare = known.where((F.col("contexts") < n) | (F.col("contexts") == n) & (F.col("word") > word))
+        rare = None if rare.isEmpty() else rare.select("word", "difference")
+    words = top["word"].to_numpy().view(np.uint64)
     order = np.argsort(words)
-    model = ToxicityModel(words[order], difference[order])
+    model = ToxicityModel(words[order], top["difference"].to_numpy()[order], rare)
 
     sample = (labelled.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(calibration)
               .distinct())
     scored = (_evidence(labelled.join(F.broadcast(sample), ["doc_id", "toxic"])
-                        .select("text", "toxic"), model).select("toxic", "evidence").toArrow())
+                        .select("toxic", "text"), model).select("toxic", "evidence").toArrow())
     if scored.num_rows:
         evidence, toxic = scored["evidence"].to_numpy(), scored["toxic"].to_numpy()
         model.slope = max(_logistic(evidence, toxic)[0], 1e-3)
@@ -154,16 +189,42 @@ def train(labelled: DataFrame, discount: float = 3.0, vocabulary: int = 200_000,
 
 
 def _evidence(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    place = documents.columns.index("text")
+    """Replace ``text``, the last column, by evidence: the largest mean difference over a passage, 0 without words."""
+    *others, _ = documents.schema
+    names = [x.name for x in others]
+    finder = Evidence(model.words, model.difference, model.passage, model.rare is None)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.evidence(words) for words in bare_words(batch.column(place))]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(np.concatenate([np.zeros(0), *found]))],
-                [*batch.schema.names, "evidence"])
-
-    return documents.mapInArrow(weigh, StructType([*documents.schema]).add("evidence", "double"))
+            for words in bare_words(batch.column(len(others))):
+                row, sums, first, last, hashes = finder.passages(words)
+                closed = first == last
+                evidence = np.full(words.n_rows, -np.inf)
+                np.maximum.at(evidence, row[closed], sums[closed])
+                evidence[np.diff(words.bounds()) == 0] = 0
+                row, sums, first, last = (x[~closed] for x in (row, sums, first, last))
+                ends = np.concatenate(([0], np.cumsum(last - first)))
+                at = np.arange(ends[-1]) + np.repeat(first - ends[:-1], last - first)
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[at].view(np.int64)))
+                passages = pa.ListArray.from_arrays(
+                    pa.array(np.searchsorted(row, np.arange(words.n_rows + 1)), pa.int32()),
+                    pa.StructArray.from_arrays([pa.array(sums), lists], ["sum", "words"]))
+                yield pa.RecordBatch.from_arrays(
+                    [*[batch.column(i).slice(words.first_row, words.n_rows) for i in range(len(others))],
+                     pa.array(evidence / finder.passage), passages], [*names, "evidence", "passages"])
+
+    found = documents.mapInArrow(weigh, StructType([*others]).add("evidence", "double").add(
+        "passages", ArrayType(StructType().add("sum", "double").add("words", ArrayType(LongType())))))
+    if model.rare is None:
+        return found.drop("passages")
+    found = saved(found.withColumn("row", F.monotonically_increasing_id()), "passages")
+    asked = (found.select("row", F.posexplode("passages").alias("passage", "it"))
+             .select("row", "passage", "it.sum", F.explode("it.words").alias("word")))
+    best = (asked.join(model.rare, "word", "left").groupBy("row", "passage")
+            .agg(((F.first("sum") + F.coalesce(F.sum("difference"), F.lit(0.0))) / model.passage).alias("mean"))
+            .groupBy("row").agg(F.max("mean").alias("best")))
+    return (found.drop("passages").join(best, "row", "left")
+            .select(*names, F.greatest("evidence", "best").alias("evidence")))
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:

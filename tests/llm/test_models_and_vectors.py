@@ -129,6 +129,20 @@ def test_toxicity_of_held_out_texts(spark):
     assert set(toxicity.score(docs, toxicity.train(docs.limit(0))).select("score").distinct().toPandas().score) == {0.5}
 
 
+def test_toxicity_knows_every_word_however_few_are_in_memory(spark):
+    # Invented texts; "grump" stands for an insult that is rarer than the ordinary words.
+    r = random.Random(6)
+    word = lambda: "".join(r.choices("abcd", k=2))
+    rows = [(i, " ".join([word() for _ in range(r.randint(0, 30))] + ["grump"] * (i % 5 == 0)), int(i % 5 == 0))
+            for i in range(200)] + [(None, "ab grump", 1), (7, None, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = [sorted((r["doc_id"] or -1, r["score"]) for r in toxicity.score(docs, model).collect())
+              for model in (toxicity.train(docs), toxicity.train(docs, common=5))]
+    assert [i for i, _ in scores[0]] == [i for i, _ in scores[1]]
+    assert [x for _, x in scores[1]] == pytest.approx([x for _, x in scores[0]])
+    assert all(score >= 0.5 for i, score in scores[1] if i > 0 and i % 5 == 0)
+
+
 def luhn(number):
     digits = [int(c) for c in number if c.isdigit()][::-1]
     return sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])
