@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depthflow.llm import (
-    languages, mixing, neighbours, packing, passages, pivots, pseudonyms, shingles, toxicity, wavelet,
+    languages, mixing, neighbours, packing, passages, phrases, pivots, pseudonyms, shingles, suffixes, toxicity,
+    wavelet,
 )
 from depthflow.llm.tokens import tokenizer_path
 
@@ -64,6 +65,24 @@ def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
                     .otherwise(F.coalesce("_kept", F.lower(F.hex("digest")))).alias("kept_sha256")))
 
 
+def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes each document keeps when every string of 200 bytes that occurs more than once is removed."""
+    summary, changed = suffixes.repeated_strings(documents(spark, data_dir), length=200)
+    changed = changed.select("digest", "n_removed", "n_spans", F.sha2("kept", 256).alias("_kept"))
+    whole = F.col("copied") & (F.col("n_bytes") >= 200)
+    return (summary.join(changed, "digest", "left")
+            .select("doc_id", "n_bytes",
+                    F.when(whole, F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
+                    F.when(whole, F.lit(1)).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
+                    F.when(whole, F.sha2(F.lit(""), 256))
+                    .otherwise(F.coalesce("_kept", F.lower(F.hex("digest")))).alias("kept_sha256")))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words of each language."""
+    return phrases.collocations(documents(spark, data_dir), least=30, longest=4, top=2_000)
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of near-duplicates and number of links of every document."""
     return (shingles.near_duplicates(documents(spark, data_dir))

@@ -68,11 +68,15 @@ def row_slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[
         first = last
 
 
-def words_of(texts: pa.Array) -> Iterator[Words]:
-    """Words of a string column, in slices of bounded size; every row occurs in one slice."""
+def words_of(texts: pa.Array, table: np.ndarray | None = None) -> Iterator[Words]:
+    """Words of a string column, in slices of bounded size; every row occurs in one slice.
+
+    ``table`` gives another value for each byte of the text, before it is split.
+    """
     data, offsets = text_buffers(texts)
     for first, last in row_slices(offsets):
-        yield _split(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first], first)
+        part = data[offsets[first]:offsets[last]]
+        yield _split(part if table is None else table[part], offsets[first:last + 1] - offsets[first], first)
 
 
 def _split(data: np.ndarray, offsets: np.ndarray, first_row: int) -> Words:
@@ -88,8 +92,7 @@ def _split(data: np.ndarray, offsets: np.ndarray, first_row: int) -> Words:
     row = np.searchsorted(offsets, starts, "right") - 1
     if not len(starts):
         return Words(first_row, n_rows, data, starts, ends, row, np.zeros(0, np.uint64))
-    place = np.arange(len(data)) - np.repeat(
-        np.concatenate(([0], starts[1:])), np.diff(np.concatenate(([0], starts[1:], [len(data)]))))
+    place = np.arange(len(data)) - np.repeat(starts, np.diff(np.concatenate(([0], starts[1:], [len(data)]))))
     place[:starts[0]] = 0
     powers = np.full(int(place.max()) + 1, _STEP)
     powers[0] = 1
