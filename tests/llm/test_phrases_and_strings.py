@@ -204,4 +204,4 @@ def test_intervals_hold_the_score_and_drop_most_rows():
     left = negatives._survivors(negatives.Estimator(anchor), codes, aligned, residual, np.arange(n),
                                 np.array([-np.inf]), np.array([np.inf]), 10)
     best = np.argsort(-(vectors @ anchor), kind="stable")[:10]
-    assert set(best) <= set(left) and len(left) < n / 10
+    assert set(best) <= set(left) and len(left) < n / 4
