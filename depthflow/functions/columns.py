@@ -26,7 +26,9 @@ def to_float32(text: Column | str) -> Column:
     a cast alone would accept.
     """
     text = col_of(text)
-    return F.when(~text.rlike("[dDfFxX]"), text.try_cast("float"))
+    # Most numbers end in a zero, which is cheaper to see than that they hold none of these letters.
+    plain = text.endswith("0") & ~text.contains("x") & ~text.contains("X")
+    return F.when(plain | ~text.rlike("[dDfFxX]"), text.try_cast("float"))
 
 
 def element(arr: Column | str, index: int) -> Column:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from depthflow.functions.columns import flat_window
 from depthflow.operators.alerts import LARGE_ORDER_THRESHOLD
+from depthflow.operators.book import with_message
+from depthflow.schemas import TICKER
 
 ONE_MINUTE = "1 minute"
 
@@ -193,12 +195,12 @@ def crossed_books(tops: DataFrame, size: str = ONE_MINUTE,
                   by: Sequence[str] = ("symbol",)) -> DataFrame:
     """Books whose best bid is at or above the best ask, per window and keys.
 
-    Over ``top_of_book`` rows with both best prices: ``quoted`` counts
+    Over ``top_of_book`` rows with two best prices that are not NaN: ``quoted`` counts
     them, ``crossed`` those with best_bid >= best_ask, and ``max_cross``
     is the largest best_bid - best_ask among the crossed (null when none).
     A crossed book is a stale or inconsistent snapshot, not a tradable price.
     """
-    quoted = tops.where(F.col("best_bid").isNotNull() & F.col("best_ask").isNotNull())
+    quoted = tops.where(~F.isnan("best_bid") & ~F.isnan("best_ask")).dropna(subset=["best_bid", "best_ask"])
     cross = F.col("best_bid").cast("double") - F.col("best_ask").cast("double")
     is_crossed = F.col("best_bid") >= F.col("best_ask")
     out = quoted.groupBy(time_window(size), *by).agg(
@@ -219,13 +221,11 @@ def ticker_bars(raw: DataFrame, size: str = ONE_MINUTE) -> DataFrame:
     ``frame_id``.  Messages that are no complete ticker object, or whose ``c``
     is not text holding a finite decimal number, are left out.
     """
-    message = F.try_parse_json("value")
-    text = F.try_variant_get(message, "$.c", "string")
-    typed = raw.select(
-        "timestamp", "symbol", "frame_id",
-        F.try_variant_get(message, "$.e", "string").alias("_event"),
-        F.when(F.schema_of_variant(F.try_variant_get(message, "$.c", "variant")) == "STRING",
-               F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"),
+    text = F.try_variant_get("message.c", "$", "string")
+    typed = with_message(raw, "value", TICKER).select(
+        "timestamp", "symbol", "frame_id", F.col("message.e").alias("_event"),
+        F.when(F.schema_of_variant("message.c") == "STRING",
+               F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"),
                       text.try_cast("double"))).alias("_price"))
     prices = typed.where((F.col("_event") == "24hrTicker") & (F.abs("_price") < float("inf")))
     order = F.struct("timestamp", "frame_id")

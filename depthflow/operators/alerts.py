@@ -53,7 +53,7 @@ def alert_id() -> Column:
     """
     ident = F.to_json(F.struct(
         F.col("symbol").alias("s"), F.unix_micros("timestamp").alias("t"),
-        F.col("lastUpdateId").alias("u"), F.col("level").alias("l")))
+        F.col("lastUpdateId").alias("u"), F.col("level").alias("l")), {"ignoreNullFields": "true"})
     return F.sha2(ident, 256)
 
 

@@ -8,10 +8,12 @@ whole path runs inside the scan's tasks with no shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from depthflow.functions.columns import element, symbol_from_key, to_float32
 from depthflow.schemas import RECORD_KEY, SNAPSHOT
@@ -31,28 +33,41 @@ def decode(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "partition", "offset", *keep)
 
 
-def messages(raw: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
-    """Raw message text typed by ``schema``, in the struct column ``message``.
+def with_message(df: DataFrame, text: str, schema: StructType, name: str = "message") -> DataFrame:
+    """Add the struct ``name``: the column ``text`` typed by ``schema``.
 
     Field names match with case.  A field that is absent, null or of
     another type is null.  Text that is not exactly one complete JSON object,
-    with nothing before or after it, gives a null message: it is parsed as
-    the only element of an array that a closing field follows, so anything
-    cut off or left over shows.
+    with nothing before or after it, gives a null struct: it is parsed as the
+    first of two elements of an array, of which the second holds the text's
+    checksum, so anything cut off or left over shows.
 
     The JSON is parsed exactly once per record: the parsed struct comes out
     of a one-element generator, and the optimizer cannot push a later
     filter on its fields below a generator, where it would re-parse the
     text once per reference.
     """
-    framed = F.concat(F.lit('{"message":['), F.col("value"), F.lit('],"end":1}'))
-    frame = StructType().add("message", ArrayType(schema)).add("end", "integer")
-    parsed = raw.select("timestamp", "symbol", "partition", "offset", *keep,
-                        F.explode(F.array(F.from_json(framed, frame, {"allowSingleQuotes": "false"})))
-                        .alias("_frame"))
-    whole = (F.col("_frame.end") == 1) & (F.size("_frame.message") == 1)
-    return parsed.select("timestamp", "symbol", "partition", "offset", *keep,
-                         F.when(whole, F.get("_frame.message", F.lit(0))).alias("message"))
+    value = F.col(text)
+    end = F.crc32(value.cast("binary"))
+    framed = F.concat(F.lit("["), value, F.lit(',{"_end":'), end.cast("string"), F.lit("}]"))
+    parts = ArrayType(StructType([*schema.fields, StructField("_end", LongType())]))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+    def checked(both: Column) -> Column:
+        first, last = F.get(both, F.lit(0)), F.get(both, F.lit(1))
+        # A bare NaN or a broken number inside a field only nulls that field, so null fields call for a second look.
+        missing = reduce(or_, [first[field].isNull() for field in schema.fieldNames()])
+        return F.when((F.size(both) == 2) & (last["_end"] == end)
+                      & (~missing | F.json_object_keys(value).isNotNull()),
+                      F.struct(*[first[field].alias(field) for field in schema.fieldNames()]))
+
+    return df.select("*", F.explode(F.transform(F.array(F.from_json(framed, parts, strict)), checked)).alias(name))
+
+
+def messages(raw: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """Raw messages with their text typed by ``schema``, as in ``with_message``."""
+    return with_message(raw, "value", schema).select(
+        "timestamp", "symbol", "partition", "offset", *keep, "message")
 
 
 def snapshots(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -6,11 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depthflow.functions.columns import to_float32, utc_hour
-from depthflow.operators.book import drop_copies
+from depthflow.operators.book import drop_copies, with_message
 from depthflow.schemas import SNAPSHOT, SNAPSHOT_SIDES
 
-SNAPSHOT_FIELDS = ("lastUpdateId", "bids", "asks")
-
 
 def record_verdicts(raw: DataFrame, copies: bool = False) -> DataFrame:
     """Verdict per decoded record (value text, topic position, symbol, time).
@@ -25,34 +23,22 @@ def record_verdicts(raw: DataFrame, copies: bool = False) -> DataFrame:
 def with_verdict(df: DataFrame, text: str) -> DataFrame:
     """Add ``verdict`` for the message in column ``text``.
 
-    The checks need several readings of the text (typed fields, sides of any
-    entries, top-level keys, and whether it is exactly one JSON value).  Each
-    is made once, in one projection, and the verdict is derived from their
-    results in the next, so no reading is repeated per check.
+    One parse settles complete snapshots, which most messages are.  Only
+    where it leaves a field null is the text read again, to tell why.
     """
-    t = F.col(text)
-    parsed = df.select("*",
-                       F.from_json(t, SNAPSHOT).alias("_typed"),
-                       F.from_json(t, SNAPSHOT_SIDES).alias("_sides"),
-                       F.json_object_keys(t).alias("_keys"),
-                       F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))).alias("_wrapped"),
-                       # Strict quotes, and nothing left over before the closing field.
-                       F.from_json(F.concat(F.lit('{"message":['), t, F.lit('],"end":1}')), "end int",
-                                   {"allowSingleQuotes": "false"})["end"].alias("_end"))
-    return parsed.withColumn("verdict", _verdict_of(t)).drop("_typed", "_sides", "_keys", "_wrapped",
-                                                               "_end")
-
-
-def _verdict_of(t: Column) -> Column:
-    typed = F.col("_typed")
-    is_object = F.coalesce(F.col("_keys").isNotNull() & (F.col("_wrapped") == 1)
-                           & (F.col("_end") == 1), F.lit(False))
-    has_field = F.arrays_overlap("_keys", F.array(*[F.lit(k) for k in SNAPSHOT_FIELDS]))
-    sides = F.col("_sides.bids").isNotNull() & F.col("_sides.asks").isNotNull()
-    return (F.when(t.isNull(), F.lit("null_value"))
-            .when(~is_object, F.lit("not_json"))
+    parsed = with_message(df, text, SNAPSHOT, "_typed")
+    return parsed.withColumn("verdict", _verdict_of(F.col(text), F.col("_typed"))).drop("_typed")
+
+
+def _verdict_of(text: Column, typed: Column) -> Column:
+    has_field = F.arrays_overlap(F.json_object_keys(text), F.array(*[F.lit(k) for k in SNAPSHOT.fieldNames()]))
+    # Sides may hold entries of any kind.
+    sides = F.from_json(text, SNAPSHOT_SIDES)
+    return (F.when(typed["lastUpdateId"].isNotNull() & typed["bids"].isNotNull() & typed["asks"].isNotNull(), F.lit("ok"))
+            .when(text.isNull(), F.lit("null_value"))
+            .when(typed.isNull(), F.lit("not_json"))
             .when(~F.coalesce(has_field, F.lit(False)), F.lit("not_snapshot"))
-            .when(~sides, F.lit("missing_side"))
+            .when(sides["bids"].isNull() | sides["asks"].isNull(), F.lit("missing_side"))
             .when(typed["lastUpdateId"].isNull(), F.lit("bad_update_id"))
             .otherwise(F.lit("ok")))
 
@@ -115,7 +101,7 @@ def capture_latency(records: DataFrame, copies: bool = False) -> DataFrame:
     digits is used; records without one give no row.
     """
     valid = F.filter("headers", lambda h: (h["key"] == "received_at")
-                     & h["value"].cast("string").rlike("^[0-9]+$"))
+                     & h["value"].cast("string").rlike(r"^[0-9]+\z"))
     millis = F.get(valid, F.lit(0))["value"].cast("string").try_cast("bigint")
     out = drop_copies(records.select("topic", "partition", "offset", "symbol", "timestamp",
                                      millis.alias("_ms")).where(F.col("_ms").isNotNull()),

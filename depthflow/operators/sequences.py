@@ -275,6 +275,15 @@ def _large_entries(arr: str, side: str, threshold: float) -> Column:
                     & F.coalesce(s["qty"] > F.lit(threshold), F.lit(False)))
 
 
+def large_entries(snaps: DataFrame, threshold: float = LARGE_ORDER_THRESHOLD, **extra: Column) -> DataFrame:
+    """Snapshots that yield level rows, reduced to position, ``_large`` entries and ``extra`` columns."""
+    return snaps.where(_yields_levels()).select(
+        "topic", "symbol", *SNAPSHOT_ORDER,
+        F.concat(_large_entries("bids", "bid", threshold),
+                 _large_entries("asks", "ask", threshold)).alias("_large"),
+        *[column.alias(name) for name, column in extra.items()])
+
+
 def numbered_snapshots(snaps: DataFrame, threshold: float = LARGE_ORDER_THRESHOLD,
                        copies: bool = False, **extra: Column) -> DataFrame:
     """Snapshots of each symbol numbered in order as ``_idx``, with their ``_large`` entries.
@@ -282,11 +291,11 @@ def numbered_snapshots(snaps: DataFrame, threshold: float = LARGE_ORDER_THRESHOL
     Input: snapshots with ``topic``; ``copies`` drops capture copies once
     each record is reduced to its large entries and the ``extra`` columns.
     """
-    s = snaps.where(F.col("symbol").isNotNull() & _yields_levels()).select(
-        "topic", "symbol", *SNAPSHOT_ORDER,
-        F.concat(_large_entries("bids", "bid", threshold),
-                 _large_entries("asks", "ask", threshold)).alias("_large"),
-        *[column.alias(name) for name, column in extra.items()])
+    return numbered(large_entries(snaps.where(F.col("symbol").isNotNull()), threshold, **extra), copies)
+
+
+def numbered(s: DataFrame, copies: bool = False) -> DataFrame:
+    """Number the snapshots of each symbol in order as ``_idx``."""
     s = in_blocks(drop_copies(s, copies).drop("topic"), ["symbol"], SNAPSHOT_ORDER)
     return sequence_numbers(s, ["symbol"], SNAPSHOT_ORDER, F.col("_block"), "_idx").drop("_block")
 
@@ -317,7 +326,15 @@ def episodes_of(s: DataFrame, chunk: int = 4096) -> DataFrame:
     members = (s.select("symbol", "_idx", pos.alias("_pos"), F.inline("_large"))
                .groupBy("symbol", "side", "price", "_idx")
                .agg(F.max("qty").alias("qty"), F.first("_pos").alias("_pos")))
-    keys = ["symbol", "side", "price"]
+    return runs_of(members, ["symbol", "side", "price"], chunk)
+
+
+def runs_of(members: DataFrame, keys: Sequence[str], chunk: int = 4096) -> DataFrame:
+    """Join rows of ``keys`` with consecutive snapshot numbers to runs.
+
+    ``members`` has one row per key and snapshot that holds it: ``_idx``,
+    ``_pos`` (its position and number) and ``qty``.
+    """
     members = members.withColumn("_chunk", F.floor(F.col("_idx") / chunk))
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy("_idx")
     local = (members.withColumn("_g", F.col("_idx") - F.row_number().over(in_chunk))
@@ -345,7 +362,7 @@ def episodes_of(s: DataFrame, chunk: int = 4096) -> DataFrame:
     episodes = (inner.unionByName(edges)
                 .withColumnRenamed("_n", "snapshots").withColumnRenamed("_mq", "max_qty"))
     return episodes.select(
-        "symbol", "side", "price",
+        *keys,
         F.col("_first.partition").alias("first_partition"),
         F.col("_first.offset").alias("first_offset"),
         F.col("_first.timestamp").alias("first_seen"),
@@ -354,21 +371,20 @@ def episodes_of(s: DataFrame, chunk: int = 4096) -> DataFrame:
         F.col("_first._idx").alias("first_idx"), F.col("_last._idx").alias("last_idx"))
 
 
-def order_exits(snaps: DataFrame, threshold: float = LARGE_ORDER_THRESHOLD,
-                copies: bool = False) -> DataFrame:
-    """How each large resting order ended, judged by the pair's next snapshot.
+def _finite_mid() -> Column:
+    """Mid of the best prices, null unless it is a number above 0."""
+    best = lambda side: to_float32(F.get(F.get(side, F.lit(0)), F.lit(0))).cast("double")
+    mid = (best("bids") + best("asks")) / 2
+    return F.when((mid > 0) & (mid < float("inf")), mid)
 
-    ``open``: there is no next snapshot.  ``shrunk``: the price is still
-    listed.  ``unseen``: the side lists nothing, or the price lies beyond its
-    worst price.  ``passed``: the price lies ahead of the best one, so the
-    market went through it.  ``pulled``: the order left a price that the
-    book still covers.
-    """
+
+def _exits(snaps: DataFrame, threshold: float, copies: bool) -> tuple[DataFrame, DataFrame]:
+    """Numbered snapshots with ``mid``, and their episodes with ``outcome``, ``ended_at`` and ``mid_ended``."""
     listed = lambda side: F.filter(_prices(side), lambda p: ~F.isnan(p))
-    s = numbered_snapshots(snaps, threshold, copies, bid=listed("bids"), ask=listed("asks"))
+    s = numbered_snapshots(snaps, threshold, copies, bid=listed("bids"), ask=listed("asks"), mid=_finite_mid())
     episodes = episodes_of(s).where(~F.isnan("price"))
     following = s.select("symbol", (F.col("_idx") - 1).alias("last_idx"),
-                         F.col("timestamp").alias("ended_at"), "bid", "ask")
+                         F.col("timestamp").alias("ended_at"), "bid", "ask", F.col("mid").alias("mid_ended"))
     ended = episodes.join(following, ["symbol", "last_idx"], "left")
     is_bid = F.col("side") == "bid"
     prices = F.when(is_bid, F.col("bid")).otherwise(F.col("ask"))
@@ -378,8 +394,45 @@ def order_exits(snaps: DataFrame, threshold: float = LARGE_ORDER_THRESHOLD,
                .when((F.size(prices) == 0) | F.when(is_bid, below).otherwise(above), "unseen")
                .when(F.when(is_bid, above).otherwise(below), "passed")
                .otherwise("pulled"))
-    return ended.select("symbol", "side", "price", "first_partition", "first_offset", "last_seen",
-                        "ended_at", outcome.alias("outcome"))
+    return s, ended.withColumn("outcome", outcome).drop("bid", "ask")
+
+
+def order_exits(snaps: DataFrame, threshold: float = LARGE_ORDER_THRESHOLD,
+                copies: bool = False) -> DataFrame:
+    """How each large resting order ended, judged by the pair's next snapshot.
+
+    ``open``: there is no next snapshot.  ``shrunk``: the price is still
+    listed.  ``unseen``: the side lists nothing, or the price lies beyond its
+    worst price.  ``passed``: the price lies ahead of the best one, so the
+    market went through it.  ``pulled``: the order left a price that the
+    book still covers.
+    """
+    return _exits(snaps, threshold, copies)[1].select(
+        "symbol", "side", "price", "first_partition", "first_offset", "last_seen", "ended_at", "outcome")
+
+
+def bluff_orders(snaps: DataFrame, threshold: float = LARGE_ORDER_THRESHOLD, horizon: str = "1 minute",
+                 copies: bool = False) -> DataFrame:
+    """Large orders that were pulled after the price had moved the way they push.
+
+    A large bid pushes the price up, a large ask down.  ``push`` is the move
+    of the mid price that way, from the order's first snapshot to the one
+    that ended it.  ``rebound`` is how far the price came back by the last
+    snapshot within ``horizon`` after that; null if there is none.
+    """
+    s, exits = _exits(snaps, threshold, copies)
+    mids = s.where(F.col("mid").isNotNull())
+    first = mids.select("symbol", F.col("_idx").alias("first_idx"), F.col("mid").alias("mid_first"))
+    direction = F.when(F.col("side") == "bid", 1.0).otherwise(-1.0)
+    pushed = (exits.where("outcome = 'pulled'").join(first, ["symbol", "first_idx"])
+              .withColumn("push", direction * (F.col("mid_ended") / F.col("mid_first") - 1)).where("push > 0")
+              .withColumn("at", F.col("ended_at") + F.expr(f"INTERVAL {horizon}")))
+    quotes = mids.select("symbol", F.col("timestamp").alias("at"), F.struct("partition", "offset").alias("tie"),
+                         F.struct("timestamp", "mid").alias("quote"))
+    back = direction * (1 - F.col("_later.mid") / F.col("mid_ended"))
+    return as_of(pushed, quotes, "symbol", "_later").select(
+        "symbol", "side", "price", "first_partition", "first_offset", "first_seen", "ended_at", "push",
+        F.when(F.col("_later.timestamp") > F.col("ended_at"), back).alias("rebound"))
 
 
 def alert_price_moves(snaps: DataFrame, threshold: float = LARGE_ORDER_THRESHOLD,

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from depthflow.operators import aggregates as agg
 from depthflow.functions.columns import symbol_from_key
-from depthflow.operators import alerts, book, liquidity, quality, rebuild, records, sequences
+from depthflow.operators import (
+    alerts, book, history, liquidity, prices, quality, rebuild, records, sequences,
+)
 from depthflow.schemas import BOOK_MESSAGE
 from depthflow.sources.feeds import merge_feeds, read_feed
 from depthflow.sources.topic import read_table
@@ -279,6 +281,21 @@ def alert_price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.alert_price_moves(keyed_snapshots(spark, data_dir), copies=True)
 
 
+def bluff_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Large orders pulled after the price moved the way they push, and how far it came back."""
+    return sequences.bluff_orders(keyed_snapshots(spark, data_dir), copies=True)
+
+
+def price_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of the one-minute price moves of every two pairs."""
+    return prices.price_comovement(book.top_of_book(keyed_snapshots(spark, data_dir), copies=True))
+
+
+def fading_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average bid and ask depth at every snapshot, in which a minute halves the weight of older ones."""
+    return history.fading_depth(keyed_snapshots(spark, data_dir), copies=True)
+
+
 def minute_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's full book at the end of every minute, from snapshots and depth events."""
     raw = book.decode(topic_log(spark, data_dir), keep=("topic",))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from depthflow.functions.columns import utc_date, utc_hour
 from depthflow.operators import aggregates as agg
-from depthflow.operators import alerts, book, quality, records
+from depthflow.operators import alerts, book, history, quality, records, summaries
 from depthflow.plans import batch
 from depthflow.plans.streams import THROTTLE_RECORDS, spool_stream
 from depthflow.session import work_dir
@@ -48,6 +48,11 @@ def depth_backfill_job(records_df: DataFrame, out: str) -> str:
                          out, ("window_date",))
 
 
+def book_history_job(snaps: DataFrame, out: str) -> str:
+    """Level histories of a whole capture of deep books, partitioned by symbol."""
+    return write_folder(history.book_history(snaps, copies=True), out, ("symbol",))
+
+
 def capture_archive_job(records_df: DataFrame, out: str) -> str:
     """Distinct raw messages partitioned by symbol and UTC hour, for pruned scans."""
     raw = book.decode(records.distinct_records(records_df))
@@ -69,6 +74,26 @@ def depth_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
                                            "sum_bids_q", "sum_asks_q")
 
 
+def book_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each level of the deep books held each quantity; ``history.book_at`` restores a book from it."""
+    out = f"{work_dir(spark, 'book-history')}/history"
+    book_history_job(batch.deep_snapshots(spark, data_dir), out)
+    return spark.read.parquet(out).select("symbol", "side", "price", "first_partition", "first_offset", "quantity",
+                                          "valid_from", "valid_to", "snapshots")
+
+
+def quantity_summaries(spark: SparkSession, data_dir: str, periods: DataFrame | None = None) -> DataFrame:
+    """Percentiles of level quantities per period, from stored summaries of every minute.
+
+    A later capture appends its summaries to the same store.  ``periods`` has
+    ``period_start`` and ``period_end``; without it, clock hours are answered.
+    """
+    store = DocumentStore(path=f"{work_dir(spark, 'quantity-summaries')}/minutes")
+    write_documents(summaries.minute_summaries(batch.level_rows(spark, data_dir)), store)
+    kept = read_documents(spark, store)
+    return summaries.period_percentiles(kept, summaries.clock_hours(kept) if periods is None else periods)
+
+
 def capture_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     out = f"{work_dir(spark, 'capture-archive')}/archive"
     capture_archive_job(batch.topic_log(spark, data_dir), out)

@@ -25,11 +25,12 @@ from depthflow.sinks.documents import (
 )
 from depthflow.sources.feeds import read_feed
 from depthflow.sources.topic import read_table, read_topic_folder, spool, with_portion
-from depthflow.streaming import jobs
+from depthflow.streaming import jobs, notices, topics
 from depthflow.streaming.batches import BatchFolder, await_planned, start_batches, stop_before
 
 THROTTLE_RECORDS = 1000
-THROTTLE_PORTIONS = 24
+# The depth job also closes windows in each micro-batch, so it takes more at a time.
+DEPTH_RECORDS = 2000
 
 
 def _topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,14 +199,14 @@ def throttled_alerts(spark: SparkSession, data_dir: str,
     return read_documents(spark, store)
 
 
-def replay_in_portions(spark: SparkSession, topic: DataFrame, root: str, portions: int, start):
-    """Run a streaming job over records that arrive in ``portions``, one micro-batch each.
+def replay_in_portions(spark: SparkSession, topic: DataFrame, root: str, most: int, start):
+    """Run a streaming job over records that arrive at most ``most`` at a time, in one micro-batch each.
 
     ``start`` takes the stream and starts the job on one checkpoint.  Each
     portion is written in parallel, so its size is not bounded by one task.
     Returns the query of the last portion.
     """
-    with_portion(topic, portions).write.partitionBy("portion").parquet(f"{root}/portions")
+    with_portion(topic, most).write.partitionBy("portion").parquet(f"{root}/portions")
     arrived = spark.read.schema(topic.schema)
     for row in spark.read.parquet(f"{root}/portions").select("portion").distinct().sort("portion").collect():
         arrived.parquet(f"{root}/portions/portion={row.portion}").write.mode("append").parquet(
@@ -215,17 +216,17 @@ def replay_in_portions(spark: SparkSession, topic: DataFrame, root: str, portion
     return query
 
 
-def throttled_depth(spark: SparkSession, data_dir: str, portions: int = THROTTLE_PORTIONS) -> DataFrame:
-    """Windowed-depth stream over a capture that arrives in ``portions`` micro-batches."""
+def throttled_depth(spark: SparkSession, data_dir: str, per_batch: int = DEPTH_RECORDS) -> DataFrame:
+    """Windowed-depth stream replayed at most ``per_batch`` records per micro-batch."""
     root = work_dir(spark, "throttled-depth")
     store = DocumentStore(path=f"{root}/window")
     replay_in_portions(
-        spark, batch.topic_log(spark, data_dir), root, portions,
+        spark, batch.topic_log(spark, data_dir), root, per_batch,
         lambda stream: jobs.run_depth(stream, store, f"{root}/checkpoint", trigger=DRAIN))
     return _flat(read_documents(spark, store))
 
 
-def late_row_drops(spark: SparkSession, data_dir: str, portions: int = THROTTLE_PORTIONS) -> DataFrame:
+def late_row_drops(spark: SparkSession, data_dir: str, per_batch: int = DEPTH_RECORDS) -> DataFrame:
     """Records whose level rows the throttled windowed-depth stream dropped as late.
 
     The capture is replayed as in ``throttled_depth``: partitions that run
@@ -248,7 +249,7 @@ def late_row_drops(spark: SparkSession, data_dir: str, portions: int = THROTTLE_
         return jobs.run_aggregate(counted, store, f"{root}/checkpoint", DRAIN)
 
     topic = batch.topic_log(spark, data_dir)
-    query = replay_in_portions(spark, topic, root, portions, count_records)
+    query = replay_in_portions(spark, topic, root, per_batch, count_records)
     final_watermark = F.to_timestamp(F.lit(query.lastProgress["eventTime"].get("watermark")))
     per_copy = (book.levels(topic, keep=["topic"]).withColumn("window", agg.time_window())
                 .groupBy("window", *record, "symbol", "timestamp")
@@ -301,6 +302,24 @@ def live_jobs(spark: SparkSession, data_dir: str, every: str = "1 second",
     return read_documents(spark, alert_store)
 
 
+def resting_order_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One notice when each large resting order appears, and one when it has gone."""
+    root = work_dir(spark, "notices")
+    store = DocumentStore(path=f"{root}/notices")
+    _run(notices.run_notices(_topic_stream(spark, data_dir), store, f"{root}/checkpoint", trigger=DRAIN))
+    return read_documents(spark, store)
+
+
+def clean_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid snapshot of the topic once; the rest goes to a quarantine."""
+    root = work_dir(spark, "clean")
+    clean = TopicSink(topic="book-depth-clean", path=f"{root}/topic")
+    jobs.await_all(topics.run_clean_topic(_topic_stream(spark, data_dir), clean,
+                                          DocumentStore(path=f"{root}/quarantine"), f"{root}/checkpoints",
+                                          trigger=DRAIN))
+    return spark.read.parquet(clean.path).select("key", "value", "timestamp", "headers")
+
+
 def window_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream closed windows into the store by id, then upsert the batch recomputation."""
     root = work_dir(spark, "window-upsert")

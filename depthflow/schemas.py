@@ -23,6 +23,12 @@ SNAPSHOT_SIDES = T.StructType([
     T.StructField("asks", T.ArrayType(T.StringType())),
 ])
 
+# A ticker message: its kind and last traded price, kept as sent to tell text from a number.
+TICKER = T.StructType([
+    T.StructField("e", T.StringType()),
+    T.StructField("c", T.VariantType()),
+])
+
 HEADERS = T.ArrayType(T.StructType([
     T.StructField("key", T.StringType()),
     T.StructField("value", T.BinaryType()),

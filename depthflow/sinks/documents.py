@@ -147,7 +147,10 @@ class TopicSink:
 
 def write_topic(records: DataFrame, sink: TopicSink, checkpoint: str | None = None,
                 trigger: dict | None = None) -> StreamingQuery | None:
-    """Publish keyed records (``key``, ``value``, ``headers``) to the topic."""
+    """Publish keyed records (``key``, ``value``, ``headers``) to the topic.
+
+    A folder that stands in for it also keeps their ``timestamp``, if they have one.
+    """
     out = records.select("key", "value", "headers")
     if sink.servers:
         opts = {"kafka.bootstrap.servers": sink.servers, "topic": sink.topic}
@@ -155,6 +158,7 @@ def write_topic(records: DataFrame, sink: TopicSink, checkpoint: str | None = No
     else:
         opts = {"path": sink.path}
         fmt = "parquet"
+        out = records.select("key", "value", "headers", *[c for c in records.columns if c == "timestamp"])
         out = out.withColumn("topic", F.lit(sink.topic))
     if records.isStreaming:
         if not checkpoint:

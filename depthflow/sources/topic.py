@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depthflow.functions.columns import header_time
+from depthflow.operators.sequences import in_blocks, sequence_numbers
 from depthflow.schemas import TOPIC_RECORD
 
 
@@ -70,17 +71,22 @@ def spool(rows: DataFrame, path: str, rows_per_file: int) -> str:
     return path
 
 
-def with_portion(records: DataFrame, portions: int) -> DataFrame:
-    """Add ``portion``: 0 to ``portions`` - 1 in arrival order.
+def with_portion(records: DataFrame, most: int) -> DataFrame:
+    """Add ``portion``, numbered from 0 in arrival order, so that none has more than ``most`` records.
 
-    Every topic partition is cut into equal offset ranges, the way the
-    topic source splits a backlog under an intake limit.
+    Every topic partition gives each portion an equal share of its records,
+    the way the topic source splits a backlog under an intake limit.
     """
-    bounds = records.groupBy("topic", "partition").agg(
-        F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
-    pace = (F.col("offset") - F.col("_lo")) / (F.col("_hi") - F.col("_lo") + 1)
-    return (records.join(bounds, ["topic", "partition"])
-            .select(*records.columns, F.floor(pace * portions).cast("int").alias("portion")))
+    place = ["topic", "partition"]
+    sizes = records.groupBy(*place).agg(F.count("*").alias("_size"))
+    total, parts = sizes.agg(F.coalesce(F.sum("_size"), F.lit(0)), F.count("*")).first()
+    if most <= parts:
+        raise ValueError(f"a limit of {most} records is too small for {parts} topic partitions")
+    # Shares are rounded up, by less than one record per partition.
+    portions = max(1, -(-total // (most - parts)))
+    numbered = sequence_numbers(in_blocks(records, place, ["offset"]), place, ["offset"], F.col("_block"), "_nth")
+    share = F.expr(f"(_nth - 1) * {portions} div _size").cast("int")
+    return numbered.join(sizes, place).select(*records.columns, share.alias("portion"))
 
 
 ARCHIVE_SCHEMA = ("value STRING, timestamp TIMESTAMP, partition INT, offset BIGINT, "
