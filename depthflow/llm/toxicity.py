@@ -49,12 +49,14 @@ class ToxicityModel:
     """Difference of the log-likelihoods of words, and its calibration.
 
     ``words`` and ``difference`` hold the common words by hash; ``rare`` is a
-    table of all others, or None if there are none.
+    table of all others, or None if there are none, and ``most`` the largest
+    difference in it, or 0.
     """
 
     words: np.ndarray
     difference: np.ndarray
     rare: DataFrame | None = None
+    most: float = 0.0
     slope: float = 1.0
     shift: float = 0.0
     passage: int = 10
@@ -141,7 +143,7 @@ def _best_cut(x: np.ndarray, y: np.ndarray) -> float:
     return float((x[best] + x[min(best + 1, len(x) - 1)]) / 2)
 
 
-def train(labelled: DataFrame, discount: float = 3.0, common: int = 200_000,
+def train(labelled: DataFrame, discount: float = 3.0, common: int = 1_000_000,
           calibration: int = 4_000) -> ToxicityModel:
     """Learn from rows with doc_id, text and toxic (0 or 1); others are left out.
 
@@ -174,7 +176,8 @@ def train(labelled: DataFrame, discount: float = 3.0, common: int = 200_000,
         rare = None if rare.isEmpty() else rare.select("word", "difference")
     words = top["word"].to_numpy().view(np.uint64)
     order = np.argsort(words)
-    model = ToxicityModel(words[order], top["difference"].to_numpy()[order], rare)
+    most = 0.0 if rare is None else max(0.0, rare.agg(F.max("difference")).first()[0])
+    model = ToxicityModel(words[order], top["difference"].to_numpy()[order], rare, most)
 
     sample = (labelled.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(calibration)
               .distinct())
@@ -192,7 +195,7 @@ def _evidence(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Replace ``text``, the last column, by evidence: the largest mean difference over a passage, 0 without words."""
     *others, _ = documents.schema
     names = [x.name for x in others]
-    finder = Evidence(model.words, model.difference, model.passage, model.rare is None)
+    finder, most = Evidence(model.words, model.difference, model.passage, model.rare is None), model.most
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -202,7 +205,9 @@ def _evidence(documents: DataFrame, model: ToxicityModel) -> DataFrame:
                 evidence = np.full(words.n_rows, -np.inf)
                 np.maximum.at(evidence, row[closed], sums[closed])
                 evidence[np.diff(words.bounds()) == 0] = 0
-                row, sums, first, last = (x[~closed] for x in (row, sums, first, last))
+                # A passage that cannot beat the best closed one needs no look at the rare words.
+                ahead = ~closed & (sums + (last - first) * most > evidence[row])
+                row, sums, first, last = (x[ahead] for x in (row, sums, first, last))
                 ends = np.concatenate(([0], np.cumsum(last - first)))
                 at = np.arange(ends[-1]) + np.repeat(first - ends[:-1], last - first)
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[at].view(np.int64)))
