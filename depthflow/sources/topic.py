@@ -117,11 +117,12 @@ def read_archive(spark: SparkSession, path: str, symbols=None, start=None, end=N
 def read_topic_folder(spark: SparkSession, path: str) -> DataFrame:
     """Stream the records of a folder that stands in for a topic (see ``TopicSink``).
 
-    Such records have no position, and their time is the capture time in
+    Such records have no position; a hash of their content stands in for the
+    offset, so that only copies share it.  Their time is the capture time in
     the ``received_at`` header.
     """
     written = spark.readStream.schema("key binary, value binary, topic string, "
                                       f"headers {TOPIC_RECORD['headers'].dataType.simpleString()}").parquet(path)
     return written.select(
-        "key", "value", "topic", F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"),
+        "key", "value", "topic", F.lit(0).alias("partition"), F.xxhash64("key", "value", "headers").alias("offset"),
         header_time("headers").alias("timestamp"), F.lit(0).alias("timestampType"), "headers")
