@@ -216,20 +216,22 @@ def _evidence(documents: DataFrame, model: ToxicityModel) -> DataFrame:
                     pa.StructArray.from_arrays([pa.array(sums), lists], ["sum", "words"]))
                 yield pa.RecordBatch.from_arrays(
                     [*[batch.column(i).slice(words.first_row, words.n_rows) for i in range(len(others))],
-                     pa.array(evidence / finder.passage), passages], [*names, "evidence", "passages"])
+                     pa.array(evidence), pa.array(np.clip(np.diff(words.bounds()), 1, finder.passage)), passages],
+                    [*names, "evidence", "length", "passages"])
 
-    found = documents.mapInArrow(weigh, StructType([*others]).add("evidence", "double").add(
+    found = documents.mapInArrow(weigh, StructType([*others]).add("evidence", "double").add("length", "long").add(
         "passages", ArrayType(StructType().add("sum", "double").add("words", ArrayType(LongType())))))
+    mean = (F.col("evidence") / F.col("length")).alias("evidence")
     if model.rare is None:
-        return found.drop("passages")
+        return found.select(*names, mean)
     found = saved(found.withColumn("row", F.monotonically_increasing_id()), "passages")
     asked = (found.select("row", F.posexplode("passages").alias("passage", "it"))
              .select("row", "passage", "it.sum", F.explode("it.words").alias("word")))
     best = (asked.join(model.rare, "word", "left").groupBy("row", "passage")
-            .agg(((F.first("sum") + F.coalesce(F.sum("difference"), F.lit(0.0))) / model.passage).alias("mean"))
-            .groupBy("row").agg(F.max("mean").alias("best")))
+            .agg((F.first("sum") + F.coalesce(F.sum("difference"), F.lit(0.0))).alias("total"))
+            .groupBy("row").agg(F.max("total").alias("best")))
     return (found.drop("passages").join(best, "row", "left")
-            .select(*names, F.greatest("evidence", "best").alias("evidence")))
+            .withColumn("evidence", F.greatest("evidence", "best")).select(*names, mean))
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
