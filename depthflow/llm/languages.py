@@ -126,9 +126,15 @@ def train(labelled: DataFrame, per_language: int = 400) -> LanguageModel:
     """Learn from rows with doc_id, text and lang; rows without text, letters or lang are left out."""
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
     n, frequency = _document_frequencies(labelled)
-    turn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labelled.select("doc_id", "lang").withColumn("_turn", F.row_number().over(turn))
-              .where(F.col("_turn") <= per_language).select("doc_id", "lang").distinct())
+    # The rows with the smallest hashes are taken.  Twice as many as wanted lie below this share of
+    # all hashes, so only these are put in order, however large a language is.
+    order = F.xxhash64("doc_id")
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("_size"))
+    share = order / F.lit(2.0 ** 64) + 0.5
+    turn = Window.partitionBy("lang").orderBy(order, "doc_id")
+    chosen = (labelled.select("doc_id", "lang").join(sizes, "lang").where(share * F.col("_size") <= 2 * per_language)
+              .select("doc_id", "lang").distinct().withColumn("_turn", F.row_number().over(turn))
+              .where(F.col("_turn") <= per_language).select("doc_id", "lang"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -6,6 +6,11 @@ Each function takes the session and a folder with ``documents.parquet`` and
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +29,29 @@ def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/embeddings.parquet")
 
 
+@cache
+def _random_key(application: str) -> str:
+    return secrets.token_hex(32)
+
+
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret behind pseudonyms: set depthflow.pseudonym.key to one of your own to keep them private."""
-    return spark.conf.get("depthflow.pseudonym.key", "depthflow")
+    """The secret behind pseudonyms: the setting depthflow.pseudonym.key, or one drawn for this application.
+
+    A drawn key is not kept, so pseudonyms of different runs only agree if
+    the setting is given.
+    """
+    return spark.conf.get("depthflow.pseudonym.key", None) or _random_key(spark.sparkContext.applicationId)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the jobs that run inside."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
 
 
 def fold(parts: int) -> Column:
@@ -103,10 +128,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of four fifths of them."""
     texts = documents(spark, data_dir).select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
-    # Lets Spark drop most texts without a label before it shuffles the rest.
-    spark.conf.set("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", "0")
     labels = labels.where((fold(5) != 0) & F.col("toxic").isNotNull()).hint("merge")
-    model = toxicity.train(texts.join(labels, "doc_id"))
+    # Lets Spark drop most texts without a label before it shuffles the rest.
+    with setting(spark, "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", "0"):
+        model = toxicity.train(texts.join(labels, "doc_id"))
     return (toxicity.score(texts, model)
             .select("doc_id", (fold(5) == 0).alias("held_out"), "score",
                     (F.col("score") >= 0.5).cast("int").alias("predicted")))

@@ -149,6 +149,13 @@ def test_merged_runs_are_sorted_and_know_what_neighbours_share(n_runs):
     assert [n for _, _, n, _ in merged][1:] == [suffixes.shared_length(a, b) for a, b in zip(strings, strings[1:])]
 
 
+def test_drawn_pseudonym_keys_last_for_the_application(spark):
+    assert queries.pseudonym_key(spark) == queries.pseudonym_key(spark) and len(queries.pseudonym_key(spark)) == 64
+    with queries.setting(spark, "depthflow.pseudonym.key", "mine"):
+        assert queries.pseudonym_key(spark) == "mine"
+    assert spark.conf.get("depthflow.pseudonym.key", None) is None
+
+
 # -- hard negatives ------------------------------------------------------------
 
 def plain_negatives(rows, every, positives, negatives):
