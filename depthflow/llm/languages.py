@@ -132,7 +132,8 @@ def train(labelled: DataFrame, per_language: int = 400) -> LanguageModel:
     sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("_size"))
     share = order / F.lit(2.0 ** 64) + 0.5
     turn = Window.partitionBy("lang").orderBy(order, "doc_id")
-    chosen = (labelled.select("doc_id", "lang").join(sizes, "lang").where(share * F.col("_size") <= 2 * per_language)
+    # One row per language; the model holds thousands of numbers for each.
+    chosen = (labelled.select("doc_id", "lang").join(F.broadcast(sizes), "lang").where(share * F.col("_size") <= 2 * per_language)
               .select("doc_id", "lang").distinct().withColumn("_turn", F.row_number().over(turn))
               .where(F.col("_turn") <= per_language).select("doc_id", "lang"))
 
