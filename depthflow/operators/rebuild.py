@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depthflow.functions.columns import flat_window, to_float32
@@ -23,9 +23,10 @@ def minute_books(messages: DataFrame, size: str = "1 minute", copies: bool = Fal
     """Each pair's book after the last message of every window that holds one.
 
     A snapshot replaces the book; an event sets the quantities at its prices.
-    So a window's book follows from the newest snapshot and the events after
-    it, and only those messages are unpacked.  Events before a pair's first
-    snapshot are ignored.  Input: ``book.messages`` typed as ``BOOK_MESSAGE``,
+    Each price's last quantity in a window is found first; it then holds in
+    all later windows until the next change or snapshot, so a message is
+    unpacked once however long its pair goes without a snapshot.  Events
+    before a pair's first snapshot are ignored.  Input: ``book.messages`` typed as ``BOOK_MESSAGE``,
     with ``topic``.
     """
     m = F.col("message")
@@ -41,9 +42,18 @@ def minute_books(messages: DataFrame, size: str = "1 minute", copies: bool = Fal
     s = s.withColumn("_own", F.when(F.col("_whole"), F.col("_idx")))
     s = last_known(s, ["symbol"], SNAPSHOT_ORDER, F.col("_block"), "_own", "_base")
     ends = (s.groupBy("symbol", F.window("timestamp", size).alias("window"))
-            .agg(F.max("_base").alias("_base"), F.max("_idx").alias("_end")))
-    listed = (s.join(ends, ["symbol", "_base"]).where(F.col("_idx") <= F.col("_end"))
-              .select("window", "symbol", "_idx", F.posexplode("_changes").alias("_place", "_entry")))
-    books = listed.groupBy("window", "symbol", "_entry.side", "_entry.price").agg(
-        F.max_by("_entry.quantity", F.struct("_idx", "_place")).alias("quantity"))
-    return books.where(F.col("quantity") > 0).select(*flat_window(), "symbol", "side", "price", "quantity")
+            .agg(F.max("_base").alias("_base")).where(F.col("_base").isNotNull())
+            .withColumn("_nth", F.row_number().over(Window.partitionBy("symbol", "_base").orderBy("window"))))
+    lasting = ends.groupBy("symbol", "_base").agg(F.max("_nth").alias("_last"))
+    # Messages that a snapshot of the same window replaces are in no book.
+    changed = (s.withColumn("window", F.window("timestamp", size)).join(ends, ["symbol", "_base", "window"])
+               .select("symbol", "_base", "_nth", "_idx", F.posexplode("_changes").alias("_place", "_entry"))
+               .groupBy("symbol", "_base", "_entry.side", "_entry.price", "_nth")
+               .agg(F.max_by("_entry.quantity", F.struct("_idx", "_place")).alias("quantity")))
+    later = F.lead("_nth").over(Window.partitionBy("symbol", "_base", "side", "price").orderBy("_nth"))
+    until = F.coalesce(F.col("_later") - 1, F.col("_last"))
+    books = (changed.withColumn("_later", later).where(F.col("quantity") > 0)
+             .join(lasting, ["symbol", "_base"])
+             .withColumn("_nth", F.explode(F.sequence("_nth", until)))
+             .join(ends, ["symbol", "_base", "_nth"]))
+    return books.select(*flat_window(), "symbol", "side", "price", "quantity")

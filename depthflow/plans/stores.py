@@ -7,15 +7,16 @@ holds afterwards.
 
 from __future__ import annotations
 
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depthflow.functions.columns import utc_date, utc_hour
 from depthflow.operators import aggregates as agg
-from depthflow.operators import alerts, book, history, quality, records, summaries
+from depthflow.operators import alerts, book, forecast, history, prices, quality, records, summaries
 from depthflow.plans import batch
 from depthflow.plans.streams import THROTTLE_RECORDS, spool_stream
-from depthflow.session import work_dir
+from depthflow.session import cut_lineage, work_dir
 from depthflow.sinks.documents import (
     DocumentStore, read_documents, read_upserted, upsert_documents, write_documents, write_folder,
 )
@@ -94,6 +95,32 @@ def quantity_summaries(spark: SparkSession, data_dir: str, periods: DataFrame |
     return summaries.period_percentiles(kept, summaries.clock_hours(kept) if periods is None else periods)
 
 
+def price_forecast_job(tops: DataFrame, out: str, split: int | None = None) -> DataFrame:
+    """Train on the first ``split`` windows (default: three quarters of them) and forecast the others.
+
+    Below ``out`` the job writes the model, the forecasts made with the model
+    read back, and their errors beside those of forecasting no move.
+    """
+    spark = tops.sparkSession
+    histories = cut_lineage(forecast.move_histories(prices.closing_mids(tops)))
+    first, last = histories.agg(F.min("number"), F.max("number")).first()
+    if first is None:
+        first, last = 0, -1
+    split = first + ((last - first + 1) * 3 // 4 if split is None else split)
+    forecast.train(histories, split).save(f"{out}/model")
+    model = LinearRegressionModel.load(f"{out}/model")
+    forecast.forecast(histories, model, split).write.parquet(f"{out}/forecasts")
+    forecasts = spark.read.parquet(f"{out}/forecasts")
+    forecast.forecast_errors(forecasts).write.parquet(f"{out}/errors")
+    return forecasts
+
+
+def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's forecast and actual price move in the next minute, over the last quarter of the capture."""
+    tops = book.top_of_book(batch.keyed_snapshots(spark, data_dir), copies=True)
+    return price_forecast_job(tops, work_dir(spark, "price-forecast"))
+
+
 def capture_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     out = f"{work_dir(spark, 'capture-archive')}/archive"
     capture_archive_job(batch.topic_log(spark, data_dir), out)
