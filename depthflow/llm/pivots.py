@@ -1,11 +1,13 @@
 """Near-duplicate vectors found through an index of reference points.
 
 Each vector is described by its nearest reference points (pivots), nearest
-first.  Inverted lists hold, for each label and pivot, the vectors that have
-the pivot in their description.  Vectors that meet in a list and share enough
-pivots are candidates, and candidates are verified with the exact cosine.  A
-pair is verified in the list of its first shared pivot only, so links are
-counted once without being listed.
+first.  There is an inverted list for each label and each two pivots, and a
+vector is in the lists of those two that both come early in its order.  So
+vectors meet only if they share at least two near pivots: near-duplicates do,
+and others rarely, as the number of pivots grows with the table.  Lists are
+counted on ids alone.  Vectors are fetched only for lists with two members or
+more, and verified there with the exact cosine.  A pair is verified in its
+first shared list only, so links are counted once without being listed.
 
 Equal vectors are one entry of the index.  Lists longer than a cell are split
 into parts, and each two parts meet in one task.
@@ -13,6 +15,7 @@ into parts, and each two parts meet in one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,84 +32,121 @@ from depthflow.llm.vectors import unit_rows, usable_vectors
 CELL_VECTORS = 2_048
 # The pivots for each length of vectors are chosen among about this many, whatever the table's size.
 SAMPLE_VECTORS = 4_096
+_COLUMNS = 4_096
+# Largest cosine between two pivots.
+APART = 0.7
+
+
+def pivot_count(vectors: int) -> int:
+    """Pivots for a table of so many vectors: 16 times the square root, between 128 and 1,024."""
+    return min(max(128, 16 * math.isqrt(vectors)), 1_024)
 
 
 def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
-    """Reference points spread over a sample of unit vectors: each next one is the farthest from those before."""
+    """Reference points spread over a sample of unit vectors: each next one is the farthest from those before.
+
+    They end when no vector is farther than ``APART`` from all of them, as
+    more would cut up dense groups.
+    """
     chosen = [0]
     nearest = sample @ sample[0]
-    while len(chosen) < min(count, len(sample)):
+    while len(chosen) < count and nearest.min() < APART:
         chosen.append(int(nearest.argmin()))
         nearest = np.maximum(nearest, sample @ sample[chosen[-1]])
     return sample[chosen]
 
 
-def _describe(entries: DataFrame, pivots: dict[int, np.ndarray], depth: int) -> DataFrame:
-    """Add ``pivots``: the numbers of the ``depth`` nearest reference points, nearest first."""
+def list_numbers(units: np.ndarray, pivots: np.ndarray, reach: int) -> np.ndarray:
+    """Matrix of the lists of each vector: one for every two pivots whose ranks, from 0, add up to ``reach`` at most."""
+    n = len(pivots)
+    nearest = np.argsort(-(units @ pivots.T), axis=1, kind="stable")[:, :reach + 1]
+    ranks = [(i, j) for j in range(1, min(reach + 1, n)) for i in range(min(j, reach - j + 1))]
+    if not ranks:
+        return np.zeros((len(units), 1), np.int32)
+    one, other = (nearest[:, list(x)] for x in zip(*ranks))
+    return (np.minimum(one, other) * n + np.maximum(one, other)).astype(np.int32)
+
+
+def _describe(entries: DataFrame, pivots: dict[int, np.ndarray], reach: int) -> DataFrame:
+    """Add ``lists``, the numbers of each vector's lists."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             dims = batch.column(4).to_numpy()
             for dim in np.unique(dims):
                 part = batch.filter(pa.array(dims == dim))
-                near = np.argsort(-(unit_rows(part.column(3)) @ pivots[int(dim)].T), axis=1,
-                                  kind="stable")[:, :depth]
+                numbers = list_numbers(unit_rows(part.column(3)), pivots[int(dim)], reach)
                 lists = pa.ListArray.from_arrays(
-                    pa.array(np.arange(len(near) + 1) * near.shape[1], pa.int32()),
-                    pa.array(near.ravel().astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([*part.columns, lists], [*part.schema.names, "pivots"])
+                    pa.array(np.arange(len(numbers) + 1) * numbers.shape[1], pa.int32()), pa.array(numbers.ravel()))
+                yield pa.RecordBatch.from_arrays([*part.columns, lists], [*part.schema.names, "lists"])
 
     return (entries.select("vec_id", "label", "copies", "embedding", "dim")
             .mapInArrow(describe, "vec_id long, label string, copies long, embedding array<double>, "
-                                  "dim int, pivots array<int>"))
+                                  "dim int, lists array<int>")
+            # Tells apart different vectors of one vec_id.
+            .withColumn("digest", F.xxhash64("embedding")))
+
+
+def shared_lists(described: DataFrame) -> DataFrame:
+    """Who is in which list, for lists with two members or more: label, dim, list, vec_id, digest and members."""
+    listed = described.select("label", "dim", F.explode("lists").alias("list"), "vec_id", "digest")
+    keys = ["label", "dim", "list"]
+    sizes = listed.groupBy(*keys).agg(F.count("*").alias("members")).where("members > 1")
+    return listed.join(sizes.hint("rebalance"), keys)
 
 
-def _verify(threshold: float, shared: int):
+def _verify(threshold: float):
     def verify(table: pa.Table) -> pa.Table:
         units = unit_rows(table["embedding"])
-        pivots = np.stack([x.values.to_numpy() for chunk in table["pivots"].chunks for x in chunk])
-        member = np.zeros((len(units), int(pivots.max()) + 1), np.float32)
-        member[np.arange(len(units))[:, None], pivots] = 1
-        before = member[:, :table["pivot"][0].as_py()]
-        # Where there are fewer pivots than that, every vector has them all.
-        similar = ((units @ units.T >= threshold) & (member @ member.T >= min(shared, pivots.shape[1]))
-                   & (before @ before.T == 0))
+        similar = units @ units.T >= threshold
+        if similar.sum() > len(units):
+            # Pairs that share a list of a lower number have met there.
+            lists = np.stack([x.values.to_numpy() for chunk in table["lists"].chunks for x in chunk])
+            row, column = np.nonzero(lists < table["list"][0].as_py())
+            used, number = np.unique(lists[row, column], return_inverse=True)
+            for first in range(0, len(used), _COLUMNS):
+                here = (number >= first) & (number < first + _COLUMNS)
+                before = np.zeros((len(units), min(_COLUMNS, len(used) - first)), np.float32)
+                before[row[here], number[here] - first] = 1
+                similar &= before @ before.T == 0
         return count_links(similar, table["vec_id"].to_numpy(), table["copies"].to_numpy(),
                            table["part"].to_numpy())
 
     return verify
 
 
-def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, pivots: int = 128,
-                           depth: int = 12, shared: int = 3) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, pivots: int | None = None,
+                           reach: int = 10) -> DataFrame:
     """Link vectors of the same label whose cosine reaches ``threshold``.
 
     Returns one row per vector: vec_id, n_links (others linked directly),
     component_id (smallest vec_id reachable over links, its own included) and
     kept.  Vectors that are null or zero, or hold null or non-finite
     components, and those without a label link with nothing, and vectors of
-    different lengths are not compared.
+    different lengths are not compared.  ``pivots`` defaults to
+    ``pivot_count``; a larger ``reach`` finds more links and compares more.
     """
     rows = usable_vectors(vectors, F.col("label").cast("string").alias("label")).where("label IS NOT NULL")
     entries = saved(rows.groupBy("label", "embedding", "dim")
                     .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vectors")
     # Rare lengths take part with all their vectors.
     lengths = entries.groupBy("dim").agg((F.lit(SAMPLE_VECTORS) / F.count("*")).alias("share"))
+    pivots = pivots or pivot_count(entries.count())
     chance = F.pmod(F.xxhash64("label", "embedding"), F.lit(1 << 30)) / (1 << 30)
     sample = (entries.join(F.broadcast(lengths), "dim").where(chance < F.col("share"))
               .select("dim", "embedding").orderBy(F.xxhash64("vec_id"), "vec_id").toArrow())
     points = {dim: choose_pivots(unit_rows(sample.filter(pa.compute.equal(sample["dim"], dim))["embedding"]), pivots)
               for dim in sample["dim"].unique().to_pylist()}
 
-    listed = saved(_describe(entries, points, depth), "descriptions").withColumn("pivot", F.explode("pivots"))
-    keys = ["label", "dim", "pivot"]
-    sizes = (listed.groupBy(*keys).agg(F.ceil(F.count("*") / CELL_VECTORS).cast("int").alias("parts")))
-    cells = (listed.join(sizes.hint("rebalance"), keys)
+    described = saved(_describe(entries, points, reach), "descriptions")
+    keys = ["label", "dim", "list"]
+    cells = (shared_lists(described).withColumn("parts", F.ceil(F.col("members") / CELL_VECTORS).cast("int"))
              .withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
+             .join(described.hint("rebalance"), ["label", "dim", "vec_id", "digest"])
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")))
-    counted = saved(cells.select(*keys, "low", "high", "part", "vec_id", "copies", "embedding", "pivots")
+    counted = saved(cells.select(*keys, "low", "high", "part", "vec_id", "copies", "embedding", "lists")
                     .groupBy(*keys, "low", "high")
-                    .applyInArrow(_verify(threshold, shared), "doc_id long, links long, least long"), "links")
+                    .applyInArrow(_verify(threshold), "doc_id long, links long, least long"), "links")
     linked = components(counted.select(F.col("doc_id").alias("a"), F.col("least").alias("b")))
     entry = (entries.select("label", "embedding", "dim", F.col("vec_id").alias("first"), "copies")
              .join(counted.groupBy(F.col("doc_id").alias("first")).agg(F.sum("links").alias("links")),

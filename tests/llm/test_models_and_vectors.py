@@ -46,7 +46,44 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch, cell):
     assert len(found) == len(rows)
     assert all(r["n_links"] <= expected[r["vec_id"]] for r in found)
     assert sum(r["n_links"] for r in found) >= 0.99 * sum(expected.values())
-    assert all(r["component_id"] <= r["vec_id"] and r["kept"] == (r["component_id"] == r["vec_id"]) for r in found)
+    least = {i: i for i, *_ in rows}
+    for _ in rows:
+        before = dict(least)
+        for a, (i, _, label) in enumerate(usable):
+            if label is not None:
+                least[i] = min(least[usable[b][0]] for b in np.flatnonzero(cosine[a] >= 0.93) if usable[b][2] == label)
+        if least == before:
+            break
+    if all(r["n_links"] == expected[r["vec_id"]] for r in found):
+        assert {r["vec_id"]: r["component_id"] for r in found} == least
+    assert all(r["component_id"] >= least[r["vec_id"]] and r["kept"] == (r["component_id"] == r["vec_id"])
+               for r in found)
+
+
+def test_pivot_lists_part_unlike_vectors_and_keep_near_ones_together(spark):
+    r = np.random.default_rng(8)
+    units = r.standard_normal((3_000, 64))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    aside = r.standard_normal((1_000, 64))
+    aside -= (aside * units[:1_000]).sum(axis=1, keepdims=True) * units[:1_000]
+    near = 0.931 * units[:1_000] + (1 - 0.931 ** 2) ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    points = pivots.choose_pivots(units, pivots.pivot_count(len(units)))
+    lists = pivots.list_numbers(units, points, 10)
+    _, members = np.unique(lists, return_counts=True)
+    assert (members * (members - 1)).sum() < 0.02 * len(units) ** 2
+    found = [len(np.intersect1d(a, b)) > 0 for a, b in zip(lists, pivots.list_numbers(near, points, 10))]
+    assert np.mean(found) >= 0.998
+
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(np.concatenate((units[:1_000], near)))]
+    result = {x["vec_id"]: x for x in pivots.near_duplicate_vectors(spark.createDataFrame(rows, VECTORS)).collect()}
+    assert sum(result[i + 1_000]["component_id"] == i and result[i]["n_links"] == 1 for i in range(1_000)) >= 995
+
+
+def test_vectors_that_share_an_id_are_compared_one_by_one(spark):
+    rows = [(1, [1.0, 0.0, 0.0], 1), (1, [0.0, 1.0, 0.0], 1), (2, [1.0, 0.1, 0.0], 1), (3, [0.0, 0.1, 1.0], 1)]
+    found = pivots.near_duplicate_vectors(spark.createDataFrame(rows, VECTORS)).collect()
+    assert sorted((r["vec_id"], r["component_id"]) for r in found) == [(1, 1), (1, 1), (2, 1), (3, 3)]
+    assert {r["n_links"] for r in found if r["vec_id"] == 2} == {1}
 
 
 def test_vectors_of_rare_lengths_are_linked(spark, monkeypatch):
