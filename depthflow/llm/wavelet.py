@@ -2,8 +2,8 @@
 
 A shard holds the ids of consecutive documents.  Bit plane 0 has the top bit
 of every id in text order; each further plane has the next bit, after a
-stable sort that puts the zeros of the plane before first.  With counts of
-set bits along each plane (rank), the structure gives the id at a position,
+stable sort that puts the zeros of the plane before first.  With a count of
+set bits (rank) stored for every 512 bits of a plane, the structure gives the id at a position,
 the number of times an id occurs before a position, and the positions at
 which it occurs, in one step per plane.
 
@@ -28,30 +28,35 @@ from depthflow.session import work_dir
 SHARD_TOKENS = 2_000_000
 
 SHARD_SCHEMA = ("first_doc long, last_doc long, n_docs long, n_tokens long, doc_ids binary, doc_lengths binary, "
-                "zeros array<long>, planes array<binary>")
+                "zeros array<long>, planes array<binary>, ranks array<binary>")
+# Bytes of a plane between two stored counts of set bits.
+RANK_BYTES = 64
 
 
 class WaveletMatrix:
     """Ids in succinct bit planes; positions count from 0."""
 
-    def __init__(self, size: int, zeros: list[int], planes: list[np.ndarray]):
+    def __init__(self, size: int, zeros: list[int], planes: list[np.ndarray], ranks: list[np.ndarray]):
         self.size = size
         self.zeros = zeros
         self.planes = planes
-        self._ranks: dict[int, np.ndarray] = {}
+        self.ranks = ranks
 
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
         depth = max(1, int(ids.max()).bit_length()) if len(ids) else 1
         current = ids.astype(np.uint16 if depth <= 16 else np.uint32)
-        zeros, planes = [], []
+        zeros, planes, ranks = [], [], []
         for level in range(depth - 1, -1, -1):
             ones = (current >> level & 1).astype(bool)
             planes.append(np.packbits(ones))
+            counts = np.bitwise_count(planes[-1])
+            counts = np.add.reduceat(counts, np.arange(0, len(counts), RANK_BYTES), dtype=np.int64)
+            ranks.append(np.concatenate(([0], np.cumsum(counts))).astype("<u4"))
             low = current[~ones]
             zeros.append(len(low))
             current = np.concatenate((low, current[ones]))
-        return cls(len(ids), zeros, planes)
+        return cls(len(ids), zeros, planes, ranks)
 
     def ids(self) -> np.ndarray:
         """All ids in order, rebuilt from the last plane up."""
@@ -66,12 +71,11 @@ class WaveletMatrix:
 
     def _rank(self, level: int, position: int) -> int:
         """Set bits of a plane before ``position``."""
-        if level not in self._ranks:
-            counts = np.bitwise_count(self.planes[level]).astype(np.int64)
-            self._ranks[level] = np.concatenate(([0], np.cumsum(counts)))
         byte, bit = divmod(position, 8)
-        found = int(self._ranks[level][byte])
-        return found + (int(self.planes[level][byte]) >> (8 - bit)).bit_count() if bit else found
+        block = byte // RANK_BYTES
+        plane = self.planes[level]
+        found = int(self.ranks[level][block]) + int(np.bitwise_count(plane[block * RANK_BYTES:byte]).sum())
+        return found + (int(plane[byte]) >> (8 - bit)).bit_count() if bit else found
 
     def _select(self, level: int, bit: int, n: int) -> int:
         """Position of the ``n``-th (from 0) bit of a plane that equals ``bit``."""
@@ -138,14 +142,16 @@ def _shard(docs: list[np.ndarray], lengths: list[np.ndarray], ids: list[np.ndarr
         pa.array([packed(counts.astype("<u4"))], pa.binary()),
         pa.array([matrix.zeros], pa.list_(pa.int64())),
         pa.array([[packed(x) for x in matrix.planes]], pa.list_(pa.binary())),
-    ], ["first_doc", "last_doc", "n_docs", "n_tokens", "doc_ids", "doc_lengths", "zeros", "planes"])
+        pa.array([[x.tobytes() for x in matrix.ranks]], pa.list_(pa.binary())),
+    ], ["first_doc", "last_doc", "n_docs", "n_tokens", "doc_ids", "doc_lengths", "zeros", "planes", "ranks"])
 
 
 def open_shard(row) -> tuple[np.ndarray, np.ndarray, WaveletMatrix]:
     """(document ids, ids per document, wavelet matrix) of a shard row."""
     plain = lambda data, kind: np.frombuffer(zlib.decompress(data), kind)
     return (plain(row["doc_ids"], "<i8"), plain(row["doc_lengths"], "<u4").astype(np.int64),
-            WaveletMatrix(row["n_tokens"], list(row["zeros"]), [plain(x, np.uint8) for x in row["planes"]]))
+            WaveletMatrix(row["n_tokens"], list(row["zeros"]), [plain(x, np.uint8) for x in row["planes"]],
+                          [np.frombuffer(x, "<u4") for x in row["ranks"]]))
 
 
 def write_shards(documents: DataFrame, path: str, tokenizer: str, end_id: int,

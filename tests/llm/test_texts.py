@@ -147,7 +147,8 @@ def test_shards_hold_every_id(spark, documents, texts):
         at += len(ids)
 
 
-@pytest.mark.parametrize("ids", [[], [0], [5, 5, 5], np.random.default_rng(2).integers(0, 300, 500).tolist()])
+@pytest.mark.parametrize("ids", [[], [0], [5, 5, 5], np.random.default_rng(2).integers(0, 300, 500).tolist(),
+                                 np.random.default_rng(3).integers(0, 9, 2_500).tolist()])
 def test_wavelet_matrix_answers(ids):
     matrix = wavelet.WaveletMatrix.build(np.array(ids, np.uint32))
     assert matrix.ids().tolist() == ids
