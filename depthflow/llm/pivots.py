@@ -30,6 +30,8 @@ from depthflow.llm.vectors import unit_rows, usable_vectors
 
 # Most vectors of a list that one task compares with as many others.
 CELL_VECTORS = 2_048
+# About as many rows of short lists go to a task's function at once.
+BUNDLE_ROWS = 16_384
 # The pivots for each length of vectors are chosen among about this many, whatever the table's size.
 SAMPLE_VECTORS = 4_096
 _COLUMNS = 4_096
@@ -94,22 +96,34 @@ def shared_lists(described: DataFrame) -> DataFrame:
     return listed.join(sizes.hint("rebalance"), keys)
 
 
+def _met_before(lists: np.ndarray, this: int) -> np.ndarray:
+    """Which pairs of vectors, given by their lists, share one of a lower number than ``this``."""
+    met = np.zeros((len(lists), len(lists)), bool)
+    row, column = np.nonzero(lists < this)
+    used, number = np.unique(lists[row, column], return_inverse=True)
+    for first in range(0, len(used), _COLUMNS):
+        here = (number >= first) & (number < first + _COLUMNS)
+        member = np.zeros((len(lists), min(_COLUMNS, len(used) - first)), np.float32)
+        member[row[here], number[here] - first] = 1
+        met |= member @ member.T > 0
+    return met
+
+
 def _verify(threshold: float):
     def verify(table: pa.Table) -> pa.Table:
         units = unit_rows(table["embedding"])
-        similar = units @ units.T >= threshold
-        if similar.sum() > len(units):
-            # Pairs that share a list of a lower number have met there.
-            lists = np.stack([x.values.to_numpy() for chunk in table["lists"].chunks for x in chunk])
-            row, column = np.nonzero(lists < table["list"][0].as_py())
-            used, number = np.unique(lists[row, column], return_inverse=True)
-            for first in range(0, len(used), _COLUMNS):
-                here = (number >= first) & (number < first + _COLUMNS)
-                before = np.zeros((len(units), min(_COLUMNS, len(used) - first)), np.float32)
-                before[row[here], number[here] - first] = 1
-                similar &= before @ before.T == 0
-        return count_links(similar, table["vec_id"].to_numpy(), table["copies"].to_numpy(),
-                           table["part"].to_numpy())
+        lists = table["lists"].combine_chunks().flatten().to_numpy().reshape(len(units), -1)
+        number, ids, copies, part = (table[c].to_numpy() for c in ("list", "vec_id", "copies", "part"))
+        order = np.argsort(number, kind="stable")
+        found = [pa.table({c: pa.array([], pa.int64()) for c in ("doc_id", "links", "least")})]
+        for rows in np.split(order, np.flatnonzero(np.diff(number[order])) + 1):
+            members = units[rows]
+            similar = members @ members.T >= threshold
+            # Each vector is similar to itself.
+            if np.count_nonzero(similar) > len(rows):
+                similar &= ~_met_before(lists[rows], number[rows[0]])
+                found.append(count_links(similar, ids[rows], copies[rows], part[rows]))
+        return pa.concat_tables(found)
 
     return verify
 
@@ -130,7 +144,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, pivots:
                     .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vectors")
     # Rare lengths take part with all their vectors.
     lengths = entries.groupBy("dim").agg((F.lit(SAMPLE_VECTORS) / F.count("*")).alias("share"))
-    pivots = pivots or pivot_count(entries.count())
+    n_entries = entries.count()
+    pivots = pivots or pivot_count(n_entries)
     chance = F.pmod(F.xxhash64("label", "embedding"), F.lit(1 << 30)) / (1 << 30)
     sample = (entries.join(F.broadcast(lengths), "dim").where(chance < F.col("share"))
               .select("dim", "embedding").orderBy(F.xxhash64("vec_id"), "vec_id").toArrow())
@@ -138,14 +153,17 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, pivots:
               for dim in sample["dim"].unique().to_pylist()}
 
     described = saved(_describe(entries, points, reach), "descriptions")
-    keys = ["label", "dim", "list"]
+    # Most lists are short, so many of them are verified in one go.
+    bundles = 1 + n_entries * reach ** 2 // 4 // BUNDLE_ROWS
+    bundle = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("list"), F.lit(bundles))).otherwise(-1 - F.col("list"))
+    keys = ["label", "dim", "bundle", "low", "high"]
     cells = (shared_lists(described).withColumn("parts", F.ceil(F.col("members") / CELL_VECTORS).cast("int"))
              .withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
              .join(described.hint("rebalance"), ["label", "dim", "vec_id", "digest"])
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")))
-    counted = saved(cells.select(*keys, "low", "high", "part", "vec_id", "copies", "embedding", "lists")
-                    .groupBy(*keys, "low", "high")
+    counted = saved(cells.withColumn("bundle", bundle)
+                    .select(*keys, "list", "part", "vec_id", "copies", "embedding", "lists").groupBy(*keys)
                     .applyInArrow(_verify(threshold), "doc_id long, links long, least long"), "links")
     linked = components(counted.select(F.col("doc_id").alias("a"), F.col("least").alias("b")))
     entry = (entries.select("label", "embedding", "dim", F.col("vec_id").alias("first"), "copies")
