@@ -227,3 +227,50 @@ def test_a_timed_job_runs_on_until_stopped_and_any_failure_is_raised(spark, data
         assert healthy.isActive
     finally:
         healthy.stop()
+
+
+def test_a_long_capture_is_replayed_in_shares_within_the_intake_limit(spark, data_root):
+    from depthflow.plans import batch, streams
+    from depthflow.sources.topic import spool_shares
+
+    folder = f"{data_root}/sf0.001"
+    recs = batch.topic_log(spark, folder)
+    shares = spool_shares(recs, os.path.join(tempfile.mkdtemp(prefix="shares-"), "spool"), 20)
+    assert len(shares) == recs.count() // 80 > 1
+    files = [os.path.join(share, f) for share in shares for f in os.listdir(share) if f.endswith(".parquet")]
+    assert max(pq.read_metadata(f).num_rows for f in files) <= 20
+    assert sum(pq.read_metadata(f).num_rows for f in files) == recs.count()
+    got, want = streams.throttled_alerts(spark, folder, per_batch=20), batch.large_orders(spark, folder)
+    assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0
+
+
+def test_relays_of_several_shares_lose_no_frame_in_a_restart(spark, data_root):
+    from depthflow.plans import streams
+
+    folder = f"{data_root}/sf0.001"
+    got, want = streams.relay_restart(spark, folder, per_batch=5), streams.feed_relay(spark, folder)
+    assert len(got.inputFiles()) > 2
+    assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0
+
+
+def test_alert_jobs_of_several_shares_write_every_alert_once_in_a_restart(spark, data_root):
+    from depthflow.plans import batch, streams
+
+    folder = f"{data_root}/sf0.001"
+    got, want = streams.alerts_restart(spark, folder, per_batch=20), batch.large_orders(spark, folder)
+    assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0
+
+
+def test_a_long_capture_is_replayed_in_shares_within_the_intake_limit(spark, data_root):
+    from depthflow.plans import batch, streams
+    from depthflow.sources.topic import spool_shares
+
+    folder = f"{data_root}/sf0.001"
+    recs = batch.topic_log(spark, folder)
+    shares = spool_shares(recs, os.path.join(tempfile.mkdtemp(prefix="shares-"), "spool"), 20)
+    assert len(shares) == recs.count() // 80 > 1
+    files = [os.path.join(share, f) for share in shares for f in os.listdir(share) if f.endswith(".parquet")]
+    assert max(pq.read_metadata(f).num_rows for f in files) <= 20
+    assert sum(pq.read_metadata(f).num_rows for f in files) == recs.count()
+    got, want = streams.throttled_alerts(spark, folder, per_batch=20), batch.large_orders(spark, folder)
+    assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0
