@@ -116,3 +116,16 @@ def test_no_portion_exceeds_the_record_limit(spark, data_root):
         assert all(x["b"] <= y["a"] for y in order if y["partition"] == x["partition"] and y["portion"] > x["portion"])
     with pytest.raises(ValueError, match="too small"):
         with_portion(source, 1)
+
+
+def test_one_job_takes_capped_arrivals_in_turn(spark, data_root):
+    topic = batch.topic_log(spark, f"{data_root}/sf0.001")
+    root = tempfile.mkdtemp(prefix="turns-")
+    store = DocumentStore(path=f"{root}/store")
+    query = streams.replay_in_turn(spark, topic, root, 100,
+                                   lambda stream: jobs.run_depth(stream, store, f"{root}/checkpoint", trigger=DRAIN))
+    taken = [p["numInputRows"] for p in query.recentProgress]
+    # Between any two portions, one empty record closes windows.
+    assert set(taken[1::2]) == {1} and max(taken[::2]) <= 100 and sum(taken[::2]) == topic.count()
+    marks = [p["eventTime"]["watermark"] for p in query.recentProgress]
+    assert marks == sorted(marks) and len(set(marks)) > 2
