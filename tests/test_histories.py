@@ -183,3 +183,9 @@ def test_summaries_of_a_later_capture_are_appended(spark, data_root):
     both = early.union(late)
     key = ["window_start", "symbol", "side", "n"]
     assert both.select(*key).exceptAll(whole.select(*key)).count() == 0 and both.count() == whole.count()
+
+
+def test_book_history_shuffles_entries_only_to_find_runs(spark, folder):
+    plan = history.book_history(batch.deep_snapshots(spark, folder))._jdf.queryExecution().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "price#" in line]
+    assert shuffles and not [line for line in shuffles if " _idx#" in line]
