@@ -64,6 +64,54 @@ def test_resting_orders_survive_a_restart_and_copies(spark):
     assert found == _norm([("appeared", at(0), 1, 200_000.0), ("ended", at(200), 3, math.nan)])
 
 
+def large_of(spark, books, first=0):
+    rows = topic_records(spark, books).withColumn("offset", F.col("offset") + first)
+    return sequences.large_entries(book.snapshots(book.decode(rows, ["topic"]), ["topic"]))
+
+
+def test_backlog_of_one_pair_is_spread_over_tasks(spark):
+    root = tempfile.mkdtemp(prefix="notices-")
+    topic_records(spark, [(i, book_of(200_000 if i % 10 else 1)) for i in range(400)]).write.parquet(f"{root}/topic")
+    topic = spark.readStream.schema(spark.read.parquet(f"{root}/topic").schema).parquet(f"{root}/topic")
+    store = DocumentStore(path=f"{root}/store")
+    # So few rows would otherwise be brought together again.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        jobs.await_all([notices.run_notices(topic, store, f"{root}/checkpoint", trigger=DRAIN)])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    sizes = [r["count"] for r in spark.read.parquet(f"{root}/checkpoint/orders/*/taken").groupBy("_block").count().collect()]
+    assert sum(sizes) == 340 and max(sizes) < 100
+    found = _norm(r[5:] for r in read_documents(spark, store).collect())
+    assert found == _norm([("appeared", at(i + 1), 1, 200_000.0) for i in range(0, 339, 10)]
+                          + [("ended", at(i), 9, 200_000.0) for i in range(10, 340, 10)])
+
+
+def test_repeated_batches_append_no_notice_twice(spark):
+    root = tempfile.mkdtemp(prefix="notices-")
+    store = DocumentStore(path=f"{root}/store")
+    big, small = book_of(200_000), book_of(1)
+    batches = [[(0, big), (70, small)], [(140, big), (141, small), (300, small)], [(310, small)], [(500, small)]]
+    for i, books in enumerate(batches):
+        # A new run may find that the last batch was written but not committed.
+        for _ in range(2):
+            notices.RestingOrders(spark, store, f"{root}/orders", "1 minute")(large_of(spark, books, 10 * i), i)
+    found = _norm(r[5:] for r in read_documents(spark, store).collect())
+    assert found == _norm([("appeared", at(0), 1, 200_000.0), ("ended", at(70), 1, 200_000.0),
+                           ("appeared", at(140), 1, 200_000.0), ("ended", at(141), 1, 200_000.0)])
+    with pytest.raises(ValueError, match="new checkpoint"):
+        notices.RestingOrders(spark, store, f"{root}/other", "1 minute")(large_of(spark, [(0, big)]), 4)
+
+
+def test_only_the_last_two_batches_are_kept(spark):
+    root = tempfile.mkdtemp(prefix="notices-")
+    orders = notices.RestingOrders(spark, DocumentStore(path=f"{root}/store"), f"{root}/orders", "1 minute")
+    for i in range(4):
+        orders(large_of(spark, [(100 * i, book_of(200_000))], i), i)
+    assert sorted(name.split("-")[0] for name in os.listdir(f"{root}/orders")) == ["2", "3"]
+    assert [r["notice"] for r in read_documents(spark, orders.store).collect()] == ["appeared"]
+
+
 def test_clean_topic_and_quarantine_hold_every_record_once(spark, data_root):
     source = spark.read.parquet(f"{data_root}/sf0.01/topic_log.parquet")
     root = tempfile.mkdtemp(prefix="clean-")
